@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +46,12 @@ def train(examples: DataFrame, label: str, regularisation: float = 0.01) -> Pipe
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the model's probability, as ``name``, in place of ``features``."""
-    kept = rows.drop("features").columns
-    flat = rows.select(F.struct(*kept).alias("_kept"), "features.*")
-    return model.transform(flat).select("_kept.*", vector_to_array("probability")[1].alias(name))
+    """``rows`` with the model's probability, as ``name``, in place of ``features``.
+
+    The coefficients become a plain expression. ``model.transform`` would instead ship the model
+    with its training summary, which Spark cannot serialise once the session has observed a write.
+    """
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    log_odds = sum((F.col("features")[f] * w for f, w in weights), F.lit(regression.intercept))
+    return rows.withColumn(name, 1 / (1 + F.exp(-log_odds))).drop("features")

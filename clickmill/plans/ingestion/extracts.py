@@ -11,7 +11,7 @@ from clickmill.operators.frames import one_row_each, union_labelled
 from clickmill.parallel import in_parallel
 from clickmill.schemas import ORDER_ITEM
 from clickmill.sources.csv_files import INFERRED_TYPES, read_declared, read_inferred
-from clickmill.sources.tables import read_table, write_table
+from clickmill.sources.tables import save_table
 
 DIMENSIONS = ("users", "orders", "products")
 
@@ -24,11 +24,11 @@ def read_order_items(spark: SparkSession, root: str) -> DataFrame:
 def load_extracts(
     spark: SparkSession, root: str, data_dir: str, names: Sequence[str] = DIMENSIONS
 ) -> dict[str, DataFrame]:
-    """Infer each extract's types and store it as the table ``<data_dir>/<name>.parquet``."""
+    """Infer each extract's types and store it in ``data_dir`` as the table ``store_<name>``."""
 
     def load(name: str) -> DataFrame:
-        write_table(read_inferred(spark, f"{root}/tables/{name}"), f"{data_dir}/{name}.parquet")
-        return read_table(spark, data_dir, name)
+        typed = read_inferred(spark, f"{root}/tables/{name}")
+        return save_table(typed, f"{data_dir}/store_{name}.parquet")
 
     return dict(zip(names, in_parallel(spark, *(partial(load, name) for name in names))))
 

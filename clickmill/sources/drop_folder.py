@@ -35,7 +35,10 @@ def batch_date_of(path: Column | str) -> Column:
 def read_event_files(
     spark: SparkSession, root: str, day: date | None = None, landed_by: datetime | None = None
 ) -> DataFrame:
-    """The events of one day or of all days, with their ``batch_date`` and ``file_name``."""
+    """The events of one day or of all days, with their ``batch_date`` and ``file_name``.
+
+    Asking for a day that has no event file raises ``NoEventFiles``.
+    """
     reader = spark.read.options(**FILE_OPTIONS).schema(as_text(EVENT))
     text = reader.csv(_delivered(spark, root, day))
     if landed_by:
@@ -84,11 +87,13 @@ def read_event_lines(spark: SparkSession, root: str, day: date | None = None) ->
     )
 
 
-def _delivered(spark: SparkSession, root: str, day: date | None) -> str:
+def _delivered(spark: SparkSession, root: str, day: date | None) -> list[str]:
     pattern = event_file_pattern(root, day)
-    if not exists(spark, pattern):
+    if exists(spark, pattern):
+        return [pattern]
+    if day:
         raise NoEventFiles(f"No file matches {pattern}")
-    return pattern
+    return []
 
 
 def _typed_with_origin(text: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.dedupe import first_per_key
-from clickmill.operators.frames import join_nulls_equal
+from clickmill.operators.frames import join_nulls_equal, no_rows
 from clickmill.sources.filesystem import glob
 
 
@@ -19,12 +19,14 @@ class KeyedTable:
     counts only once Spark has put ``_SUCCESS`` in it. So a stop at any moment leaves the previous
     version intact, and an upsert costs what it changes, not what the table holds. After
     ``max_changes`` upserts a new snapshot keeps reads cheap. Older folders are left for the
-    owner's retention policy. Null keys are equal. One job writes at a time.
+    owner's retention policy. Null keys are equal. One job writes at a time. With a ``schema``,
+    the table can be read, as empty, before its first write.
     """
 
     spark: SparkSession
     root: str
     keys: Sequence[str]
+    schema: str | None = None
     max_changes: int = 16
 
     def version(self) -> int | None:
@@ -33,6 +35,8 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
+        if self.schema and self.version() is None:
+            return no_rows(self.spark, self.schema)
         base, changed = self._layers(before)
         snapshot = self.spark.read.parquet(self._folder("snapshot", base))
         if not changed:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.values import quoted
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -28,7 +30,8 @@ def write_partitions(rows: DataFrame, folder: str, *partition_by: str) -> None:
 def save_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """``write_table``, returning the table as it was written."""
     write_table(rows, folder, *partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def run_sql(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFrame:

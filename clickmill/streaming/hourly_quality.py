@@ -11,6 +11,10 @@ from clickmill.sources.keyed_table import KeyedTable
 from clickmill.streaming.runner import start
 
 _NAME = "hourly_quality"
+_SCHEMA = """
+    hour_start timestamp, row_count long, anonymous_rows long, sessionless_rows long,
+    valid_rows long
+"""
 
 
 def hourly_quality(events: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def hourly_quality(events: DataFrame) -> DataFrame:
 
 def hourly_quality_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored counts."""
-    return KeyedTable(spark, f"{root}/{_NAME}", ["hour_start"])
+    return KeyedTable(spark, f"{root}/{_NAME}", ["hour_start"], _SCHEMA)
 
 
 def start_hourly_quality(events: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

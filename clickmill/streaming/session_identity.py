@@ -10,6 +10,10 @@ from clickmill.sources.keyed_table import KeyedTable
 from clickmill.streaming.runner import start
 
 _NAME = "session_identity"
+_SCHEMA = """
+    session_id string, identity string, user_id string, row_count long, first_seen timestamp,
+    last_seen timestamp
+"""
 
 
 def session_identity(events: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def session_identity(events: DataFrame) -> DataFrame:
 
 def session_identity_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored sessions."""
-    return KeyedTable(spark, f"{root}/{_NAME}", ["session_id"])
+    return KeyedTable(spark, f"{root}/{_NAME}", ["session_id"], _SCHEMA)
 
 
 def start_session_identity(
