@@ -14,7 +14,7 @@ from clickmill.functions.values import first_by, is_event, page_of
 from clickmill.models import classifier
 from clickmill.operators.dedupe import first_per_key
 from clickmill.operators.frames import one_row_each
-from clickmill.operators.skew import salted_join
+from clickmill.operators.skew import lookup_join
 from clickmill.parallel import in_parallel
 from clickmill.plans.identity.places import PLACE
 from clickmill.workspace import materialize
@@ -45,7 +45,7 @@ def match_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
     traits = materialize(session_traits(events))
     accounts = users.select(F.col("id").cast("string").alias("user_id"), *PLACE, "traffic_source")
     identified = materialize(
-        salted_join(traits.where(present("user_id")), accounts, ["user_id"], "left_semi")
+        lookup_join(traits.where(present("user_id")), accounts, ["user_id"], "left_semi")
     )
     anonymous = traits.where(missing("user_id"))
 
@@ -69,14 +69,17 @@ def match_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def session_traits(events: DataFrame) -> DataFrame:
-    """Each session's first user, address, browser, place, source and department of interest."""
+    """Each session's user, address, browser, place, source and department of interest.
+
+    These rarely change within a session; where they do, the smallest value stands for it.
+    """
     interest = F.when(is_event("department"), page_of("uri"))
     names = ["user_id", "ip_address", "browser", *PLACE, "traffic_source", "interest"]
     return (
         events.where(present("session_id"))
         .withColumn("interest", interest)
         .groupBy("session_id")
-        .agg(*(first_by(name, "sequence_number").alias(name) for name in names))
+        .agg(*(F.min(name).alias(name) for name in names))
     )
 
 
@@ -99,7 +102,7 @@ def _rehearsal(identified: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _nominees(sessions: DataFrame, identified: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per session and user who gets any of its votes, with ``features`` for the model."""
-    votes = salted_join(_clues(sessions, CLUES), _votes(identified, accounts), ["clue"], "inner")
+    votes = lookup_join(_clues(sessions, CLUES), _votes(identified, accounts), ["clue"], "inner")
     ballots = votes.groupBy("session_id", "user_id").agg(
         *(F.max(F.when(F.col("clue.kind") == kind, F.col("vote"))).alias(kind) for kind in CLUES)
     )

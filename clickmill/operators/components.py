@@ -9,12 +9,11 @@ partial aggregates and salted joins.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.frames import one_row_each
 from clickmill.operators.skew import KeyLoad
-from clickmill.parallel import in_parallel
 from clickmill.workspace import materialize
 
 
@@ -44,21 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(graph: DataFrame, seed: int) -> tuple[DataFrame, KeyLoad, DataFrame]:
     """One pass: each node's merge target, the graph's hubs, and the graph between the targets."""
     node, neighbour = F.col("node"), F.col("neighbour")
-    both_ways = graph.select(
-        one_row_each([{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}])
-    )
+    turns = [{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}]
+    both_ways = graph.select(one_row_each(turns))
 
-    def ticket(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("holder"))
+    def ticket(holder: Column) -> Column:
+        # The first pass goes by name, which at once folds every star around its smallest node.
+        draw = F.xxhash64(F.lit(seed), holder) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), holder.alias("holder"))
 
-    targets = both_ways.groupBy("node").agg(
-        F.min(F.least(ticket("node"), ticket("neighbour")))["holder"].alias("target")
-    )
-    merges, hubs = in_parallel(
-        graph.sparkSession,
-        lambda: materialize(targets),
-        lambda: KeyLoad.measure(both_ways, ["node"]),
-    )
+    target = F.min(F.least(ticket(node), ticket(neighbour)))["holder"]
+    merges = materialize(both_ways.groupBy("node").agg(target.alias("target")))
+    hubs = KeyLoad(both_ways, ["node"])
 
     def relabel_and_turn(links: DataFrame) -> DataFrame:
         return hubs.join(links, merges, "inner").select(

@@ -8,7 +8,7 @@ the slices after it. The results are exactly those of the plain window.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmill.operators.frames import join_nulls_equal
@@ -27,6 +27,11 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        """The aggregate of the window's earlier rows and of what is ``carried`` into it."""
+        earlier = self.aggregate(self.value).over(window.rowsBetween(*_EARLIER_ROWS))
+        return self.combine(carried, earlier)
+
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; 0 without any."""
@@ -43,6 +48,33 @@ def max_before(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add, as ``name``, each row's place from 1 in its group, where groups are few and large.
+
+    This is ``row_number`` by a single range shuffle: rows ascend by ``order`` with nulls first.
+    """
+    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    # Spark picks range boundaries from a sample, so the slices are fixed in a table before two
+    # branches of the plan read them.
+    sliced = materialize(ordered.withColumns(places))
+    return number_across_slices(sliced, by, _SLICE, name).drop(_SLICE)
+
+
+def number_across_slices(
+    rows: DataFrame, by: Sequence[str], slice_column: str, serial: str
+) -> DataFrame:
+    """Shift ``serial``, which is consecutive inside each slice, to run from 1 through each group.
+
+    The offsets are broadcast. They have one row per group and slice, and a slice is one task's
+    worth of rows, so they are no more than the tasks and groups that Spark tracks anyway.
+    """
+    through_slice = F.sum(F.count("*")).over(Window.partitionBy(*by).orderBy(slice_column))
+    offsets = rows.groupBy(*by, slice_column).agg((through_slice - F.max(serial)).alias("_offset"))
+    placed = join_nulls_equal(rows, F.broadcast(offsets), [*by, slice_column], "inner")
+    return placed.withColumn(serial, F.col(serial) + F.col("_offset")).drop("_offset")
+
+
 def scan_large_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
@@ -50,8 +82,7 @@ def scan_large_groups(
 
     Rows ascend by ``order`` with nulls first; rows that tie follow each other in any order.
     """
-    # Spark picks range boundaries from a sample, so the slices are fixed in a table before two
-    # branches of the plan read them. The partition of origin lets a run of equal rows be cut too.
+    # Ranging over the partition of origin as well lets a long run of equal rows be cut too.
     sliced = materialize(
         rows.withColumn(_SLICE, F.spark_partition_id())
         .repartitionByRange(*by, *order, _SLICE)
@@ -76,15 +107,11 @@ def scan_large_groups(
         .where("_continued")
         .drop("_continued")
     )
-    within_slice = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-    return join_nulls_equal(sliced, F.broadcast(carried), [*by, _SLICE], "left").select(
-        *rows.columns,
-        *(
-            running.combine(F.col(name), running.aggregate(running.value).over(within_slice)).alias(
-                name
-            )
-            for name, running in columns.items()
-        ),
+    within_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
+    return (
+        join_nulls_equal(sliced, F.broadcast(carried), [*by, _SLICE], "left")
+        .withColumns({n: running.over(within_slice, F.col(n)) for n, running in columns.items()})
+        .drop(_SLICE)
     )
 
 
@@ -92,13 +119,10 @@ def scan_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """``scan_large_groups`` where most groups are small: only the hot ones pay for slicing."""
-    load = KeyLoad.measure(rows, by)
-    within_group = Window.partitionBy(*by).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
+    load = KeyLoad(rows, by)
+    within_group = Window.partitionBy(*by).orderBy(*order)
     small = rows.where(~load.is_hot()).withColumns(
-        {
-            name: running.combine(F.lit(None), running.aggregate(running.value).over(within_group))
-            for name, running in columns.items()
-        }
+        {name: running.over(within_group, F.lit(None)) for name, running in columns.items()}
     )
     if not load.pieces:
         return small
@@ -109,11 +133,17 @@ def with_next(steps: DataFrame, by: str, number: str, value: str, name: str) ->
     """Add, as ``name``, the ``value`` of the group's step with the next higher ``number``.
 
     ``number`` is a 32-bit integer, unique within its group. Its upper 16 bits name the slice, so
-    a slice holds at most 65,536 steps and a group at most 65,536 slices. The last step of a slice
-    finds its successor in a second window over just the first and last step of each slice.
+    a slice holds at most 65,536 steps and a group at most 65,536 slices. If all numbers lie in one
+    slice, that bounds the groups and one window does. Otherwise the last step of a slice finds its
+    successor in a second window, over just the first and last step of each slice.
     """
-    in_slice = Window.partitionBy(by, F.shiftright(number, 16)).orderBy(number)
+    slice_number = F.shiftright(number, 16)
     in_group = Window.partitionBy(by).orderBy(number)
+    lowest, highest = steps.agg(F.min(slice_number), F.max(slice_number)).first()
+    if lowest == highest:
+        return steps.withColumn(name, F.lead(value).over(in_group))
+
+    in_slice = Window.partitionBy(by, slice_number).orderBy(number)
     marked = steps.withColumns(
         {
             name: F.lead(value).over(in_slice),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.values import quoted
 from clickmill.operators.frames import one_row_each, single_row
-from clickmill.operators.sketches import distinct_sketch
+from clickmill.operators.sketches import distinct_sketch, fingerprint
 
 
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +84,7 @@ def approx_profile(rows: DataFrame) -> DataFrame:
         }
         for name in rows.columns
     )
-    return rows.select(records)
+    return rows.select(*(fingerprint(quoted(n)).alias(n) for n in rows.columns)).select(records)
 
 
 def _counters(names: Sequence[str]) -> list[Column]:

@@ -12,9 +12,14 @@ SKETCH_BITS = 14
 BUCKETS_PER_HITTER = 64
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the distinct non-null values, of any type."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+def fingerprint(value: Column) -> Column:
+    """A 64-bit hash of a non-null value. Sketches take few types and would skip empty text."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def distinct_sketch(fingerprints: Column | str) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of the distinct non-null fingerprints."""
+    return F.hll_sketch_agg(fingerprints, SKETCH_BITS)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:

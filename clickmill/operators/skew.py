@@ -5,84 +5,95 @@ adaptive skew handling steps aside when a join feeds on, or into, an aggregate o
 key, which is the usual case here. So the spreading is explicit.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys are counted in hash buckets. With this many per shuffle partition, the light keys that
-# happen to share a bucket with a hot one add at most 1/64 to the size of a lookup.
+# A hot bucket is cut into pieces of a quarter of an even partition, so that a few of them landing
+# in the same partition do no harm.
+PIECES_PER_PARTITION = 4
+
+# Keys are counted in hash buckets. With this many, the light keys that happen to share a bucket
+# with a hot one add about 1/64 at most to the size of a lookup.
 BUCKETS_PER_PARTITION = 256
 
-# A hot bucket is cut into pieces of about this share of an even partition, so that a few of them
-# landing in the same partition do no harm.
-PIECES_PER_PARTITION = 4
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's broadcast threshold, by Spark's own statistics.
+
+    Those know the size of a stored table, and err on the large side for filters and aggregates.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-@dataclass(frozen=True)
 class KeyLoad:
-    """Which hash buckets of ``keys`` are hot, and into how many pieces each is to be cut."""
+    """How the rows of a table are spread over its ``keys``, measured once and only if needed.
 
-    keys: tuple[str, ...]
-    buckets: int
-    pieces: Mapping[int, int]
+    Where a table of row counts per key is at hand, pass that and name its count as ``weight``.
+    """
 
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "KeyLoad":
-        """Count rows per bucket in one pass over the key columns.
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self.keys = list(keys)
+        self._rows, self._weight = rows, weight
+        self._partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-        Where a table of row counts per key is at hand, pass it and name its count as ``weight``.
-        What is collected is bounded by the number of shuffle partitions, not by the data.
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """The hot hash buckets, each with the number of pieces that it is to be cut into.
+
+        This takes one pass over the key columns. What it shuffles per task, and what it collects,
+        is bounded by the number of shuffle partitions and not by the data.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = partitions * BUCKETS_PER_PARTITION
-        all_pieces = partitions * PIECES_PER_PARTITION
+        all_pieces = self._partitions * PIECES_PER_PARTITION
         heaviest = (
-            rows.withColumn("_bucket", _bucket_of(keys, buckets))
+            self._rows.withColumn("_bucket", self._bucket())
             .rollup("_bucket")
-            .agg(F.sum(weight or F.lit(1)).alias("load"))
+            .agg(F.sum(self._weight or F.lit(1)).alias("load"))
+            .where(F.col("load") > 0)
             .orderBy(F.desc("load"))
             .take(all_pieces + 1)
         )
         loads = dict(heaviest)
         total = loads.pop(None, 0)
         pieces = {bucket: -(-load * all_pieces // total) for bucket, load in loads.items()}
-        return cls(tuple(keys), buckets, {bucket: n for bucket, n in pieces.items() if n > 1})
+        return {bucket: count for bucket, count in pieces.items() if count > 1}
 
     def is_hot(self) -> Column:
         """Whether the row's key falls in a hot bucket. Never null."""
-        return _bucket_of(self.keys, self.buckets).isin(*self.pieces)
+        return self._bucket().isin(list(self.pieces))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
-        """``rows.join(lookup, keys, how)``, with the rows of hot keys spread over many tasks.
+        """``rows.join(lookup, keys, how)``, without sending a hot key's rows to one task.
 
-        The keys must have the same types on both sides. A hot row's salt comes from the
-        partition that holds it, which separates even identical rows and stays the same when a
-        lost task is run again. Its lookup row is repeated once per salt.
+        A lookup that is small enough is broadcast. Otherwise each hot row gets a salt, and its
+        lookup row is repeated once per salt. The salt comes from the partition that holds the
+        row, which separates even identical rows and stays the same when a lost task is rerun.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A salted join cannot be of type {how!r}")
-        for key in self.keys:
-            if rows.schema[key].dataType != lookup.schema[key].dataType:
-                raise TypeError(f"Key {key!r} has a different type on each side of the join")
+            raise ValueError(f"A lookup join cannot be of type {how!r}")
+        if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
+            raise TypeError(f"{self.keys} must have the same types on both sides to hash alike")
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), self.keys, how)
         if not self.pieces:
-            return rows.join(lookup, list(self.keys), how)
+            return rows.join(lookup, self.keys, how)
 
-        entries = ", ".join(f"{bucket}, {n}" for bucket, n in self.pieces.items())
-        hot_pieces = F.expr(f"map({entries})")[_bucket_of(self.keys, self.buckets)]
-        pieces = F.when(self.is_hot(), hot_pieces).otherwise(1)
+        entries = ", ".join(f"{bucket}, {count}" for bucket, count in self.pieces.items())
+        pieces = F.when(self.is_hot(), F.expr(f"map({entries})")[self._bucket()]).otherwise(1)
         salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
+    def _bucket(self) -> Column:
+        buckets = self._partitions * BUCKETS_PER_PARTITION
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+
 
-def salted_join(
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Measure the keys of ``rows`` and join. ``rows`` is read twice, so it should be a scan."""
-    return KeyLoad.measure(rows, keys).join(rows, lookup, how)
-
-
-def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    """``KeyLoad.join``, measured on ``rows``. They may be read twice, so they should be a scan."""
+    return KeyLoad(rows, keys).join(rows, lookup, how)

@@ -10,7 +10,7 @@ from clickmill.functions.conditions import missing, present
 from clickmill.functions.times import utc_date, utc_time
 from clickmill.operators.frames import one_row_each
 from clickmill.operators.intervals import daily_coverage
-from clickmill.operators.sketches import distinct_sketch
+from clickmill.operators.sketches import distinct_sketch, fingerprint
 from clickmill.sources.tables import write_partitions
 
 _DAILY_SUMMARY = "batch_date date, row_count long, users binary, anonymous_sessions binary"
@@ -59,12 +59,14 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 def store_daily_summaries(events: DataFrame, table: str) -> None:
     """Store each batch's row count and sketches of its audience, replacing those days only."""
-    summaries = events.groupBy("batch_date").agg(
-        F.count("*").alias("row_count"),
-        distinct_sketch(F.col("user_id")).alias("users"),
-        distinct_sketch(F.when(missing("user_id"), F.col("session_id"))).alias(
-            "anonymous_sessions"
-        ),
+    audience = {
+        "users": fingerprint(F.col("user_id")),
+        "anonymous_sessions": fingerprint(F.when(missing("user_id"), F.col("session_id"))),
+    }
+    summaries = (
+        events.withColumns(audience)
+        .groupBy("batch_date")
+        .agg(F.count("*").alias("row_count"), *(distinct_sketch(n).alias(n) for n in audience))
     )
     write_partitions(summaries, table, "batch_date")
 

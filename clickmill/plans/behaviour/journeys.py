@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.conditions import present
 from clickmill.functions.values import first_by, is_event, page_of
 from clickmill.operators.ordering import with_next
-from clickmill.operators.skew import KeyLoad, salted_join
+from clickmill.operators.skew import KeyLoad, lookup_join
 from clickmill.schemas import EVENT_TYPES, TRAFFIC_SOURCES
 from clickmill.workspace import materialize
 
@@ -40,7 +40,7 @@ def funnel(events: DataFrame) -> DataFrame:
     carts = steps.where(is_event("cart")).select("session_id", number)
     buying = sessions.where(F.col("first_view") < F.col("last_purchase"))
     completed = (
-        KeyLoad.measure(sessions, ["session_id"], "carts")
+        KeyLoad(sessions, ["session_id"], "carts")
         .join(carts, buying, "inner")
         .where((F.col("first_view") < number) & (number < F.col("last_purchase")))
         .groupBy(*segment)
@@ -91,11 +91,11 @@ def reach_probability(
     pages = materialize(moves.groupBy("origin").agg(F.sum("moves").alias("visits")))
     onward = moves.where(present("target") & (F.col("origin") != goal))
     chain = materialize(
-        salted_join(onward, pages, ["origin"]).select(
+        lookup_join(onward, pages, ["origin"]).select(
             "origin", "target", (F.col("moves") / F.col("visits")).alias("chance")
         )
     )
-    load = KeyLoad.measure(chain, ["target"])
+    load = KeyLoad(chain, ["target"])
 
     arrived = pages.where(F.col("origin") == goal).select("origin", F.lit(1.0).alias("probability"))
     reach = arrived

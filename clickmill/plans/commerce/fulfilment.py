@@ -11,7 +11,7 @@ from clickmill.functions.values import is_cancelled
 from clickmill.operators.frames import one_row_each
 from clickmill.operators.intervals import daily_coverage
 from clickmill.operators.quantiles import exact_percentiles
-from clickmill.operators.skew import salted_join
+from clickmill.operators.skew import lookup_join
 
 # Each leg of an item's way, with the columns that hold its start and its end.
 LEGS = {
@@ -40,7 +40,7 @@ def leg_durations(items: DataFrame, products: DataFrame) -> DataFrame:
         for leg, (start, end) in LEGS.items()
     )
     durations = (
-        salted_join(items, warehouses, ["product_id"])
+        lookup_join(items, warehouses, ["product_id"])
         .select("distribution_center_id", legs)
         .where(F.col("hours") >= 0)
     )

@@ -7,7 +7,6 @@ from clickmill.functions.conditions import missing, present
 from clickmill.functions.times import utc_date
 from clickmill.functions.values import finite, is_cancelled, is_event, page_of, total
 from clickmill.operators.skew import KeyLoad
-from clickmill.parallel import in_parallel
 from clickmill.plans.quality.dimensions import fill_missing_text
 
 PRODUCT_PAGE_PREFIX = "/product/"
@@ -52,11 +51,7 @@ def product_results(events: DataFrame, products: DataFrame, items: DataFrame) ->
 def monthly_sales(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Items, buyers, returns, revenue and cost by month, buyer's country and product category."""
     sold = items.where(present("created_at") & ~is_cancelled())
-    by_product, by_user = in_parallel(
-        items.sparkSession,
-        lambda: KeyLoad.measure(sold, ["product_id"]),
-        lambda: KeyLoad.measure(sold, ["user_id"]),
-    )
+    by_product, by_user = KeyLoad(sold, ["product_id"]), KeyLoad(sold, ["user_id"])
     catalogue = products.select(F.col("id").alias("product_id"), "category", "cost")
     countries = users.select(F.col("id").alias("user_id"), "country")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import present
 from clickmill.operators.components import connected_components
-from clickmill.operators.skew import KeyLoad, salted_join
+from clickmill.operators.skew import KeyLoad, lookup_join
 from clickmill.workspace import materialize
 
 # An address seen with more users than this is a shared gateway and says nothing about a visitor.
@@ -32,14 +32,14 @@ def cluster_sessions(
     )
 
     linking = sessions.where(F.col("tokens") > 1)
-    links = KeyLoad.measure(sessions, ["session_id"], "tokens").join(evidence, linking, "inner")
+    links = KeyLoad(sessions, ["session_id"], "tokens").join(evidence, linking, "inner")
     components = connected_components(links.select("node", F.col("token").alias("neighbour")))
 
     users = sightings.where(present("user_id")).select("user_id").distinct()
     members = sessions.select("session_id", "node").unionByName(
         users.withColumn("node", _token("account", "user_id")), allowMissingColumns=True
     )
-    placed = KeyLoad.measure(sessions, ["node"]).join(members, components)
+    placed = KeyLoad(sessions, ["node"]).join(members, components)
     return _describe_clusters(
         materialize(
             placed.select("session_id", "user_id", F.coalesce("component", "node").alias("cluster"))
@@ -53,7 +53,7 @@ def _token(kind: str, name: str) -> Column:
 
 def _evidence(sightings: DataFrame, max_users: int) -> DataFrame:
     """Each session's accounts and private addresses as ``token``. A null token says nothing."""
-    gateways = (
+    gateways = materialize(
         sightings.where(present("ip_address", "user_id"))
         .groupBy("ip_address")
         .agg((F.count_distinct("user_id") > max_users).alias("shared"))
@@ -61,7 +61,7 @@ def _evidence(sightings: DataFrame, max_users: int) -> DataFrame:
     )
     address = F.when(F.col("shared").isNull(), _token("address", "ip_address"))
     tokens = F.explode(F.array(_token("account", "user_id"), address)).alias("token")
-    return salted_join(sightings, gateways, ["ip_address"]).select("session_id", tokens)
+    return lookup_join(sightings, gateways, ["ip_address"]).select("session_id", tokens)
 
 
 def _describe_clusters(members: DataFrame) -> DataFrame:
@@ -73,4 +73,4 @@ def _describe_clusters(members: DataFrame) -> DataFrame:
         F.when(F.count("user_id") == 1, F.min("user_id")).alias("resolved_user_id"),
     )
     sessions = members.where(present("session_id")).drop("user_id")
-    return salted_join(sessions, clusters, ["cluster"]).drop("cluster")
+    return lookup_join(sessions, clusters, ["cluster"]).drop("cluster")

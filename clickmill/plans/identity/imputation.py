@@ -15,9 +15,10 @@ from clickmill.functions.conditions import missing, present
 from clickmill.functions.synthetic_ids import full_groups, group_size, synthetic_id
 from clickmill.functions.times import run_date_of
 from clickmill.functions.values import is_event, total
-from clickmill.operators.ordering import scan_large_groups, sum_before
+from clickmill.operators.ordering import number_rows
 from clickmill.operators.skew import KeyLoad
 from clickmill.parallel import in_parallel
+from clickmill.workspace import materialize
 
 SESSION_IN_BATCH = ("session_id", "batch_date")
 
@@ -55,12 +56,12 @@ def audience_figures(pairs: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def batch_figures(events: DataFrame, historic: bool = False) -> DataFrame:
-    """One row per batch with the figures that steer its imputation.
+def batch_figures(pairs: DataFrame, historic: bool = False) -> DataFrame:
+    """From the ``visits`` of each batch, one row with the figures that steer its imputation.
 
     With ``historic``, the mean is taken over all batches so far rather than the day alone.
     """
-    figures = audience_figures(visits(events, "batch_date"), "batch_date")
+    figures = audience_figures(pairs, "batch_date")
     if historic:
         days_so_far = Window.orderBy("batch_date")
         sessions, users = (F.sum(n).over(days_so_far) for n in ("known_sessions", "known_users"))
@@ -77,18 +78,14 @@ def batch_figures(events: DataFrame, historic: bool = False) -> DataFrame:
     )
 
 
-def anonymous_sessions(events: DataFrame) -> DataFrame:
-    """Each batch's sessions that have rows without a user, and the number of those rows."""
-    anonymous = events.where(missing("user_id"))
-    return anonymous.groupBy(*SESSION_IN_BATCH).agg(F.count("*").alias("anonymous_rows"))
+def ranked_anonymous_sessions(pairs: DataFrame) -> DataFrame:
+    """From the ``visits`` of each batch, the sessions that have ``anonymous_rows``.
 
-
-def rank_sessions(sessions: DataFrame) -> DataFrame:
-    """Add ``session_rank``: the place from 1 in the batch, by session id with null first."""
-    counted = scan_large_groups(
-        sessions, ["batch_date"], ["session_id"], session_rank=sum_before(F.lit(1))
-    )
-    return counted.withColumn("session_rank", F.col("session_rank") + 1)
+    ``session_rank`` is their place from 1 in the batch, by session id with null first.
+    """
+    anonymous = pairs.where(missing("user_id"))
+    sessions = anonymous.select(*SESSION_IN_BATCH, F.col("row_count").alias("anonymous_rows"))
+    return number_rows(sessions, ["batch_date"], ["session_id"], "session_rank")
 
 
 def fill_users(events: DataFrame, users: DataFrame, load: KeyLoad, flag: str) -> DataFrame:
@@ -107,21 +104,31 @@ def fill_users(events: DataFrame, users: DataFrame, load: KeyLoad, flag: str) ->
 
 @dataclass(frozen=True)
 class Imputation:
-    """The figures and ranked anonymous sessions of some batches, from which ids follow."""
+    """What the synthetic ids of some batches follow from.
+
+    Attributes:
+        figures: The result of ``batch_figures``, held locally; it has one row per day.
+        sessions: The result of ``ranked_anonymous_sessions``.
+        load: How the anonymous rows are spread over those sessions.
+    """
 
     figures: DataFrame
     sessions: DataFrame
+    load: KeyLoad
 
     @classmethod
     def prepare(cls, events: DataFrame, historic: bool = False) -> "Imputation":
-        """Read the user and session columns of ``events``. One row per day is collected."""
+        """Work it all out from one pass over the user and session columns of ``events``."""
         spark = events.sparkSession
-        figures, sessions = in_parallel(
+        pairs = materialize(visits(events, "batch_date"))
+        load = KeyLoad(pairs.where(missing("user_id")), SESSION_IN_BATCH, weight="row_count")
+        figures, sessions, _ = in_parallel(
             spark,
-            batch_figures(events, historic).toArrow,
-            lambda: rank_sessions(anonymous_sessions(events)),
+            lambda: spark.createDataFrame(batch_figures(pairs, historic).toArrow()),
+            lambda: ranked_anonymous_sessions(pairs),
+            lambda: load.pieces,
         )
-        return cls(spark.createDataFrame(figures), sessions)
+        return cls(figures, sessions, load)
 
     def mapping(self, assign_leftovers: bool = False) -> DataFrame:
         """Each anonymous session with its ``group_size``, ``fake_index`` and ``fake_id``.
@@ -142,8 +149,7 @@ class Imputation:
         users = self.mapping(assign_leftovers).select(
             *SESSION_IN_BATCH, F.col("fake_id").alias("session_user_id")
         )
-        load = KeyLoad.measure(self.sessions, SESSION_IN_BATCH, weight="anonymous_rows")
-        return fill_users(events, users, load, "imputed")
+        return fill_users(events, users, self.load, "imputed")
 
 
 def impute_users(events: DataFrame, assign_leftovers: bool = False) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.conditions import missing, present
 from clickmill.functions.values import first_by, total
 from clickmill.operators.frames import union_labelled
-from clickmill.operators.skew import KeyLoad, salted_join
-from clickmill.parallel import in_parallel
+from clickmill.operators.skew import KeyLoad, lookup_join
 from clickmill.plans.identity.imputation import audience_figures, fill_users, visits
 from clickmill.workspace import materialize
 
@@ -35,7 +34,7 @@ def drop_mixed_sessions(events: DataFrame, within: Sequence[str] = ()) -> DataFr
 
 def drop_identified_rows(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Remove every row whose event id occurs on an identified row of a mixed session."""
-    return _without_identified(events, find_mixed_sessions(events, within), within)
+    return _without_identified(events, materialize(find_mixed_sessions(events, within)), within)
 
 
 def backfill_users(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +45,7 @@ def backfill_users(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         .groupBy(*keys)
         .agg(first_by("user_id", "sequence_number", "id").alias("session_user_id"))
     )
-    load = KeyLoad.measure(events.where(missing("user_id")), keys)
+    load = KeyLoad(events.where(missing("user_id")), keys)
     return fill_users(events, first_users, load, "backfilled")
 
 
@@ -73,7 +72,7 @@ def compare_policies(events: DataFrame) -> DataFrame:
 
     figures = {
         "keep": kept,
-        "drop_session": audience_figures(salted_join(pairs, mixed, ["session_id"], "left_anti")),
+        "drop_session": audience_figures(lookup_join(pairs, mixed, ["session_id"], "left_anti")),
         "drop_identified": audience_figures(visits(_without_identified(events, mixed))),
         # The rows go to a user who has that session already, so only the anonymous side changes.
         "backfill": kept.withColumns(
@@ -103,15 +102,11 @@ def _without_identified(
     events: DataFrame, mixed: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     identified = events.where(present("id", "user_id", "session_id"))
-    in_mixed = salted_join(identified, mixed, ["session_id", *within], "left_semi")
+    in_mixed = lookup_join(identified, mixed, ["session_id", *within], "left_semi")
     return _without(events, in_mixed, ["id", *within])
 
 
 def _without(events: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The unwanted keys are stored, since cleaning reads the result several times."""
-    unwanted_keys, load = in_parallel(
-        events.sparkSession,
-        lambda: materialize(unwanted.select(*keys).distinct()),
-        lambda: KeyLoad.measure(events, keys),
-    )
-    return load.join(events, unwanted_keys, "left_anti").select(*events.columns)
+    """The unwanted keys are stored, which gives their size and lets the result be read again."""
+    unwanted_keys = materialize(unwanted.select(*keys).distinct())
+    return lookup_join(events, unwanted_keys, keys, "left_anti").select(*events.columns)

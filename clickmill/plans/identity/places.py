@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import missing, present
-from clickmill.operators.skew import salted_join
+from clickmill.operators.skew import lookup_join
 from clickmill.workspace import materialize
 
 CITY = ["state", "city"]
@@ -25,7 +25,7 @@ def count_place_candidates(events: DataFrame, users: DataFrame) -> DataFrame:
     in_city = users.groupBy(*CITY).agg(F.count("*").alias("city_users"))
     places = materialize(visited.join(in_place, PLACE, "left"))
     return (
-        salted_join(places, in_city, CITY)
+        lookup_join(places, in_city, CITY)
         .fillna(0, ["place_users", "city_users"])
         .select(*PLACE, "anonymous_sessions", "place_users", "city_users", "only_user_id")
     )

@@ -34,13 +34,14 @@ def avg_sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mean sessions per user, group size, synthetic ids and sessions left over."""
-    return imputation.batch_figures(read_table(spark, data_dir, "web_events"))
+    pairs = imputation.visits(read_table(spark, data_dir, "web_events"), "batch_date")
+    return imputation.batch_figures(pairs)
 
 
 def anonymous_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's anonymous sessions, with their row count and their rank within the day."""
-    sessions = imputation.anonymous_sessions(read_table(spark, data_dir, "web_events"))
-    return imputation.rank_sessions(sessions)
+    pairs = imputation.visits(read_table(spark, data_dir, "web_events"), "batch_date")
+    return imputation.ranked_anonymous_sessions(pairs)
 
 
 def anonymous_session_mapping(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clickmill.functions.conditions import names_where, present
+from clickmill.functions.conditions import missing, names_where, present
 from clickmill.functions.parsing import field_count, is_unreadable
 from clickmill.functions.times import run_date_of, utc_time
 from clickmill.operators.intervals import calendar
@@ -81,12 +81,15 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     if_malformed = F.filter(
         F.array(findings), lambda f: (f["field_count"] != len(EVENT)) | (f["bad_columns"] != "")
     )
-    headers = lines.groupBy("path").agg(F.min("line_no").alias("line_no"))
+    # An outer join, because Spark would move an anti join before the parsing and shuffle all lines.
+    headers = lines.groupBy("path").agg(F.min("line_no").alias("line_no"), F.lit(1).alias("header"))
     return (
         lines.where(batch_date_of("path").isNotNull() & (F.col("line") != ""))
         .withColumn("fields", F.from_csv("line", as_text(EVENT).simpleString(), LINE_OPTIONS))
         .select("path", "line_no", F.inline(if_malformed), "line")
-        .join(headers, ["path", "line_no"], "left_anti")
+        .join(headers, ["path", "line_no"], "left")
+        .where(missing("header"))
+        .drop("header")
     )
 
 

@@ -55,7 +55,7 @@ def duplicate_ids(events: DataFrame) -> DataFrame:
     """
     with_id = events.where(present("id"))
     repeated = materialize(with_id.groupBy("id").count().where(F.col("count") > 1))
-    copies = KeyLoad.measure(repeated, ["id"], "count").join(with_id, repeated, "left_semi")
+    copies = KeyLoad(repeated, ["id"], "count").join(with_id, repeated, "left_semi")
     return copies.groupBy("id").agg(
         F.count("*").alias("copies"),
         F.count_distinct(F.struct(*EVENT_COLUMNS)).alias("variants"),

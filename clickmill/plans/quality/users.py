@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import holds, names_where
-from clickmill.operators.skew import salted_join
+from clickmill.operators.skew import lookup_join
 from clickmill.schemas import GENDERS
 
 PLAUSIBLE_AGES = (1, 120)
@@ -39,4 +39,4 @@ def _near_point(axis: int, coordinate: str) -> Column:
 def _sharing_an_email(users: DataFrame) -> DataFrame:
     emails = users.select("id", F.lower(F.trim("email")).alias("email")).where(F.col("email") != "")
     shared = emails.groupBy("email").count().where(F.col("count") > 1)
-    return salted_join(emails, shared, ["email"], "left_semi")
+    return lookup_join(emails, shared, ["email"], "left_semi")

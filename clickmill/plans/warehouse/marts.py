@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import holds, present
-from clickmill.functions.synthetic_ids import is_synthetic
 from clickmill.functions.times import seconds_between, utc_date
 from clickmill.functions.values import is_event, page_of, total
-from clickmill.operators.skew import salted_join
+from clickmill.operators.skew import lookup_join
 from clickmill.plans.behaviour.sessions import summarise_sessions
 from clickmill.plans.commerce.attribution import last_touch
 from clickmill.plans.commerce.sales import PRODUCT_PAGE_PREFIX
@@ -23,7 +22,7 @@ UNATTRIBUTED = "Unattributed"
 
 def fct_sessions(stg_events: DataFrame) -> DataFrame:
     """One row per session. ``user_id`` is its first real user, and null if it had none."""
-    real_user = F.when(~is_synthetic("user_id"), F.col("user_id"))
+    real_user = F.when(~F.col("imputed"), F.col("user_id"))
     return summarise_sessions(stg_events.withColumn("user_id", real_user)).withColumns(
         {
             "session_date": utc_date("started_at"),
@@ -36,7 +35,7 @@ def fct_sales(stg_order_items: DataFrame, stg_products: DataFrame) -> DataFrame:
     """One row per item sold. A returned item earns nothing; a margin needs a price and a cost."""
     catalogue = stg_products.select("product_id", "category", "department", "cost")
     earned = F.when(~F.col("returned"), F.col("sale_price"))
-    return salted_join(stg_order_items.where("sold"), catalogue, ["product_id"]).select(
+    return lookup_join(stg_order_items.where("sold"), catalogue, ["product_id"]).select(
         "item_id",
         "order_id",
         "user_id",

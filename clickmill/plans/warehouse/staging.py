@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.conditions import names_where, present
-from clickmill.functions.synthetic_ids import is_synthetic
+from clickmill.functions.conditions import allowed, missing, names_where, present
 from clickmill.functions.times import utc_date
 from clickmill.functions.values import finite, is_cancelled
 from clickmill.operators.dedupe import first_per_key
-from clickmill.plans.cleaning.clean import CleaningRules, clean_batches
+from clickmill.plans.identity.imputation import impute_users
 from clickmill.plans.quality.dimensions import fill_missing_text
 from clickmill.plans.quality.orders import reversed_stages, skipped_stages
 from clickmill.plans.quality.users import PLAUSIBLE_AGES
-from clickmill.schemas import GENDERS
+from clickmill.schemas import ALLOWED_EVENT_VALUES, EVENT_COLUMNS, GENDERS
 
 
 def stg_events(web_events: DataFrame) -> DataFrame:
-    """The cleaned daily batches, with each event id once over all of them.
+    """The valid events with their daily synthetic users, each id once over all batches.
 
     Among the copies of an event, one with a real user is preferred, then the earliest delivered.
+    This takes the place of the nightly deduplication, which sees one day at a time.
     """
-    cleaned = clean_batches(web_events, CleaningRules(clean_always=True)).events
-    preference = [F.asc_nulls_last(is_synthetic("user_id")), "batch_date", *cleaned.columns]
-    return first_per_key(cleaned.where(present("id")), ["id"], preference)
+    valid = impute_users(web_events).where(present("id") & allowed(ALLOWED_EVENT_VALUES))
+    preference = [missing("user_id"), "imputed", "batch_date", *EVENT_COLUMNS]
+    return first_per_key(valid, ["id"], preference)
 
 
 def stg_users(store_users: DataFrame) -> DataFrame:

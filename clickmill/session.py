@@ -8,6 +8,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Enough open files for every event type, so that a batch needs no sort to be written.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One cleaning run generates more classes than the default of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

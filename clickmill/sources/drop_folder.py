@@ -6,10 +6,11 @@ modification time.
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.frames import no_rows
+from clickmill.operators.ordering import number_across_slices
 from clickmill.schemas import EVENT
 from clickmill.sources.csv_files import FILE_OPTIONS, as_text, typed_columns
 from clickmill.sources.filesystem import exists
@@ -76,15 +77,11 @@ def read_event_lines(spark: SparkSession, root: str, day: date | None = None) ->
     lines = spark.read.text(_delivered(spark, root, day)).select(
         _decoded(_below_root(F.col("_metadata.file_path"))).alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
+        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
-    through_split = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("split"))
-    offsets = lines.groupBy("path", "split").agg((through_split - F.max("serial")).alias("offset"))
-    return lines.join(offsets, ["path", "split"]).select(
-        "path", (F.col("serial") + F.col("offset")).alias("line_no"), "line", "landed_at"
-    )
+    return number_across_slices(lines, ["path"], "split", "line_no").drop("split")
 
 
 def _delivered(spark: SparkSession, root: str, day: date | None) -> list[str]:

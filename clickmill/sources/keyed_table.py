@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clickmill.operators.dedupe import first_per_key
 from clickmill.operators.frames import join_nulls_equal, no_rows
 from clickmill.sources.filesystem import glob
+from clickmill.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,17 @@ class KeyedTable:
         return unchanged.unionByName(changes.drop("version"))
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        wanted = rows.select(*self.keys).distinct()
-        return join_nulls_equal(self.read(before), wanted, self.keys, "left_semi")
+        """The stored rows whose key occurs in ``rows``.
+
+        Ids tend to grow with time, so new rows span a narrow range of the first key. Naming that
+        range lets the scan skip most of an old table, and keeps the rest out of the join.
+        """
+        wanted = materialize(rows.select(*self.keys).distinct())
+        stored, lead = self.read(before), F.col(self.keys[0])
+        if isinstance(wanted.schema[0].dataType, IntegralType):
+            lowest, highest = wanted.agg(F.min(lead), F.max(lead)).first()
+            stored = stored.where(lead.between(lowest, highest) | lead.isNull())
+        return join_nulls_equal(stored, wanted, self.keys, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -73,9 +83,10 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``resolve`` makes of the new and stored rows of each key in ``rows``."""
-        if self.version() is not None:
-            rows = rows.unionByName(self.matching(rows))
-        self.upsert(resolve(rows))
+        with scratch_scope(self.spark):
+            if self.version() is not None:
+                rows = rows.unionByName(self.matching(rows))
+            self.upsert(resolve(rows))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot. The table's rows and version stay the same."""
