@@ -13,7 +13,7 @@ from clickmill.operators.frames import no_rows
 from clickmill.operators.ordering import number_across_slices
 from clickmill.schemas import EVENT
 from clickmill.sources.csv_files import FILE_OPTIONS, as_text, typed_columns
-from clickmill.sources.filesystem import exists
+from clickmill.sources.filesystem import FILES_OF_ANY_AGE, exists
 
 _ANY_DAY = "????-??-??"
 _EVENT_FILE_PATH = r"(?s)\Aevents_input/(\d{4}-\d\d-\d\d)/events_[^/]*\.csv\z"
@@ -49,7 +49,8 @@ def read_event_files(
 
 def stream_event_files(spark: SparkSession, root: str, **source_options: str) -> DataFrame:
     """``read_event_files`` as a stream of the files that arrive."""
-    reader = spark.readStream.options(**FILE_OPTIONS, **source_options).schema(as_text(EVENT))
+    options = FILE_OPTIONS | FILES_OF_ANY_AGE | source_options
+    reader = spark.readStream.options(**options).schema(as_text(EVENT))
     return _typed_with_origin(reader.csv(event_file_pattern(root)))
 
 

@@ -16,6 +16,10 @@ S3A_HOST_ROLE_SETTINGS = {
     "fs.s3a.multiobjectdelete.enable": "false",
 }
 
+# By default a file stream silently skips a file that is a week older than the newest it has seen,
+# as a late file copied in with its original time can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def s3a_settings(endpoint: str = "s3.amazonaws.com") -> dict[str, str]:
     """The storage settings for ``s3a://`` roots served by ``endpoint``."""

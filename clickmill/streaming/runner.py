@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickmill.sources.filesystem import FILES_OF_ANY_AGE
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,7 +27,8 @@ def read_arrivals(
 
     Pass ``maxBytesPerTrigger`` to work through a large backlog in batches of a set size.
     """
-    return spark.readStream.schema(schema).options(**source_options).parquet(path)
+    options = FILES_OF_ANY_AGE | source_options
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def start(
