@@ -31,12 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges, hubs, graph = _contract(graph, seed)
         passes.append((merges, hubs))
 
-    labels = graph.select("node", F.col("node").alias("component"))
+    # Going back, each pass's nodes take the labels that the following pass gave their targets.
+    labels = labelled = graph.select("node", F.col("node").alias("component"))
     for merges, hubs in reversed(passes):
         by_target = merges.select(F.col("node").alias("member"), F.col("target").alias("node"))
-        labels = hubs.join(by_target, labels).select(
+        labels = hubs.join(by_target, labels, bound=labelled).select(
             F.col("member").alias("node"), F.coalesce("component", "node").alias("component")
         )
+        labelled = merges
     return labels
 
 

@@ -58,21 +58,19 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     # Spark picks range boundaries from a sample, so the slices are fixed in a table before two
     # branches of the plan read them.
     sliced = materialize(ordered.withColumns(places))
-    return number_across_slices(sliced, by, _SLICE, name).drop(_SLICE)
+    # Groups lie side by side, so there are fewer offsets than groups and slices together.
+    offsets = F.broadcast(slice_offsets(sliced, by, _SLICE, name))
+    placed = join_nulls_equal(sliced, offsets, [*by, _SLICE], "inner")
+    return placed.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 
-def number_across_slices(
-    rows: DataFrame, by: Sequence[str], slice_column: str, serial: str
-) -> DataFrame:
-    """Shift ``serial``, which is consecutive inside each slice, to run from 1 through each group.
+def slice_offsets(rows: DataFrame, by: Sequence[str], slice_column: str, serial: str) -> DataFrame:
+    """For each group and slice, the ``_offset`` that makes ``serial`` count from 1 in the group.
 
-    The offsets are broadcast. They have one row per group and slice, and a slice is one task's
-    worth of rows, so they are no more than the tasks and groups that Spark tracks anyway.
+    ``serial`` must be consecutive inside each slice, from any start.
     """
     through_slice = F.sum(F.count("*")).over(Window.partitionBy(*by).orderBy(slice_column))
-    offsets = rows.groupBy(*by, slice_column).agg((through_slice - F.max(serial)).alias("_offset"))
-    placed = join_nulls_equal(rows, F.broadcast(offsets), [*by, slice_column], "inner")
-    return placed.withColumn(serial, F.col(serial) + F.col("_offset")).drop("_offset")
+    return rows.groupBy(*by, slice_column).agg((through_slice - F.max(serial)).alias("_offset"))
 
 
 def scan_large_groups(

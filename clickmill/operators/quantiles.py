@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.frames import join_nulls_equal
 from clickmill.operators.ordering import scan_large_groups, sum_before
+from clickmill.operators.skew import lookup_join
+from clickmill.workspace import materialize
 
 
 def exact_percentiles(
@@ -21,8 +22,10 @@ def exact_percentiles(
     histogram = (
         rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_rows"))
     )
-    placed = scan_large_groups(histogram, by, [value], _start=sum_before(F.col("_rows")))
-    sizes = placed.groupBy(*by).agg(F.sum("_rows").alias("count"))
+    counted = scan_large_groups(histogram, by, [value], _start=sum_before(F.col("_rows")))
+    # Inside a struct, null keys join like any others.
+    placed = counted.withColumn("_group", F.struct(*by))
+    sizes = materialize(placed.groupBy("_group").agg(F.sum("_rows").alias("count")))
 
     def value_at(position: Column) -> Column:
         start = F.col("_start")
@@ -34,7 +37,7 @@ def exact_percentiles(
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        join_nulls_equal(placed, sizes, by, "inner")
+        lookup_join(placed, sizes, ["_group"], "inner")
         .groupBy(*by, "count")
         .agg(
             (F.sum(F.col(value) * F.col("_rows")) / F.col("count")).alias("mean"),

@@ -65,18 +65,23 @@ class KeyLoad:
         """Whether the row's key falls in a hot bucket. Never null."""
         return self._bucket().isin(list(self.pieces))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "left", bound: DataFrame | None = None
+    ) -> DataFrame:
         """``rows.join(lookup, keys, how)``, without sending a hot key's rows to one task.
 
-        A lookup that is small enough is broadcast. Otherwise each hot row gets a salt, and its
-        lookup row is repeated once per salt. The salt comes from the partition that holds the
-        row, which separates even identical rows and stays the same when a lost task is rerun.
+        A lookup that is small enough is broadcast. Spark cannot tell the size of one that comes
+        out of a join, so ``bound`` may name a stored table that is known to be as large.
+
+        Otherwise each hot row gets a salt, and its lookup row is repeated once per salt. The salt
+        comes from the partition that holds the row, which separates even identical rows and stays
+        the same when a lost task is rerun.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup join cannot be of type {how!r}")
         if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
             raise TypeError(f"{self.keys} must have the same types on both sides to hash alike")
-        if fits_broadcast(lookup):
+        if fits_broadcast(lookup if bound is None else bound):
             return rows.join(F.broadcast(lookup), self.keys, how)
         if not self.pieces:
             return rows.join(lookup, self.keys, how)

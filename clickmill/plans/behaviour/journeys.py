@@ -101,7 +101,7 @@ def reach_probability(
     reach = arrived
     for _ in range(max_moves):
         reach = (
-            load.join(chain, reach.withColumnRenamed("origin", "target"), "inner")
+            load.join(chain, reach.withColumnRenamed("origin", "target"), "inner", bound=pages)
             .groupBy("origin")
             .agg(F.sum(F.col("chance") * F.col("probability")).alias("probability"))
             .unionByName(arrived)

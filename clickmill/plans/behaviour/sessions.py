@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import missing, present
+from clickmill.functions.id_masks import id_block, id_mask, ids_in
 from clickmill.functions.times import seconds_between
 from clickmill.functions.values import first_by, is_event
 from clickmill.operators.frames import one_row_each
@@ -51,15 +52,13 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("ended_at"),
     )
-    # Counting distinct ids shuffles a row per event, so the long texts are kept out of it.
+    # The counts can take a shuffled row per event, so the long texts are kept out of them.
+    counted = {"events": F.lit(True)} | {n: is_event(kind) for n, kind in COUNTED_TYPES.items()}
     counts = (
-        in_session.groupBy("session_id", "id")
-        .agg(*(F.bool_or(is_event(kind)).alias(name) for name, kind in COUNTED_TYPES.items()))
+        in_session.groupBy("session_id", id_block("id"))
+        .agg(*(id_mask("id", condition).alias(name) for name, condition in counted.items()))
         .groupBy("session_id")
-        .agg(
-            F.count("id").alias("events"),
-            *(F.count_if(present("id") & F.col(name)).alias(name) for name in COUNTED_TYPES),
-        )
+        .agg(*(ids_in(name).alias(name) for name in counted))
     )
     return openings.join(counts, "session_id")
 
@@ -71,11 +70,18 @@ def size_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
     """
     sizes = (
         events.where(present("session_id", "created_at"))
-        .groupBy("session_id")
+        .groupBy("session_id", id_block("id"))
         .agg(
             F.bool_or(present("user_id")).alias("identified"),
-            F.count_distinct("id").cast("double").alias("events"),
-            seconds_between(F.min("created_at"), F.max("created_at")).alias("seconds"),
+            id_mask("id").alias("ids"),
+            F.min("created_at").alias("start"),
+            F.max("created_at").alias("end"),
+        )
+        .groupBy("session_id")
+        .agg(
+            F.bool_or("identified").alias("identified"),
+            ids_in("ids").cast("double").alias("events"),
+            seconds_between(F.min("start"), F.max("end")).alias("seconds"),
         )
     )
     fractions = [percentile / 100 for percentile in percentiles]

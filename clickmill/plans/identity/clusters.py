@@ -33,7 +33,7 @@ def cluster_sessions(
 
     linking = sessions.where(F.col("tokens") > 1)
     links = KeyLoad(sessions, ["session_id"], "tokens").join(evidence, linking, "inner")
-    components = connected_components(links.select("node", F.col("token").alias("neighbour")))
+    components = materialize(connected_components(links.withColumnRenamed("token", "neighbour")))
 
     users = sightings.where(present("user_id")).select("user_id").distinct()
     members = sessions.select("session_id", "node").unionByName(

@@ -5,6 +5,7 @@ groups, and the n-th group becomes the user ``fake_id_<n>_<day after the batch>`
 id takes a place in the order, but its rows stay anonymous, since they don't belong together.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -88,14 +89,16 @@ def ranked_anonymous_sessions(pairs: DataFrame) -> DataFrame:
     return number_rows(sessions, ["batch_date"], ["session_id"], "session_rank")
 
 
-def fill_users(events: DataFrame, users: DataFrame, load: KeyLoad, flag: str) -> DataFrame:
-    """Give anonymous rows the ``session_user_id`` that ``users`` lists for their session.
+def fill_users(
+    events: DataFrame, look_up: Callable[[DataFrame], DataFrame], flag: str
+) -> DataFrame:
+    """Give anonymous rows the ``session_user_id`` that ``look_up`` joins to them.
 
-    ``flag`` names a new column that is true on the rows that got a user. Only the rows that
-    could get one take part in the join; ``load`` names its keys and says which are hot.
+    Only rows that could get a user are looked up, which spares the others a shuffle. ``flag``
+    names a new column that is true on the rows that got one.
     """
     fillable = missing("user_id") & present("session_id")
-    filled = load.join(events.where(fillable), users).withColumns(
+    filled = look_up(events.where(fillable)).withColumns(
         {"user_id": F.col("session_user_id"), flag: present("session_user_id")}
     )
     others = events.where(~fillable).withColumn(flag, F.lit(False))
@@ -107,28 +110,26 @@ class Imputation:
     """What the synthetic ids of some batches follow from.
 
     Attributes:
+        pairs: The stored ``visits`` of each batch.
         figures: The result of ``batch_figures``, held locally; it has one row per day.
         sessions: The result of ``ranked_anonymous_sessions``.
-        load: How the anonymous rows are spread over those sessions.
     """
 
+    pairs: DataFrame
     figures: DataFrame
     sessions: DataFrame
-    load: KeyLoad
 
     @classmethod
     def prepare(cls, events: DataFrame, historic: bool = False) -> "Imputation":
         """Work it all out from one pass over the user and session columns of ``events``."""
         spark = events.sparkSession
         pairs = materialize(visits(events, "batch_date"))
-        load = KeyLoad(pairs.where(missing("user_id")), SESSION_IN_BATCH, weight="row_count")
-        figures, sessions, _ = in_parallel(
+        figures, sessions = in_parallel(
             spark,
             lambda: spark.createDataFrame(batch_figures(pairs, historic).toArrow()),
             lambda: ranked_anonymous_sessions(pairs),
-            lambda: load.pieces,
         )
-        return cls(figures, sessions, load)
+        return cls(pairs, figures, sessions)
 
     def mapping(self, assign_leftovers: bool = False) -> DataFrame:
         """Each anonymous session with its ``group_size``, ``fake_index`` and ``fake_id``.
@@ -149,7 +150,8 @@ class Imputation:
         users = self.mapping(assign_leftovers).select(
             *SESSION_IN_BATCH, F.col("fake_id").alias("session_user_id")
         )
-        return fill_users(events, users, self.load, "imputed")
+        load = KeyLoad(self.pairs.where(missing("user_id")), SESSION_IN_BATCH, weight="row_count")
+        return fill_users(events, lambda rows: load.join(rows, users, bound=self.pairs), "imputed")
 
 
 def impute_users(events: DataFrame, assign_leftovers: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.conditions import missing, present
 from clickmill.functions.values import first_by, total
 from clickmill.operators.frames import union_labelled
-from clickmill.operators.skew import KeyLoad, lookup_join
+from clickmill.operators.skew import lookup_join
 from clickmill.plans.identity.imputation import audience_figures, fill_users, visits
 from clickmill.workspace import materialize
 
@@ -40,13 +40,12 @@ def drop_identified_rows(events: DataFrame, within: Sequence[str] = ()) -> DataF
 def backfill_users(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Copy each session's first known user onto its anonymous rows, marked as ``backfilled``."""
     keys = ["session_id", *within]
-    first_users = (
+    first_users = materialize(
         events.where(present("user_id", "session_id"))
         .groupBy(*keys)
         .agg(first_by("user_id", "sequence_number", "id").alias("session_user_id"))
     )
-    load = KeyLoad(events.where(missing("user_id")), keys)
-    return fill_users(events, first_users, load, "backfilled")
+    return fill_users(events, lambda rows: lookup_join(rows, first_users, keys), "backfilled")
 
 
 MIXED_POLICIES = {

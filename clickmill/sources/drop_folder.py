@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.frames import no_rows
-from clickmill.operators.ordering import number_across_slices
+from clickmill.operators.ordering import slice_offsets
 from clickmill.schemas import EVENT
 from clickmill.sources.csv_files import FILE_OPTIONS, as_text, typed_columns
 from clickmill.sources.filesystem import FILES_OF_ANY_AGE, exists
@@ -78,11 +78,13 @@ def read_event_lines(spark: SparkSession, root: str, day: date | None = None) ->
     lines = spark.read.text(_delivered(spark, root, day)).select(
         _decoded(_below_root(F.col("_metadata.file_path"))).alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
-    return number_across_slices(lines, ["path"], "split", "line_no").drop("split")
+    placed = lines.join(slice_offsets(lines, ["path"], "split", "serial"), ["path", "split"])
+    line_no = (F.col("serial") + F.col("_offset")).alias("line_no")
+    return placed.select("path", line_no, "line", "landed_at")
 
 
 def _delivered(spark: SparkSession, root: str, day: date | None) -> list[str]:

@@ -1,8 +1,11 @@
 """Parquet tables in folders, and SQL over DataFrames."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.values import quoted
+from clickmill.parallel import in_parallel
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,8 +14,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """``read_table`` for each name."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """``read_table`` for each name. The tables' files are listed side by side."""
+    return in_parallel(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
