@@ -21,6 +21,7 @@ from clickmill.sources.drop_folder import NoEventFiles, list_event_files, read_e
 from clickmill.sources.filesystem import configure_storage, s3a_settings
 from clickmill.sources.tables import write_table
 from clickmill.streaming.ingest import start_ingest
+from clickmill.streaming.runner import RunOptions
 
 QUERY_PACKAGES = (
     "clickmill.plans.cleaning",
@@ -69,7 +70,8 @@ def schedule(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest each day that has received new or late files since the last time."""
-    start_ingest(spark, args.input, args.output, _rules(args), args.every).awaitTermination()
+    stream = start_ingest(spark, args.input, args.output, _rules(args), RunOptions(args.every))
+    stream.awaitTermination()
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,13 +20,15 @@ PIECES_PER_PARTITION = 4
 BUCKETS_PER_PARTITION = 256
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's broadcast threshold, by Spark's own statistics.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by Spark's statistics: exact for a stored table, and unreduced by filters."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    Those know the size of a stored table, and err on the large side for filters and aggregates.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 class KeyLoad:

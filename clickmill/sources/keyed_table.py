@@ -94,6 +94,14 @@ class KeyedTable:
         if changed:
             self.replace(self.read(), changed[-1])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the current version nor a replay of it needs any more."""
+        earlier = self._versions("snapshot", before=self.version())
+        if not earlier:
+            return []
+        limits = {"snapshot": earlier[-1], "changes": earlier[-1] + 1}
+        return [self._folder(k, v) for k, limit in limits.items() for v in self._versions(k, limit)]
+
     def _layers(self, before: int | None = None) -> tuple[int, list[int]]:
         snapshots = self._versions("snapshot", before)
         if not snapshots:

@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function keeps its output and its progress under one ``root``, so starting it
-again with that root loses and repeats nothing. Without ``every`` it processes what has arrived
-and stops; with an interval such as ``"5 minutes"`` it keeps running.
+again with that root loses and repeats nothing. ``RunOptions`` say whether it keeps running.
 
 No job sets a watermark, because a row must count however late it comes. State therefore grows
 with the number of keys, and is kept in RocksDB rather than on the heap.

@@ -8,7 +8,7 @@ from clickmill.functions.conditions import allowed, missing, present
 from clickmill.functions.times import utc_hour
 from clickmill.schemas import ALLOWED_EVENT_VALUES
 from clickmill.sources.keyed_table import KeyedTable
-from clickmill.streaming.runner import start
+from clickmill.streaming.runner import RUN_ONCE, RunOptions, start
 
 _NAME = "hourly_quality"
 _SCHEMA = """
@@ -36,9 +36,11 @@ def hourly_quality_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/{_NAME}", ["hour_start"], _SCHEMA)
 
 
-def start_hourly_quality(events: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_hourly_quality(
+    events: DataFrame, root: str, run: RunOptions = RUN_ONCE
+) -> StreamingQuery:
     """Keep the stored counts current. A late row updates its own hour."""
     spark = events.sparkSession
     changed = hourly_quality(events).writeStream.outputMode("update")
     writer = changed.foreachBatch(hourly_quality_table(spark, root).upsert)
-    return start(spark, writer, root, _NAME, every)
+    return start(spark, writer, root, _NAME, run)

@@ -10,7 +10,7 @@ from clickmill.parallel import in_parallel
 from clickmill.plans.cleaning.clean import DEFAULT_RULES, CleaningRules
 from clickmill.plans.ingestion.nightly import ingest_day
 from clickmill.sources.drop_folder import stream_event_files
-from clickmill.streaming.runner import start
+from clickmill.streaming.runner import RUN_ONCE, RunOptions, start
 
 
 def start_ingest(
@@ -18,7 +18,7 @@ def start_ingest(
     input_root: str,
     output_root: str,
     rules: CleaningRules = DEFAULT_RULES,
-    every: str | None = None,
+    run: RunOptions = RUN_ONCE,
 ) -> StreamingQuery:
     """Run the nightly job again for each day that receives new rows, and for no other.
 
@@ -36,4 +36,4 @@ def start_ingest(
 
     days = stream_event_files(spark, input_root).select("batch_date")
     writer = days.writeStream.foreachBatch(ingest_changed_days)
-    return start(spark, writer, output_root, "ingest", every)
+    return start(spark, writer, output_root, "ingest", run)

@@ -12,7 +12,7 @@ from clickmill.parallel import in_parallel
 from clickmill.plans.warehouse.orders import latest_states, load_starting_orders, orders_table
 from clickmill.schemas import ORDER_STAGES
 from clickmill.sources.keyed_table import KeyedTable
-from clickmill.streaming.runner import start
+from clickmill.streaming.runner import RUN_ONCE, RunOptions, start
 from clickmill.workspace import materialize, scratch_scope
 
 _NAME = "order_status"
@@ -24,7 +24,7 @@ def order_status_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def start_order_status(
-    starting_orders: DataFrame, changes: DataFrame, root: str, every: str | None = None
+    starting_orders: DataFrame, changes: DataFrame, root: str, run: RunOptions = RUN_ONCE
 ) -> StreamingQuery:
     """Apply a stream of changes, which may repeat or come out of order, to the stored counts.
 
@@ -52,7 +52,7 @@ def start_order_status(
                 lambda: counts.replace(totals, version),
             )
 
-    return start(spark, changes.writeStream.foreachBatch(apply_changes), root, _NAME, every)
+    return start(spark, changes.writeStream.foreachBatch(apply_changes), root, _NAME, run)
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:

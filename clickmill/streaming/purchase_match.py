@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.functions.conditions import present
 from clickmill.functions.times import period_number, seconds_between
 from clickmill.functions.values import is_event
-from clickmill.streaming.runner import start, thin_copies
+from clickmill.streaming.runner import RUN_ONCE, RunOptions, start, thin_copies
 
 MAX_DELAY_SECONDS = 60
 
@@ -46,11 +46,11 @@ def match_purchases(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def start_purchase_match(
-    events: DataFrame, orders: DataFrame, root: str, every: str | None = None
+    events: DataFrame, orders: DataFrame, root: str, run: RunOptions = RUN_ONCE
 ) -> StreamingQuery:
     """Append each match as soon as both sides have arrived, whichever comes first."""
     writer = match_purchases(events, orders).writeStream.format("parquet")
-    return start(events.sparkSession, writer.option("path", f"{root}/{_NAME}"), root, _NAME, every)
+    return start(events.sparkSession, writer.option("path", f"{root}/{_NAME}"), root, _NAME, run)
 
 
 def read_purchase_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""What all streaming jobs share: their file source, their start, and a guard against hot copies."""
+"""What the streaming jobs share: a file source, their start, and a guard against hot copies."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,24 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a job is run.
+
+    Attributes:
+        every: Keep running at this interval, such as ``"5 minutes"``. Without one, the job
+            processes what has arrived and stops.
+        state_partitions: The number of state stores, by default the session's shuffle partitions.
+            Spark fixes it at a job's first start, so it should suit the state's eventual size.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+RUN_ONCE = RunOptions()
+
+
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, **source_options: str
 ) -> DataFrame:
@@ -32,21 +52,34 @@ def read_arrivals(
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, root: str, name: str, every: str | None
+    spark: SparkSession, writer: DataStreamWriter, root: str, name: str, run: RunOptions
 ) -> StreamingQuery:
     """Start a job whose progress is kept in ``<root>/progress/<name>``.
 
     ``STATE_SETTINGS`` apply to this job wherever the session has made no choice of its own.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    unchosen = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
-    for setting in unchosen:
-        spark.conf.set(setting, STATE_SETTINGS[setting])
-    try:
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+    if run.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+    trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
+    with _set_for_now(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{root}/progress/{name}")
+
+
+@contextmanager
+def _set_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need hold only that long."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
     finally:
-        for setting in unchosen:
-            spark.conf.unset(setting)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.functions.conditions import present
 from clickmill.functions.values import first_by
 from clickmill.sources.keyed_table import KeyedTable
-from clickmill.streaming.runner import start
+from clickmill.streaming.runner import RUN_ONCE, RunOptions, start
 
 _NAME = "session_identity"
 _SCHEMA = """
@@ -45,10 +45,10 @@ def session_identity_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def start_session_identity(
-    events: DataFrame, root: str, every: str | None = None
+    events: DataFrame, root: str, run: RunOptions = RUN_ONCE
 ) -> StreamingQuery:
     """Keep the stored sessions current, writing only those that an arrival touches."""
     spark = events.sparkSession
     changed = session_identity(events).writeStream.outputMode("update")
     writer = changed.foreachBatch(session_identity_table(spark, root).upsert)
-    return start(spark, writer, root, _NAME, every)
+    return start(spark, writer, root, _NAME, run)

@@ -5,17 +5,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.conditions import allowed
 from clickmill.schemas import ALLOWED_EVENT_VALUES, DELIVERED_EVENT, EVENT_KEY
-from clickmill.streaming.runner import start, thin_copies
+from clickmill.streaming.runner import RUN_ONCE, RunOptions, start, thin_copies
 
 _NAME = "valid_events"
 
 
-def start_valid_events(events: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_valid_events(events: DataFrame, root: str, run: RunOptions = RUN_ONCE) -> StreamingQuery:
     """Append the first valid copy of each event to a Parquet folder split by event type."""
     valid = events.where(allowed(ALLOWED_EVENT_VALUES))
     unique = thin_copies(valid, EVENT_KEY).dropDuplicates(list(EVENT_KEY))
     writer = unique.writeStream.format("parquet").partitionBy("event_type")
-    return start(events.sparkSession, writer.option("path", f"{root}/{_NAME}"), root, _NAME, every)
+    return start(events.sparkSession, writer.option("path", f"{root}/{_NAME}"), root, _NAME, run)
 
 
 def read_valid_events(spark: SparkSession, root: str) -> DataFrame:

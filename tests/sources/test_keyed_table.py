@@ -34,7 +34,8 @@ def test_the_last_upsert_wins_before_and_after_compaction(spark, table, tmp_path
     for version in range(1, 5):
         table.upsert(frame(spark, [(1, f"v{version}")], SCHEMA))
         assert content(table.read()) == {None: "old", 1: f"v{version}", 2: "old"}
-    assert (tmp_path / "snapshot/version=3").exists()
+    superseded = [folder.removeprefix(f"{tmp_path}/") for folder in table.superseded_folders()]
+    assert superseded == ["snapshot/version=0", *(f"changes/version={n}" for n in (1, 2, 3))]
     assert content(table.read(before=3))[1] == "v2"
 
 

@@ -13,7 +13,7 @@ from clickmill.streaming.hourly_quality import hourly_quality_table, start_hourl
 from clickmill.streaming.ingest import start_ingest
 from clickmill.streaming.order_status import order_status_table, start_order_status
 from clickmill.streaming.purchase_match import read_purchase_matches, start_purchase_match
-from clickmill.streaming.runner import read_arrivals, thin_copies
+from clickmill.streaming.runner import RunOptions, read_arrivals, thin_copies
 from clickmill.streaming.session_identity import session_identity_table, start_session_identity
 from clickmill.streaming.valid_events import read_valid_events, start_valid_events
 from tests.builders import at, data_files, deliver, event, frame, values
@@ -76,6 +76,20 @@ def test_a_flood_of_copies_is_thinned_without_losing_a_key(spark):
     assert values(thin_copies(rows, ["key"]), "key") == [None] * 3 + list(range(0, 6000, 2))
 
 
+def test_a_running_job_keeps_its_state_off_the_heap_and_the_session_as_it_was(spark, events, root):
+    settings = spark.conf.getAll
+    job = start_hourly_quality(events.stream, root, RunOptions("1 second", state_partitions=3))
+    try:
+        events.receive(event(1, None, "s", created_at=at("2024-01-30 10:00")))
+        job.processAllAvailable()
+        (state,) = next(p for p in job.recentProgress if p.numInputRows).stateOperators
+    finally:
+        job.stop()
+    assert state.numShufflePartitions == 3
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == settings
+
+
 def test_a_very_late_row_counts_in_its_own_hour(spark, events, root):
     old, new = at("2020-01-01 10:59:59"), at("2024-01-30 10:00")
     events.receive(event(1, None, "s", created_at=old), event(2, "u", "s", created_at=new))
