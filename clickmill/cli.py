@@ -167,6 +167,7 @@ def _range_options(command: argparse.ArgumentParser) -> None:
 
 
 def _cleaning_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--respell", action="store_true", help="repair misspelt values first")
     command.add_argument("--mixed", choices=list(MIXED_POLICIES), default="keep")
     command.add_argument("--assign-leftovers", action="store_true", help="impute every session")
     command.add_argument("--clean-always", action="store_true", help="pass no batch through")
@@ -179,7 +180,12 @@ def setting(text: str) -> tuple[str, str]:
 
 
 def _rules(args: argparse.Namespace) -> CleaningRules:
-    return CleaningRules(args.mixed, args.assign_leftovers, args.clean_always)
+    return CleaningRules(
+        respell=args.respell,
+        mixed=args.mixed,
+        assign_leftovers=args.assign_leftovers,
+        clean_always=args.clean_always,
+    )
 
 
 def _show_days(report: DataFrame, args: argparse.Namespace) -> None:

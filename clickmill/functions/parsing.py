@@ -33,6 +33,18 @@ def is_unreadable(text: Column, data_type: DataType) -> Column:
     return text.isNotNull() & parse(text, data_type).isNull()
 
 
+def split_fields(line: Column | str) -> Column:
+    """The fields of a CSV line, as written. Commas inside double quotes don't separate."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit('((?:"[^"]*")+|[^,]*),'), 1)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of a CSV field without its enclosing quotes; null if it is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.nullif(F.when(is_quoted, inner).otherwise(field), F.lit(""))
+
+
 def field_count(line: Column | str) -> Column:
-    """The number of fields in a CSV line. Commas inside double quotes don't separate."""
+    """The number of fields in a CSV line, found without copying them out."""
     return F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1

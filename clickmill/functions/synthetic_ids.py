@@ -19,9 +19,8 @@ def full_groups(sessions: Column | str, size: Column | str) -> Column:
 
 def synthetic_id(group_index: Column, id_date: Column) -> Column:
     """The id of a group. Groups count from 0 and ids from 1."""
-    return F.concat(
-        F.lit(SYNTHETIC_PREFIX), (group_index + 1).cast("string"), F.lit("_"), id_date.cast("string")
-    )
+    number = (group_index + 1).cast("string")
+    return F.concat(F.lit(SYNTHETIC_PREFIX), number, F.lit("_"), id_date.cast("string"))
 
 
 def is_synthetic(user_id: Column | str) -> Column:

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if graph.isEmpty():
             break
-        merges, hubs, graph = _contract(graph, seed)
+        merges, hubs, graph = _shrink(graph, seed)
         passes.append((merges, hubs))
 
     # Going back, each pass's nodes take the labels that the following pass gave their targets.
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(graph: DataFrame, seed: int) -> tuple[DataFrame, KeyLoad, DataFrame]:
+def _shrink(graph: DataFrame, seed: int) -> tuple[DataFrame, KeyLoad, DataFrame]:
     """One pass: each node's merge target, the graph's hubs, and the graph between the targets."""
     node, neighbour = F.col("node"), F.col("neighbour")
     turns = [{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}]

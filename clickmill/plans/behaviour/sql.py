@@ -51,8 +51,8 @@ PAGE_TRANSITIONS = f"""
 SELECT from_type, to_type, count(*) AS transitions,
     count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS share
 FROM (
-    SELECT min(event_type) AS from_type,
-        lead(from_type, 1, 'exit') OVER (PARTITION BY session_id ORDER BY sequence_number) AS to_type
+    SELECT min(event_type) AS from_type, lead(from_type, 1, 'exit')
+        OVER (PARTITION BY session_id ORDER BY sequence_number) AS to_type
     FROM web_events WHERE session_id IS NOT NULL AND sequence_number IS NOT NULL AND {GOOD_TYPE}
     GROUP BY session_id, sequence_number
 ) GROUP BY 1, 2

@@ -30,14 +30,14 @@ def reconcile(events: DataFrame, cleaning: Cleaning) -> DataFrame:
     good_source = holds(F.col("traffic_source").isin(*TRAFFIC_SOURCES))
     good_type = holds(F.col("event_type").isin(*EVENT_TYPES))
     delivered = events.groupBy("batch_date").agg(F.count("*").alias("rows_in"))
-    judged = cleaning.deduplicated.groupBy("batch_date").agg(
+    checked = cleaning.deduplicated.groupBy("batch_date").agg(
         F.count("*").alias("unique_rows"),
         F.count_if(~good_source).alias("bad_source"),
         F.count_if(good_source & ~good_type).alias("bad_type"),
     )
     unique_rows = F.coalesce("unique_rows", "rows_in")
     return (
-        delivered.join(judged, "batch_date", "left")
+        delivered.join(checked, "batch_date", "left")
         .fillna(0, ["bad_source", "bad_type"])
         .select(
             "batch_date",

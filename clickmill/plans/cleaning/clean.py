@@ -1,7 +1,7 @@
 """Clean batches of events: impute users, then deduplicate, then apply the allow-lists.
 
 The order matters. Synthetic ids follow from the raw batch, so rows that are dropped later still
-count towards them. And a duplicate is judged before its categories are, so an invalid copy can
+count towards them. And duplicates go before categories are checked, so an invalid copy can
 displace a valid one.
 """
 
@@ -14,23 +14,26 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import allowed, missing
 from clickmill.operators.dedupe import dedupe_by_key
+from clickmill.plans.cleaning.spelling import repair_spelling
 from clickmill.plans.identity.imputation import Imputation, as_one_batch
 from clickmill.plans.identity.mixed import MIXED_POLICIES
 from clickmill.schemas import ALLOWED_EVENT_VALUES, EVENT_KEY
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class CleaningRules:
     """The choices in cleaning.
 
     Attributes:
-        mixed: How to treat mixed sessions first; a key of ``MIXED_POLICIES``.
+        respell: First put misspelt users, sessions and categories right.
+        mixed: How to treat mixed sessions; a key of ``MIXED_POLICIES``.
         assign_leftovers: Give the sessions after the last full group a synthetic user too.
         clean_always: Also deduplicate and validate a batch that has no anonymous row. By default
             such a batch is taken to be clean already and passes through untouched.
         allowed_values: The values that a row must have to be kept, by column.
     """
 
+    respell: bool = False
     mixed: str = "keep"
     assign_leftovers: bool = False
     clean_always: bool = False
@@ -63,20 +66,24 @@ class Cleaning:
 
 def clean_batches(events: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Cleaning:
     """Clean each ``batch_date`` as if it stood alone, all in the same few Spark jobs."""
-    repaired = MIXED_POLICIES[rules.mixed](events, ["batch_date"])
-    imputation = Imputation.prepare(repaired)
+    if rules.respell:
+        events = repair_spelling(events).select(*events.columns)
+    guarded = MIXED_POLICIES[rules.mixed](events, ["batch_date"])
+    imputation = Imputation.prepare(guarded)
 
-    # Whether a batch passes through depends on its rows as delivered, not as repaired.
-    if repaired is events:
+    # Whether a batch passes through depends on its rows as delivered. One row per day is collected.
+    if guarded is events:
         anonymous = imputation.figures.select("batch_date", F.col("anonymous_sessions") > 0)
     else:
         anonymous = events.groupBy("batch_date").agg(F.bool_or(missing("user_id")))
     has_anonymous = dict(anonymous.collect())
+    if None in has_anonymous:
+        raise ValueError("Every event needs a batch_date")
     days = sorted(has_anonymous)
     untouched_days = [day for day in days if not (has_anonymous[day] or rules.clean_always)]
 
     untouched = F.col("batch_date").isin(untouched_days)
-    imputed = imputation.apply(repaired.where(~untouched), rules.assign_leftovers)
+    imputed = imputation.apply(guarded.where(~untouched), rules.assign_leftovers)
     deduplicated = dedupe_by_key(imputed.select(*events.columns), [*EVENT_KEY, "batch_date"])
     cleaned = deduplicated.where(allowed(rules.allowed_values)).unionByName(events.where(untouched))
     return Cleaning(cleaned, deduplicated, days, untouched_days)

@@ -14,6 +14,7 @@ from clickmill.operators import dedupe
 from clickmill.plans.cleaning.accounting import daily_metrics, reconcile
 from clickmill.plans.cleaning.clean import DEFAULT_RULES, CleaningRules, clean_batches
 from clickmill.plans.cleaning.publish import publish_batch, publish_days
+from clickmill.plans.cleaning.spelling import repair_spelling
 from clickmill.plans.period import RUN_DATE
 from clickmill.schemas import ALLOWED_EVENT_VALUES, EVENT_COLUMNS, EVENT_KEY, EVENT_TYPES
 from clickmill.sources import batches
@@ -55,8 +56,13 @@ def clean_events_by_day(
 
 def clean_events_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are published unchecked because their batch has no anonymous row."""
-    events = read_table(spark, data_dir, "web_events")
-    return events.where(F.col("batch_date").isin(clean_batches(events).untouched_days))
+    cleaning = clean_batches(read_table(spark, data_dir, "web_events"))
+    return cleaning.events.where(F.col("batch_date").isin(cleaning.untouched_days))
+
+
+def repair_event_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row with misspelt users, sessions and categories put right, and which ones were."""
+    return repair_spelling(read_table(spark, data_dir, "web_events"))
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,25 @@
 
 from clickmill.plans.identity.sql import MIXED_SESSIONS, ONE_BATCH, imputed
 from clickmill.plans.sql_parts import EVENT_LIST, GOOD_SOURCE, GOOD_TYPE, ascending, null_counts
-from clickmill.schemas import EVENT_COLUMNS
+from clickmill.schemas import EVENT_COLUMNS, EVENT_TYPES, TRAFFIC_SOURCES
 
 
 def _batches_to_clean(events: str) -> str:
     return f"(SELECT batch_date FROM {events} WHERE user_id IS NULL)"
 
 
-def _deduplicated(events: str, repaired: str) -> str:
+def _deduplicated(events: str, guarded: str) -> str:
     return f"""(
         SELECT DISTINCT ON (batch_date, id, user_id) {EVENT_LIST}, batch_date
-        FROM {imputed(repaired)} WHERE batch_date IN {_batches_to_clean(events)}
+        FROM {imputed(guarded)} WHERE batch_date IN {_batches_to_clean(events)}
         ORDER BY {ascending(*EVENT_COLUMNS)}
     )"""
 
 
-def cleaned(events: str, repaired: str | None = None) -> str:
-    """A table of the cleaned batches. ``repaired`` is ``events`` after a mixed-session policy."""
+def cleaned(events: str, guarded: str | None = None) -> str:
+    """A table of the cleaned batches. ``guarded`` is ``events`` after a mixed-session policy."""
     return f"""(
-        SELECT * FROM {_deduplicated(events, repaired or events)}
+        SELECT * FROM {_deduplicated(events, guarded or events)}
         WHERE {GOOD_SOURCE} AND {GOOD_TYPE}
         UNION ALL
         SELECT {EVENT_LIST}, batch_date FROM {events}
@@ -40,6 +40,24 @@ CLEAN_EVENTS_PASSTHROUGH = f"""
 SELECT * FROM web_events WHERE batch_date NOT IN {_batches_to_clean("web_events")}
 """
 
+REPAIR_EVENT_SPELLING = rf"""
+SELECT * EXCLUDE (u, s, src, kind)
+    REPLACE (u AS user_id, s AS session_id, src AS traffic_source, kind AS event_type),
+    concat_ws(',', if(u <> e.user_id, 'user_id', NULL), if(s <> e.session_id, 'session_id', NULL),
+        if(src <> e.traffic_source, 'traffic_source', NULL),
+        if(kind <> e.event_type, 'event_type', NULL)) AS repaired
+FROM (
+    SELECT *,
+        if(trim(user_id) ~ '\d+(\.0+)?', split_part(trim(user_id), '.', 1), user_id) AS u,
+        if(length(session_id) = 36 AND try_cast(session_id AS UUID) IS NOT NULL,
+            lower(session_id), session_id) AS s,
+        coalesce([v FOR v IN {list(TRAFFIC_SOURCES)} IF trim(traffic_source) ILIKE v][1],
+            traffic_source) AS src,
+        coalesce([v FOR v IN {list(EVENT_TYPES)} IF trim(event_type) ILIKE v][1], event_type) kind
+    FROM web_events
+) e
+"""
+
 DEDUPE_BY_KEY = f"""
 SELECT DISTINCT ON (id, user_id) * FROM web_events
 ORDER BY {ascending(*EVENT_COLUMNS, "batch_date")}
@@ -71,12 +89,12 @@ SELECT batch_date, stage, 'row_count', NULL, row_count FROM stages
 
 CLEANING_RECONCILIATION = f"""
 WITH delivered AS (SELECT batch_date, count(*) AS rows_in FROM web_events GROUP BY 1),
-judged AS (
+checked AS (
     SELECT batch_date, count(*) AS winners, count(*) FILTER (NOT {GOOD_SOURCE}) AS sources,
         count(*) FILTER ({GOOD_SOURCE} AND NOT {GOOD_TYPE}) AS types
     FROM {_deduplicated("web_events", "web_events")} GROUP BY 1
 ), written AS (SELECT batch_date, count(*) AS n FROM {cleaned("web_events")} GROUP BY 1)
 SELECT batch_date, rows_in, coalesce(rows_in - winners, 0) AS duplicates,
     coalesce(sources, 0) AS bad_source, coalesce(types, 0) AS bad_type, coalesce(n, 0) AS rows_out
-FROM delivered LEFT JOIN judged USING (batch_date) LEFT JOIN written USING (batch_date)
+FROM delivered LEFT JOIN checked USING (batch_date) LEFT JOIN written USING (batch_date)
 """

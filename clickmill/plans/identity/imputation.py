@@ -64,6 +64,7 @@ def batch_figures(pairs: DataFrame, historic: bool = False) -> DataFrame:
     """
     figures = audience_figures(pairs, "batch_date")
     if historic:
+        # This window sees one row per day.
         days_so_far = Window.orderBy("batch_date")
         sessions, users = (F.sum(n).over(days_so_far) for n in ("known_sessions", "known_users"))
         figures = figures.withColumn("avg_sessions_per_user", F.try_divide(sessions, users))

@@ -1,6 +1,6 @@
 """Mixed sessions, which have both anonymous and identified rows, and four ways to treat them.
 
-Where a function takes ``within``, a session is judged separately for each value of those
+Where a function takes ``within``, a session is taken separately for each value of those
 columns; cleaning passes ``batch_date`` so that no day affects another.
 """
 

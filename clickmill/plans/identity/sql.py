@@ -172,8 +172,9 @@ WITH RECURSIVE seen AS (
     SELECT DISTINCT session_id, session_id FROM seen
     UNION ALL
     SELECT t.session_id, min(offered)
-    FROM (SELECT tie, min(cluster_id) AS offered FROM labels JOIN ties USING (session_id) GROUP BY 1)
-    JOIN ties t USING (tie) JOIN recurring.labels held ON held.session_id = t.session_id
+    FROM (
+        SELECT tie, min(cluster_id) AS offered FROM labels JOIN ties USING (session_id) GROUP BY 1
+    ) JOIN ties t USING (tie) JOIN recurring.labels held ON held.session_id = t.session_id
     WHERE offered < held.cluster_id GROUP BY 1
 ), clusters AS (
     SELECT cluster_id, count(DISTINCT session_id) AS cluster_sessions,

@@ -1,10 +1,11 @@
-"""Checks on the archived lines of the drop folder, in a folder of tables."""
+"""Checks and loads of the archived lines of the drop folder, in a folder of tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.plans.ingestion import deliveries
+from clickmill.plans.ingestion.by_header import load_by_header
 from clickmill.plans.period import LAST_DAY, LAST_DELIVERY_DAY
 from clickmill.sources.tables import read_table, save_table
 from clickmill.workspace import new_folder
@@ -23,6 +24,11 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.check_headers(read_table(spark, data_dir, "landing_lines"))
 
 
+def load_event_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the event files by their own headers, which recovers those with reordered columns."""
+    return load_by_header(read_table(spark, data_dir, "landing_lines"))
+
+
 def quarantine_malformed_lines(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

@@ -33,6 +33,25 @@ def as_time(text: str) -> str:
     return f"try_strptime({text}, {formats})::TIMESTAMPTZ"
 
 
+# The event columns, from a list ``f`` of their texts.
+TYPED_EVENT = f"""
+    {as_integer("f[1]")} AS id, f[2] AS user_id, {as_integer("f[3]", "INT")} AS sequence_number,
+    f[4] AS session_id, {as_time("f[5]")} AS created_at, f[6] AS ip_address, f[7] AS city,
+    f[8] AS state, f[9] AS postal_code, f[10] AS browser, f[11] AS traffic_source, f[12] AS uri,
+    f[13] AS event_type
+"""
+
+LOAD_EVENT_FILES_BY_HEADER = f"""
+WITH lines AS (SELECT *, {FIELDS} AS written FROM {EVENT_LINES}), headers AS (
+    SELECT path, [regexp_replace(lower(n), '[^a-z0-9]', '', 'g') FOR n IN written] AS names
+    FROM lines WHERE is_header
+)
+SELECT {TYPED_EVENT}, batch_date, split_part(path, '/', 3) AS file_name FROM (
+    SELECT *, [written[list_position(names, replace(c, '_', ''))] FOR c IN {list(EVENT_COLUMNS)}] f
+    FROM lines JOIN headers USING (path) WHERE NOT is_header AND line <> ''
+)
+"""
+
 BATCH_ARRIVALS = f"""
 SELECT day AS batch_date, count(DISTINCT path) AS files,
     coalesce(sum(strlen(line) + 1), 0)::BIGINT AS bytes, files > 0 AS ready,

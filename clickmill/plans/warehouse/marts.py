@@ -58,7 +58,9 @@ def fct_orders(stg_orders: DataFrame, fct_sales: DataFrame, stg_events: DataFram
     )
 
 
-def dim_customers(stg_users: DataFrame, fct_orders: DataFrame, fct_sessions: DataFrame) -> DataFrame:
+def dim_customers(
+    stg_users: DataFrame, fct_orders: DataFrame, fct_sessions: DataFrame
+) -> DataFrame:
     """One row per account, with what it has bought and how often it has visited."""
     bought = (
         fct_orders.where(~F.col("cancelled"))

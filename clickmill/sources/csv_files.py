@@ -39,13 +39,13 @@ def typed_columns(schema: StructType) -> list[Column]:
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files against ``schema``. Fields bind by position, whatever the header says."""
-    text = spark.read.options(**FILE_OPTIONS).schema(as_text(schema)).csv(path)
+    text = spark.read.csv(path, as_text(schema), recursiveFileLookup=True, **FILE_OPTIONS)
     return text.select(*typed_columns(schema))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files, taking names from the header and types from all values of all files."""
-    text = spark.read.options(**FILE_OPTIONS).csv(path)
+    text = spark.read.csv(path, recursiveFileLookup=True, **FILE_OPTIONS)
     return text.select(*typed_columns(infer_schema(text)))
 
 

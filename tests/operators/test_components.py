@@ -34,13 +34,13 @@ def test_a_hub_among_small_components(spark, as_on_a_cluster):
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes, contract = [], components._contract
+    passes, shrink = [], components._shrink
 
     def counted(graph, seed):
         passes.append(seed)
-        return contract(graph, seed)
+        return shrink(graph, seed)
 
-    monkeypatch.setattr(components, "_contract", counted)
+    monkeypatch.setattr(components, "_shrink", counted)
     assert found_by_spark(spark, list(pairwise(range(1000)))) == {frozenset(range(1000))}
     assert len(passes) < 20
 

@@ -73,7 +73,7 @@ def test_too_few_sessions_for_one_group_get_no_user(spark):
     assert cleaned(spark, rows)[-1] == (3, None)
 
 
-def test_copies_are_judged_by_id_and_user_before_their_categories(spark):
+def test_copies_go_by_id_and_user_before_categories_are_checked(spark):
     rows = [
         *[event(1, user, None) for user in ("u", "v")],
         *[event(None, "u", None, uri=uri) for uri in ("/b", "/a")],
@@ -92,6 +92,27 @@ def test_the_allow_lists_can_be_replaced(spark):
     assert cleaned(spark, BATCH, "id", allowed_values={"event_type": ["error"]}) == [6]
 
 
+def test_respelling_saves_misspelt_rows_and_reveals_their_copies(spark):
+    session = "0a1b2c3d-0000-4000-8000-00000000abcd"
+    rows = [
+        event(1, " 7", session, traffic_source="youtube "),
+        event(1, "7.0", session),
+        event(2, None, session.upper(), event_type="CART"),
+        event(3, "7.5", "NOT-A-UUID"),
+        event(4, "7", session, event_type="cart/add"),
+    ]
+    assert cleaned(spark, rows, "user_id", "session_id", "event_type", respell=True) == [
+        ("7", session, "home"),
+        ("7.5", "NOT-A-UUID", "home"),
+        (FIRST, session, "cart"),
+    ]
+
+
+def test_events_without_a_batch_are_refused(spark):
+    with pytest.raises(ValueError, match="batch_date"):
+        clean_batches(frame(spark, [event(1, None, "s", batch_date=None)]))
+
+
 def test_an_unknown_policy_is_refused():
     with pytest.raises(ValueError, match="drop_session"):
         CleaningRules(mixed="ignore")

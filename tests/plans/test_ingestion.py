@@ -6,12 +6,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from clickmill.plans.ingestion import schedule
+from clickmill.plans.ingestion.by_header import load_by_header
 from clickmill.plans.ingestion.nightly import ingest_day
 from clickmill.sources.batches import batch_folder, read_batches
 from clickmill.sources.drop_folder import NoEventFiles
 from clickmill.sources.filesystem import s3a_settings
 from clickmill.sources.metrics import read_daily_metrics
-from tests.builders import data_files, deliver, event, values
+from tests.builders import data_files, deliver, event, frame, values
 
 LEAP_DAY, MARCH_1, MARCH_2, MARCH_3 = (date(2024, 2, 29) + timedelta(days=n) for n in range(4))
 
@@ -58,6 +59,16 @@ def test_a_day_without_files_fails_and_writes_nothing(spark, tmp_path, out):
     assert not (tmp_path / "out").exists()
 
 
+def test_fields_can_follow_their_header_instead_of_their_position(spark):
+    texts = ["State,city,consent,userId,ID", 'North,"A, ""B""",yes,7,1', "", 'South,""']
+    lines = [("events_input/2024-02-29/events_a.csv", n, text) for n, text in enumerate(texts, 1)]
+    events = load_by_header(frame(spark, lines, "path string, line_no long, line string"))
+    assert values(events, "id", "user_id", "city", "state", "browser") == [
+        (None, None, None, "South", None),
+        (1, "7", 'A, "B"', "North", None),
+    ]
+
+
 def test_storage_settings_reach_the_file_system(spark, tmp_path, out):
     deliver(tmp_path, "2024-02-29/events_a.csv", [event(1, None, "s")])
     # A mount table stands in for an object store: its URIs mean nothing without their settings.

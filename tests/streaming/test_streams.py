@@ -103,7 +103,8 @@ def test_a_very_late_row_counts_in_its_own_hour(spark, events, root):
 
 def test_a_session_changes_identity_as_its_rows_arrive(spark, events, root):
     def state() -> list:
-        return values(session_identity_table(spark, root).read(), "identity", "user_id", "row_count")
+        sessions = session_identity_table(spark, root).read()
+        return values(sessions, "identity", "user_id", "row_count")
 
     assert state() == []
     events.receive(event(1, None, "s"))
