@@ -4,7 +4,7 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 2020). In each pass every node merges into the member of its neighbourhood that has the smallest
 hash. The graph shrinks by a constant factor in expectation, so the number of passes grows with
 the logarithm of the component size, even for long chains. Hubs are only ever touched through
-partial aggregates and salted joins.
+partial aggregates and skew-safe joins.
 """
 
 from itertools import count

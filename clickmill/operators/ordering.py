@@ -80,7 +80,7 @@ def scan_large_groups(
 
     Rows ascend by ``order`` with nulls first; rows that tie follow each other in any order.
     """
-    # Ranging over the partition of origin as well lets a long run of equal rows be cut too.
+    # Ranging over the partition of origin as well lets a long run of equal rows be cut.
     sliced = materialize(
         rows.withColumn(_SLICE, F.spark_partition_id())
         .repartitionByRange(*by, *order, _SLICE)

@@ -18,7 +18,7 @@ def cluster_sessions(
     """One row per session, with its cluster's id, size and, if there is just one, its user.
 
     Sessions are never paired with each other. Accounts and private addresses are the nodes of the
-    graph; a session hangs on the smallest of its own, its anchor, and links that to the others.
+    graph; each session hangs on the smallest of its nodes and links that one to its others.
     """
     sightings = materialize(
         events.where(present("session_id")).select("session_id", "user_id", "ip_address").distinct()
@@ -40,11 +40,8 @@ def cluster_sessions(
         users.withColumn("node", _token("account", "user_id")), allowMissingColumns=True
     )
     placed = KeyLoad(sessions, ["node"]).join(members, components)
-    return _describe_clusters(
-        materialize(
-            placed.select("session_id", "user_id", F.coalesce("component", "node").alias("cluster"))
-        )
-    )
+    cluster = F.coalesce("component", "node").alias("cluster")
+    return _describe_clusters(materialize(placed.select("session_id", "user_id", cluster)))
 
 
 def _token(kind: str, name: str) -> Column:

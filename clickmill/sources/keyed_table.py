@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clickmill.operators.dedupe import first_per_key
-from clickmill.operators.frames import join_nulls_equal, no_rows
+from clickmill.operators.frames import join_nulls_equal, no_rows, union_all
+from clickmill.operators.skew import fits_broadcast
 from clickmill.sources.filesystem import glob
 from clickmill.workspace import materialize, scratch_scope
 
@@ -45,23 +46,18 @@ class KeyedTable:
             return snapshot
         reader = self.spark.read.schema(snapshot.schema).option("basePath", f"{self.root}/changes")
         changes = reader.parquet(*(self._folder("changes", version) for version in changed))
+        changed_keys = changes.select(*self.keys)
         if len(changed) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("version")])
-        unchanged = join_nulls_equal(snapshot, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changes.drop("version"))
+        near = F.lit(True) if fits_broadcast(changed_keys) else _in_range_of(changed_keys)
+        unchanged = join_nulls_equal(snapshot.where(near), changed_keys, self.keys, "left_anti")
+        return union_all([snapshot.where(~near), unchanged, changes.drop("version")])
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``.
-
-        Ids tend to grow with time, so new rows span a narrow range of the first key. Naming that
-        range lets the scan skip most of an old table, and keeps the rest out of the join.
-        """
+        """The stored rows whose key occurs in ``rows``."""
         wanted = materialize(rows.select(*self.keys).distinct())
-        stored, lead = self.read(before), F.col(self.keys[0])
-        if isinstance(wanted.schema[0].dataType, IntegralType):
-            lowest, highest = wanted.agg(F.min(lead), F.max(lead)).first()
-            stored = stored.where(lead.between(lowest, highest) | lead.isNull())
-        return join_nulls_equal(stored, wanted, self.keys, "left_semi")
+        candidates = self.read(before).where(_in_range_of(wanted))
+        return join_nulls_equal(candidates, wanted, self.keys, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -123,3 +119,18 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(kind, version), mode="overwrite")
+
+
+def _in_range_of(keys: DataFrame) -> Column:
+    """A cheap test, never null, that every row with one of these keys passes.
+
+    Ids tend to grow with time, so new rows span a narrow range of the first key. Naming that range
+    lets a scan skip most of an old table, and keeps the rest of it out of a shuffle.
+    """
+    if not isinstance(keys.schema[0].dataType, IntegralType):
+        return F.lit(True)
+    first_key = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(first_key), F.max(first_key)).first()
+    if lowest is None:
+        return first_key.isNull()
+    return first_key.isNull() | first_key.between(lowest, highest)

@@ -43,6 +43,9 @@ def test_rewriting_days_leaves_nothing_stale_and_spares_other_days(spark, tmp_pa
     assert_same_rows(stored, frame(spark, rows(1, spared, "cart", "home") + second))
     assert data_files(f"{table}/batch_date={spared}") == spared_files
 
+    batches.write_days(frame(spark, []), table, DAYS)
+    assert batches.read_days(spark, table).isEmpty()
+
 
 def test_daily_folders_read_as_one_table(spark, tmp_path):
     assert batches.read_batches(spark, str(tmp_path)).isEmpty()

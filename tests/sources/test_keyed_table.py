@@ -23,7 +23,7 @@ def content(rows) -> dict:
     return dict(pairs)
 
 
-def test_an_upsert_writes_only_what_changed(spark, table, tmp_path):
+def test_an_upsert_writes_only_what_changed(spark, table, tmp_path, as_on_a_cluster):
     before = data_files(tmp_path)
     table.upsert(frame(spark, [(None, "new"), (3, "new")], SCHEMA))
     assert content(table.read()) == {None: "new", 1: "old", 2: "old", 3: "new"}
