@@ -43,11 +43,11 @@ def match_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
     clues that voted for them. A session that no clue speaks for has no user and probability 0.
     """
     traits = materialize(session_traits(events))
-    accounts = users.select(F.col("id").cast("string").alias("user_id"), *PLACE, "traffic_source")
+    accounts = users.select(F.col("id").alias("user_id"), *PLACE, "traffic_source")
     identified = materialize(
         lookup_join(traits.where(present("user_id")), accounts, ["user_id"], "left_semi")
     )
-    anonymous = traits.where(missing("user_id"))
+    anonymous = traits.where("anonymous")
 
     model, nominees = in_parallel(
         events.sparkSession,
@@ -61,7 +61,7 @@ def match_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
         .join(best, "session_id", "left")
         .select(
             "session_id",
-            F.col("nominee").cast("long").alias("user_id"),
+            F.col("nominee").alias("user_id"),
             F.zeroifnull("probability").alias("probability"),
             "evidence",
         )
@@ -74,12 +74,16 @@ def session_traits(events: DataFrame) -> DataFrame:
     These rarely change within a session; where they do, the smallest value stands for it.
     """
     interest = F.when(is_event("department"), page_of("uri"))
-    names = ["user_id", "ip_address", "browser", *PLACE, "traffic_source", "interest"]
+    names = ["ip_address", "browser", *PLACE, "traffic_source"]
     return (
         events.where(present("session_id"))
-        .withColumn("interest", interest)
         .groupBy("session_id")
-        .agg(*(F.min(name).alias(name) for name in names))
+        .agg(
+            (F.count("user_id") == 0).alias("anonymous"),
+            F.min(F.col("user_id").try_cast("long")).alias("user_id"),
+            F.min(interest).alias("interest"),
+            *(F.min(name).alias(name) for name in names),
+        )
     )
 
 
@@ -104,7 +108,7 @@ def _nominees(sessions: DataFrame, identified: DataFrame, accounts: DataFrame) -
     """One row per session and user who gets any of its votes, with ``features`` for the model."""
     votes = lookup_join(_clues(sessions, CLUES), _votes(identified, accounts), ["clue"], "inner")
     ballots = votes.groupBy("session_id", "user_id").agg(
-        *(F.max(F.when(F.col("clue.kind") == kind, F.col("vote"))).alias(kind) for kind in CLUES)
+        *(F.max(F.when(F.col("kind") == kind, F.col("vote"))).alias(kind) for kind in CLUES)
     )
     voted_for = F.array_distinct(F.array_compact(F.array(*(f"{kind}.user_id" for kind in CLUES))))
     agrees = {kind: F.col(f"{kind}.user_id") == F.col("nominee") for kind in CLUES}
@@ -133,16 +137,16 @@ def _votes(identified: DataFrame, accounts: DataFrame) -> DataFrame:
         (F.max("count") / F.sum("count")).alias("share"),
     )
     sightings = from_visits.unionByName(from_accounts).groupBy("clue", "user_id").count()
-    return sightings.groupBy("clue").agg(vote.alias("vote"))
+    return materialize(sightings.groupBy("clue").agg(vote.alias("vote")))
 
 
 def _clues(rows: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
-    """One row per input row and ``clue`` for which it has all traits."""
+    """One row per input row and ``kind`` of clue for which it has all traits.
+
+    The ``clue`` is a 64-bit hash, which keeps shuffles narrow. A collision costs one stray vote.
+    """
     each_clue = one_row_each(
-        {
-            "clue": F.struct(F.lit(kind).alias("kind"), F.array(*names).alias("traits")),
-            "complete": present(*names),
-        }
+        {"kind": kind, "clue": F.when(present(*names), F.xxhash64(F.lit(kind), *names))}
         for kind, names in kinds.items()
     )
-    return rows.select("*", each_clue).where("complete")
+    return rows.select("*", each_clue).where(present("clue"))

@@ -12,14 +12,8 @@ from pyspark.sql.types import StructType
 
 from clickmill.sources.filesystem import FILES_OF_ANY_AGE
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys for the progress report would cost a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -56,9 +50,16 @@ def start(
 ) -> StreamingQuery:
     """Start a job whose progress is kept in ``<root>/progress/<name>``.
 
-    ``STATE_SETTINGS`` apply to this job wherever the session has made no choice of its own.
+    Its state is kept in RocksDB, unless the session has made choices of its own.
     """
-    settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+    defaults = {
+        f"{_STORE}.providerClass": _ROCKSDB,
+        # Change logs make commits cheap, but a job that soon stops would never get to fold them.
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if run.every else "false",
+        # Counting the keys for the progress report would cost a read before every write.
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
     if run.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
