@@ -103,8 +103,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     function = named_queries()[args.name]
     writes = "output_root" in inspect.signature(function).parameters
     result = function(spark, args.input, **({"output_root": args.output} if writes else {}))
-    if args.output:
-        write_table(result, f"{args.output}/{args.name}.parquet")
+    if args.save:
+        result.write.parquet(args.save)
     else:
         result.show(truncate=False)
 
@@ -131,7 +131,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(extracts, _output_option)
     named = add(query)
     named.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    named.add_argument("--output", help="folder or URI to write to; without it, show a preview")
+    named.add_argument("--output", help="where a query that stores tables is to keep them")
+    named.add_argument("--save", help="new folder for the returned rows; default: show a preview")
     return parser
 
 

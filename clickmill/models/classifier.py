@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,13 @@ def as_features(features: dict[str, Column]) -> Column:
     return F.struct(*numbers).alias("features")
 
 
-def train(examples: DataFrame, label: str, regularisation: float = 0.01) -> PipelineModel:
-    """Fit the chance that the boolean ``label`` is true, given ``features``."""
+def train(
+    examples: DataFrame, label: str, regularisation: float = 0.01, rising: bool = False
+) -> PipelineModel:
+    """Fit the chance that the boolean ``label`` is true, given ``features``.
+
+    With ``rising``, a greater value of a feature is never allowed to lower that chance.
+    """
     spark = examples.sparkSession
     names = examples.schema["features"].dataType.names
     prior = spark.range(2, numPartitions=1).select(
@@ -38,6 +44,8 @@ def train(examples: DataFrame, label: str, regularisation: float = 0.01) -> Pipe
     regression = LogisticRegression(
         featuresCol="vector", weightCol="weight", regParam=regularisation, tol=1e-5
     )
+    if rising:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(names), [0.0] * len(names)))
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="vector"), regression])
     labelled = examples.select("features.*", F.col(label).cast("double").alias("label"))
     with scratch_scope(spark):

@@ -3,13 +3,15 @@
 A clue is a combination of traits, such as an address and a browser. For every value of every
 clue, an aggregate over all users finds the one who has shown it most often, and that user gets
 the clue's vote. So sessions are never paired with all the users of a city or a gateway. A logistic
-regression, trained on identified sessions whose user is hidden from it, weighs the votes.
+regression, trained on identified sessions whose user is hidden from it, weighs the votes. It is
+constrained so that a vote can only help, and so no user without a vote could have scored higher.
 """
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.conditions import missing, names_where, present
+from clickmill.functions.conditions import names_where, present
 from clickmill.functions.values import first_by, is_event, page_of
 from clickmill.models import classifier
 from clickmill.operators.dedupe import first_per_key
@@ -51,7 +53,7 @@ def match_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
 
     model, nominees = in_parallel(
         events.sparkSession,
-        lambda: classifier.train(_rehearsal(identified, accounts), "correct", regularisation=0.001),
+        lambda: _weigh_votes(identified, accounts),
         lambda: _nominees(anonymous, identified, accounts),
     )
     scored = classifier.score(model, nominees, "probability")
@@ -87,8 +89,8 @@ def session_traits(events: DataFrame) -> DataFrame:
     )
 
 
-def _rehearsal(identified: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Nominees for sessions whose user is known but hidden, labelled ``correct`` or not.
+def _weigh_votes(identified: DataFrame, accounts: DataFrame) -> PipelineModel:
+    """Learn which nominees are right, from sessions whose user is known but hidden.
 
     Many anonymous visitors have no account. Users who are hidden altogether stand in for them, so
     that the model learns how often a vote is a coincidence.
@@ -101,7 +103,8 @@ def _rehearsal(identified: DataFrame, accounts: DataFrame) -> DataFrame:
     nominees = _nominees(
         identified.where(hidden), identified.where(~hidden), accounts.where(~drawn("user_id"))
     )
-    return nominees.withColumn("correct", F.col("nominee") == F.col("user_id"))
+    examples = nominees.withColumn("correct", F.col("nominee") == F.col("user_id"))
+    return classifier.train(examples, "correct", regularisation=0.001, rising=True)
 
 
 def _nominees(sessions: DataFrame, identified: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def _nominees(sessions: DataFrame, identified: DataFrame, accounts: DataFrame) -
     for kind, agreed in agrees.items():
         features[f"{kind}_share"] = F.when(agreed, F.col(f"{kind}.share"))
         features[f"{kind}_sightings"] = F.when(agreed, F.log1p(f"{kind}.sightings"))
-        features[f"{kind}_rival_share"] = F.when(~agreed, F.col(f"{kind}.share"))
+        features[f"{kind}_against"] = F.when(~agreed, -F.col(f"{kind}.share"))
     return ballots.withColumn("nominee", F.explode(voted_for)).select(
         "session_id",
         "user_id",

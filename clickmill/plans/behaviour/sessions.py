@@ -11,6 +11,7 @@ from clickmill.functions.times import seconds_between
 from clickmill.functions.values import first_by, is_event
 from clickmill.operators.frames import one_row_each
 from clickmill.operators.ordering import max_before, scan_groups, sum_before
+from clickmill.workspace import materialize
 
 TIMELINE_ORDER = ("sequence_number", "id", "created_at", "user_id", "event_type", "uri")
 
@@ -37,8 +38,9 @@ def timelines(events: DataFrame) -> DataFrame:
 
 
 def timeline_of(events: DataFrame, session_id: str) -> DataFrame:
-    """The timeline of one session, in order."""
-    return timelines(events.where(F.col("session_id") == session_id)).orderBy("position")
+    """The timeline of one session, in order. The table is searched for it only once."""
+    found = events.where(F.col("session_id") == session_id).select("session_id", *TIMELINE_ORDER)
+    return timelines(materialize(found)).orderBy("position")
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:

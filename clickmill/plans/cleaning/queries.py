@@ -22,6 +22,9 @@ from clickmill.sources.metrics import read_daily_metrics, record_days
 from clickmill.sources.tables import read_table
 from clickmill.workspace import new_folder, scratch_scope
 
+# Whole exports and their metrics are kept apart from those of the nightly runs.
+EXPORT_AREA = "cleaned_data"
+
 
 def clean_events(
     spark: SparkSession,
@@ -32,9 +35,9 @@ def clean_events(
 ) -> DataFrame:
     """Clean a full event export as one batch, publish it and record its counts."""
     root = output_root or new_folder(spark, "clean-export")
-    folder = batches.batch_folder(root, run_date, area="cleaned_data")
+    folder = batches.batch_folder(root, run_date, EXPORT_AREA)
     events = read_table(spark, data_dir, "web_events").select(*EVENT_COLUMNS)
-    publish_batch(events, run_date, folder, root, rules)
+    publish_batch(events, run_date, folder, f"{root}/{EXPORT_AREA}", rules)
     return batches.read_batch(spark, folder)
 
 
@@ -79,7 +82,7 @@ def rerun_batch_overwrite(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Publish all days raw, republish the last without its bad types, and count what is stored."""
-    table = f"{output_root or new_folder(spark, 'republish')}/events"
+    table = f"{output_root or new_folder(spark, 'republish')}/raw_events"
     events = read_table(spark, data_dir, "web_events")
     days = [day for (day,) in events.select("batch_date").distinct().collect()]
     batches.write_days(events, table, days)

@@ -82,8 +82,8 @@ def impute_all_anonymous_users(
         imputed = imputation.impute_users(batch, assign_leftovers=True)
         return imputed.drop("batch_date").withColumnRenamed("delivered_on", "batch_date")
 
-    root = output_root or new_folder(spark, "imputed-events")
-    return save_with_metrics(read_table(spark, data_dir, "web_events"), impute, root, "imputed")
+    folder = f"{output_root or new_folder(spark, 'imputation')}/imputed_events"
+    return save_with_metrics(read_table(spark, data_dir, "web_events"), impute, folder)
 
 
 def impute_with_historic_average(spark: SparkSession, data_dir: str) -> DataFrame:

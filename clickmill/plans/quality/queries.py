@@ -108,8 +108,8 @@ def fill_product_nulls(
 ) -> DataFrame:
     """Store the catalogue with its missing text filled, and its null counts before and after."""
     products = read_table(spark, data_dir, "store_products")
-    root = output_root or new_folder(spark, "catalogue")
-    return save_with_metrics(products, dimensions.fill_missing_text, root, "filled")
+    folder = f"{output_root or new_folder(spark, 'catalogue')}/filled_products"
+    return save_with_metrics(products, dimensions.fill_missing_text, folder)
 
 
 def order_lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The row and null counts that jobs record in ``<root>/run_metrics``, by day and stage."""
+"""The row and null counts that jobs record before and after they change a table."""
 
 from collections.abc import Callable
 from datetime import date
@@ -12,16 +12,16 @@ from clickmill.sources.tables import save_table, write_partitions, write_table
 _DAILY_METRICS = "batch_date date, stage string, metric string, column_name string, value long"
 
 
-def record_stage(metrics: DataFrame, root: str, stage: str, day: date | None = None) -> None:
-    """Store the metrics of one stage of a run, in place of any that it recorded before."""
-    run = f"/batch_date={day}" if day else ""
-    write_table(metrics, f"{root}/run_metrics{run}/stage={stage}")
+def record_stage(metrics: DataFrame, root: str, stage: str, day: date) -> None:
+    """Store one day's metrics of one stage in ``<root>/run_metrics``, in place of earlier ones."""
+    write_table(metrics, f"{root}/run_metrics/batch_date={day}/stage={stage}")
 
 
 def record_days(metrics: DataFrame, root: str) -> None:
     """``record_stage`` for all the ``batch_date`` and ``stage`` values in ``metrics`` at once."""
     layout = ["batch_date", "stage"]
-    write_partitions(metrics.repartition(*layout), f"{root}/run_metrics", *layout)
+    writers = metrics.sparkSession.sparkContext.defaultParallelism
+    write_partitions(metrics.repartition(writers, *layout), f"{root}/run_metrics", *layout)
 
 
 def read_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -31,17 +31,18 @@ def read_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_with_metrics(
-    rows: DataFrame, step: Callable[[DataFrame], DataFrame], root: str, stage: str
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], folder: str
 ) -> DataFrame:
-    """Store ``step(rows)`` in ``<root>/<stage>``, and record the counts before and after."""
+    """Store ``step(rows)`` in ``folder``, and counts before and after in ``<folder>_metrics``."""
+
+    def record(metrics: DataFrame, stage: str) -> None:
+        write_table(metrics, f"{folder}_metrics/stage={stage}")
 
     def save() -> DataFrame:
         profile = WriteProfile(step(rows))
-        stored = save_table(profile.rows, f"{root}/{stage}")
-        record_stage(profile.metrics(), root, stage)
+        stored = save_table(profile.rows, folder)
+        record(profile.metrics(), "after")
         return stored
 
-    _, stored = in_parallel(
-        rows.sparkSession, lambda: record_stage(table_metrics(rows), root, "raw"), save
-    )
+    _, stored = in_parallel(rows.sparkSession, lambda: record(table_metrics(rows), "before"), save)
     return stored

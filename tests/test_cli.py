@@ -4,7 +4,6 @@ import pytest
 
 from clickmill.cli import main
 from clickmill.sources.batches import read_batches, read_days
-from clickmill.sources.tables import read_table
 from tests.builders import deliver, event, frame, values
 
 
@@ -50,5 +49,6 @@ def test_loaded_extracts_can_be_queried(spark, tmp_path):
         (tmp_path / "tables" / name / "0.csv").write_text("id,brand\n1,Acme\n2,\n")
     data = str(tmp_path / "data")
     main(["extracts", "--input", str(tmp_path), "--output", data])
-    main(["query", "fill_product_nulls", "--input", data, "--output", data])
-    assert values(read_table(spark, data, "fill_product_nulls"), "brand") == ["Acme", "Suli"]
+    main(["query", "fill_product_nulls", "--input", data, "--output", data, "--save", f"{data}/x"])
+    for table in ("filled_products", "x"):
+        assert values(spark.read.parquet(f"{data}/{table}"), "brand") == ["Acme", "Suli"]
