@@ -34,5 +34,10 @@ def allowed(values_by_column: Mapping[str, Sequence]) -> Column:
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
+    """The names whose condition holds, joined by commas in the order given."""
+    return F.concat_ws(",", *(F.when(test, name) for name, test in conditions.items()))
+
+
+def each_name_where(conditions: Mapping[str, Column]) -> Column:
+    """For ``select``: one row for each name whose condition holds."""
+    return F.explode(F.split(F.nullif(names_where(conditions), F.lit("")), ","))

@@ -124,7 +124,7 @@ def _nominees(sessions: DataFrame, identified: DataFrame, accounts: DataFrame) -
         "session_id",
         "user_id",
         "nominee",
-        F.array_join(names_where(agrees), ",").alias("evidence"),
+        names_where(agrees).alias("evidence"),
         classifier.as_features(features),
     )
 

@@ -26,7 +26,7 @@ def repair_spelling(events: DataFrame) -> DataFrame:
         **{name: _as_listed(name, values) for name, values in ALLOWED_EVENT_VALUES.items()},
     }
     changed = names_where({name: value != F.col(name) for name, value in usual.items()})
-    return events.withColumns({**usual, "repaired": F.array_join(changed, ",")})
+    return events.withColumns({**usual, "repaired": changed})
 
 
 def _as_listed(name: str, listed: Sequence[str]) -> Column:

@@ -75,7 +75,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     }
     findings = F.struct(
         field_count("line").alias("field_count"),
-        F.array_join(names_where(unreadable), ",").alias("bad_columns"),
+        names_where(unreadable).alias("bad_columns"),
     )
     # Filtering inside the generator keeps Spark from copying the parsing into a separate filter.
     if_malformed = F.filter(

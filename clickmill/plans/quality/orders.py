@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.conditions import missing, names_where, present
+from clickmill.functions.conditions import each_name_where, missing, present
 from clickmill.functions.values import total
 from clickmill.operators.frames import one_row_each
 from clickmill.schemas import GENDERS, ORDER_STAGES, ORDER_STATUSES
@@ -41,8 +41,8 @@ def reversed_stages(stages: Sequence[str] = ORDER_STAGES) -> dict[str, Column]:
 
 def lifecycle_violations(orders: DataFrame, stages: Sequence[str] = ORDER_STAGES) -> DataFrame:
     """One row per order and lifecycle ``rule`` that it breaks."""
-    broken = names_where(skipped_stages(stages) | reversed_stages(stages))
-    return orders.select("order_id", F.explode(broken).alias("rule"), "status")
+    broken = each_name_where(skipped_stages(stages) | reversed_stages(stages))
+    return orders.select("order_id", broken.alias("rule"), "status")
 
 
 def lifecycle_funnel(orders: DataFrame, stages: Sequence[str] = ORDER_STAGES) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.conditions import holds, names_where
+from clickmill.functions.conditions import each_name_where, holds
 from clickmill.operators.skew import lookup_join
 from clickmill.schemas import GENDERS
+from clickmill.workspace import materialize
 
 PLAUSIBLE_AGES = (1, 120)
 POINT_TOLERANCE_DEGREES = 0.001
@@ -18,7 +19,7 @@ def account_problems(users: DataFrame) -> DataFrame:
     """One row per user ``id`` and ``problem``: age, gender, coordinates, geom or shared_email."""
     located = holds((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
     point_agrees = holds(_near_point(1, "longitude") & _near_point(2, "latitude"))
-    own_problems = names_where(
+    own_problems = each_name_where(
         {
             "age": ~holds(F.col("age").between(*PLAUSIBLE_AGES)),
             "gender": ~holds(F.col("gender").isin(*GENDERS)),
@@ -26,7 +27,7 @@ def account_problems(users: DataFrame) -> DataFrame:
             "geom": located & ~point_agrees,
         }
     )
-    return users.select("id", F.explode(own_problems).alias("problem")).unionByName(
+    return users.select("id", own_problems.alias("problem")).unionByName(
         _sharing_an_email(users).select("id", F.lit("shared_email").alias("problem"))
     )
 
@@ -38,5 +39,5 @@ def _near_point(axis: int, coordinate: str) -> Column:
 
 def _sharing_an_email(users: DataFrame) -> DataFrame:
     emails = users.select("id", F.lower(F.trim("email")).alias("email")).where(F.col("email") != "")
-    shared = emails.groupBy("email").count().where(F.col("count") > 1)
+    shared = materialize(emails.groupBy("email").count().where(F.col("count") > 1))
     return lookup_join(emails, shared, ["email"], "left_semi")

@@ -9,23 +9,22 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.frames import no_rows
 from clickmill.operators.ordering import slice_offsets
 from clickmill.schemas import EVENT
 from clickmill.sources.csv_files import FILE_OPTIONS, as_text, typed_columns
 from clickmill.sources.filesystem import FILES_OF_ANY_AGE, exists
 
 _ANY_DAY = "????-??-??"
-_EVENT_FILE_PATH = r"(?s)\Aevents_input/(\d{4}-\d\d-\d\d)/events_[^/]*\.csv\z"
+_EVENT_FILE = "events_*.csv"
+_EVENT_FILE_PATH = r"\Aevents_input/(\d{4}-\d\d-\d\d)/events_[^/]*\.csv\z"
 
-
-class NoEventFiles(FileNotFoundError):
-    """No event file has been delivered."""
+# Spark is given day folders and a name filter, since it would look up each match of a file glob on
+# its own. Listing recursively stops it from taking a stray subfolder for a partition.
+_LISTING_OPTIONS = {"pathGlobFilter": _EVENT_FILE, "recursiveFileLookup": "true"}
 
 
-def event_file_pattern(root: str, day: date | None = None) -> str:
-    """The glob for one day's event files, or for those of all days."""
-    return f"{root}/events_input/{day or _ANY_DAY}/events_*.csv"
+class NoEventFiles(FileNotFoundError):
+    """No event file has been delivered for a day."""
 
 
 def batch_date_of(path: Column | str) -> Column:
@@ -40,7 +39,7 @@ def read_event_files(
 
     Asking for a day that has no event file raises ``NoEventFiles``.
     """
-    reader = spark.read.options(**FILE_OPTIONS).schema(as_text(EVENT))
+    reader = spark.read.options(**FILE_OPTIONS, **_LISTING_OPTIONS).schema(as_text(EVENT))
     text = reader.csv(_delivered(spark, root, day))
     if landed_by:
         text = text.where(F.col("_metadata.file_modification_time") <= landed_by)
@@ -49,24 +48,20 @@ def read_event_files(
 
 def stream_event_files(spark: SparkSession, root: str, **source_options: str) -> DataFrame:
     """``read_event_files`` as a stream of the files that arrive."""
-    options = FILE_OPTIONS | FILES_OF_ANY_AGE | source_options
+    options = FILE_OPTIONS | _LISTING_OPTIONS | FILES_OF_ANY_AGE | source_options
     reader = spark.readStream.options(**options).schema(as_text(EVENT))
-    return _typed_with_origin(reader.csv(event_file_pattern(root)))
+    return _typed_with_origin(reader.csv(_day_folders(root)))
 
 
 def list_event_files(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``batch_date``, ``bytes`` and ``landed_at`` of the event files, unopened."""
-    pattern = event_file_pattern(root)
-    if not exists(spark, pattern):
-        return no_rows(spark, "path string, batch_date date, bytes long, landed_at timestamp")
-    path = _below_root(F.col("path"))
-    files = spark.read.format("binaryFile").load(pattern)
-    return files.select(
-        path.alias("path"),
-        batch_date_of(path).alias("batch_date"),
+    files = spark.read.load(_delivered(spark, root), "binaryFile", **_LISTING_OPTIONS)
+    return files.where(_in_day_folder()).select(
+        _decoded(_below_root()).alias("path"),
+        _folder_date().alias("batch_date"),
         F.col("length").alias("bytes"),
         F.col("modificationTime").alias("landed_at"),
-    ).where(F.col("batch_date").isNotNull())
+    )
 
 
 def read_event_lines(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
@@ -75,8 +70,9 @@ def read_event_lines(spark: SparkSession, root: str, day: date | None = None) ->
     A large file is read in several splits. Each numbers its own lines, and the line counts of the
     splits before it supply the offset.
     """
-    lines = spark.read.text(_delivered(spark, root, day)).select(
-        _decoded(_below_root(F.col("_metadata.file_path"))).alias("path"),
+    text = spark.read.text(_delivered(spark, root, day), **_LISTING_OPTIONS)
+    lines = text.where(_in_day_folder()).select(
+        _decoded(_below_root()).alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
@@ -87,28 +83,42 @@ def read_event_lines(spark: SparkSession, root: str, day: date | None = None) ->
     return placed.select("path", line_no, "line", "landed_at")
 
 
-def _delivered(spark: SparkSession, root: str, day: date | None) -> list[str]:
-    pattern = event_file_pattern(root, day)
-    if exists(spark, pattern):
-        return [pattern]
+def _day_folders(root: str, day: date | None = None) -> str:
+    return f"{root}/events_input/{day or _ANY_DAY}"
+
+
+def _delivered(spark: SparkSession, root: str, day: date | None = None) -> list[str]:
+    folders = _day_folders(root, day)
+    if exists(spark, f"{folders}/{_EVENT_FILE}"):
+        return [folders]
     if day:
-        raise NoEventFiles(f"No file matches {pattern}")
+        raise NoEventFiles(f"No file matches {folders}/{_EVENT_FILE}")
     return []
 
 
 def _typed_with_origin(text: DataFrame) -> DataFrame:
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return text.select(
+    return text.where(_in_day_folder()).select(
         *typed_columns(EVENT),
-        folder.try_cast("date").alias("batch_date"),
+        _folder_date().alias("batch_date"),
         _decoded(F.col("_metadata.file_name")).alias("file_name"),
-    ).where(F.col("batch_date").isNotNull())
+    )
+
+
+def _below_root() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
+def _folder_date() -> Column:
+    day_and_name = F.substring_index("_metadata.file_path", "/", -2)
+    return F.substring_index(day_and_name, "/", 1).try_cast("date")
 
 
-def _below_root(path: Column) -> Column:
-    return F.substring_index(path, "/", -3)
+def _in_day_folder() -> Column:
+    """Spark applies a test on the path alone to whole files, so the others are never opened."""
+    return _below_root().startswith("events_input/") & _folder_date().isNotNull()
 
 
 def _decoded(uri_part: Column) -> Column:
     """Spark reports file paths percent-encoded, with a plus sign standing for itself."""
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_part.contains("%"), decoded).otherwise(uri_part)

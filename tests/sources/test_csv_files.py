@@ -35,11 +35,13 @@ def test_types_are_inferred_from_all_files(spark, tmp_path):
 
 def test_a_day_is_its_event_files_and_nothing_else(spark, tmp_path):
     names = ["events_a.csv", "events_b c.csv", "Events_a.csv", "events-a.csv", "events_a.csv.tmp"]
-    for number, name in enumerate([*names, "old/events_a.csv", "../2024-03-01/events_a.csv"]):
+    folders = ["old", "../2024-03-01", "copy=1", "2024-02-28", "events_c.csv", "../2024-02-30"]
+    for number, name in enumerate([*names, *(f"{folder}/events_a.csv" for folder in folders)]):
         deliver(tmp_path, f"2024-02-29/{name}", [event(number, None, None)])
     day = drop_folder.read_event_files(spark, str(tmp_path), date(2024, 2, 29))
     assert values(day, "id", "file_name") == [(0, "events_a.csv"), (1, "events_b c.csv")]
     assert values(drop_folder.read_event_files(spark, str(tmp_path)), "id") == [0, 1, 6]
+    assert drop_folder.list_event_files(spark, str(tmp_path)).count() == 3
 
 
 def test_files_can_be_limited_to_those_landed_in_time(spark, tmp_path):

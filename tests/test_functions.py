@@ -85,5 +85,5 @@ def test_conditions_on_nulls_and_listed_values(spark):
     names = names_where(
         {"set": present("x"), "null": missing("x"), "listed": listed, "not": ~holds(listed)}
     )
-    expected = {"a": ["set", "listed"], "A": ["set", "not"], None: ["null", "not"]}
+    expected = {"a": "set,listed", "A": "set,not", None: "null,not"}
     assert_maps(spark, "string", names, expected)
