@@ -129,8 +129,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(arrivals, _range_options)
     add(check, _output_option).add_argument("--day", type=date.fromisoformat, help="default: all")
     add(extracts, _output_option)
-    named = add(query)
-    named.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    named, queries = add(query), named_queries()
+    named.formatter_class = argparse.RawDescriptionHelpFormatter
+    named.epilog = "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in queries.items())
+    named.add_argument("name", choices=list(queries), metavar="name", help="one of those below")
     named.add_argument("--output", help="where a query that stores tables is to keep them")
     named.add_argument("--save", help="new folder for the returned rows; default: show a preview")
     return parser

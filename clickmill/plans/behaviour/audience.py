@@ -48,6 +48,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     )
+    # Everyone is active in their first week, so a cohort's busiest week gives its size.
     offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     return (
         active_weeks.groupBy("cohort_week", offset)

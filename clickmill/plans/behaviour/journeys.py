@@ -14,7 +14,11 @@ PURCHASE_PAGE = "/purchase"
 
 
 def funnel(events: DataFrame) -> DataFrame:
-    """Sessions that saw a product, later a cart, and later still purchased, by source and kind."""
+    """Sessions that saw a product, later a cart, and later still purchased, by source and kind.
+
+    Later means at a greater sequence number, with any events between. Only rows with an allowed
+    source count. A session belongs to the source of its first, and is identified if any has a user.
+    """
     number = F.col("sequence_number")
     steps = events.where(
         present("session_id", "sequence_number") & F.col("traffic_source").isin(*TRAFFIC_SOURCES)

@@ -44,7 +44,10 @@ def timeline_of(events: DataFrame, session_id: str) -> DataFrame:
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
-    """One row per session: who came, from where, when, and how many distinct events they made."""
+    """One row per session: who came, from where, when, and how many distinct events they made.
+
+    The user, source and landing page are each the first that is not null, by sequence number.
+    """
     in_session = events.where(present("session_id"))
     numbered_first = (missing("sequence_number"), "sequence_number")
     openings = in_session.groupBy("session_id").agg(

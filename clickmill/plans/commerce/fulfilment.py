@@ -22,7 +22,11 @@ LEGS = {
 
 
 def daily_backlog(orders: DataFrame, first: date, last: date) -> DataFrame:
-    """The uncancelled orders that were awaiting shipment or in transit at the end of each day."""
+    """The uncancelled orders that were awaiting shipment or in transit at the end of each day.
+
+    An order waits from its creation until it is shipped or delivered, and is in transit from being
+    both created and shipped until it is delivered. Days are those of UTC.
+    """
     created, shipped, delivered = map(utc_date, ("created_at", "shipped_at", "delivered_at"))
     intervals = {
         "awaiting_shipment": (created, F.least(shipped, delivered)),
@@ -33,7 +37,10 @@ def daily_backlog(orders: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def leg_durations(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The mean, exact median and exact 95th percentile of each leg's hours, per warehouse."""
+    """The mean, exact median and exact 95th percentile of each leg's hours, per warehouse.
+
+    A leg counts if both its times are set and in order. An unknown product has no warehouse.
+    """
     warehouses = products.select(F.col("id").alias("product_id"), "distribution_center_id")
     legs = one_row_each(
         {"leg": leg, "hours": seconds_between(start, end) / SECONDS_PER_HOUR}

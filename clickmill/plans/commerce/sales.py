@@ -49,7 +49,10 @@ def product_results(events: DataFrame, products: DataFrame, items: DataFrame) ->
 
 
 def monthly_sales(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """Items, buyers, returns, revenue and cost by month, buyer's country and product category."""
+    """Items, buyers, returns, revenue and cost by month, buyer's country and product category.
+
+    An item whose buyer or product is unknown counts under a null country or category.
+    """
     sold = items.where(present("created_at") & ~is_cancelled())
     by_product, by_user = KeyLoad(sold, ["product_id"]), KeyLoad(sold, ["user_id"])
     catalogue = products.select(F.col("id").alias("product_id"), "category", "cost")

@@ -50,8 +50,9 @@ def null_drift(
 def duplicate_ids(events: DataFrame) -> DataFrame:
     """The ids that stand on several rows, and how those copies differ.
 
-    ``survivors`` is the number of copies that daily deduplication would let through. Repeated
-    ids are found on the id column alone, so only their few rows are compared in full.
+    ``variants`` counts the copies that differ in any event column, and ``survivors`` those that
+    daily deduplication would let through. Repeated ids are found on the id column alone, so only
+    their few rows are compared in full.
     """
     with_id = events.where(present("id"))
     repeated = materialize(with_id.groupBy("id").count().where(F.col("count") > 1))
@@ -66,7 +67,12 @@ def duplicate_ids(events: DataFrame) -> DataFrame:
 
 
 def broken_sequences(events: DataFrame) -> DataFrame:
-    """The sessions with lost events, reused sequence numbers or a clock that ran backwards."""
+    """The sessions with lost events, reused sequence numbers or a clock that ran backwards.
+
+    Numbers should run from 1 without gaps. One is missing if it is below the session's greatest and
+    absent, reused if it carries several ids, and a reversal if its earliest time lies before that
+    of the next lower number.
+    """
     steps = (
         events.where(present("session_id") & (F.col("sequence_number") >= 1))
         .groupBy("session_id", "sequence_number")
@@ -86,7 +92,10 @@ def broken_sequences(events: DataFrame) -> DataFrame:
 
 
 def arrival_lags(events: DataFrame) -> DataFrame:
-    """For each event date, how many events first came after how many days, and the share so far."""
+    """For each event date, how many events first came after how many days, and the share so far.
+
+    An event is an id. It happened at its earliest time and came with its earliest batch.
+    """
     event_date = utc_date(F.min("created_at"))
     first_arrivals = (
         events.where(present("id", "created_at"))

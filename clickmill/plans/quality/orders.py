@@ -46,7 +46,10 @@ def lifecycle_violations(orders: DataFrame, stages: Sequence[str] = ORDER_STAGES
 
 
 def lifecycle_funnel(orders: DataFrame, stages: Sequence[str] = ORDER_STAGES) -> DataFrame:
-    """The orders that reached each stage, and their ratio to those that reached the one before."""
+    """The orders that reached each stage, and their ratio to those that reached the one before.
+
+    A stage is reached if its time is set. Orders can skip stages, so a rate may exceed 1.
+    """
     reached = [F.count(f"{stage}_at") for stage in stages]
     rates = [F.lit(None).cast("double"), *(F.try_divide(b, a) for a, b in pairwise(reached))]
     return orders.select(
@@ -60,6 +63,8 @@ def lifecycle_funnel(orders: DataFrame, stages: Sequence[str] = ORDER_STAGES) ->
 def reconcile_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders that disagree with their items on existence, item count or buyer.
 
+    ``problem`` is the first that applies of no_order, no_items, count_differs and user_differs.
+
     Orders and items are aggregated together rather than joined, first by order and user and then
     by order, so an order with very many items or buyers is combined before each shuffle.
     """

@@ -16,7 +16,11 @@ _POINT = rf"\APOINT\({_DECIMAL} {_DECIMAL}\)\z"
 
 
 def account_problems(users: DataFrame) -> DataFrame:
-    """One row per user ``id`` and ``problem``: age, gender, coordinates, geom or shared_email."""
+    """One row per user ``id`` and ``problem``: age, gender, coordinates, geom or shared_email.
+
+    A null age, gender or coordinate is a problem. The point in ``user_geom`` is compared with the
+    coordinates only where those are sound. Emails are compared without case and outer spaces.
+    """
     located = holds((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
     point_agrees = holds(_near_point(1, "longitude") & _near_point(2, "latitude"))
     own_problems = each_name_where(
