@@ -18,10 +18,10 @@ from clickmill.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as non-null ``node`` and ``neighbour``.
+    """Label the nodes of an undirected graph, given as pairs of ``node`` and ``neighbour``.
 
     Returns ``node`` and ``component``, which is one of the component's nodes. Nodes that are
-    linked only to themselves are left out.
+    linked only to themselves or to null are left out.
     """
     graph = _normalised(edges)
     passes: list[tuple[DataFrame, KeyLoad]] = []

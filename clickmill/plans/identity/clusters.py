@@ -17,48 +17,56 @@ def cluster_sessions(
 ) -> DataFrame:
     """One row per session, with its cluster's id, size and, if there is just one, its user.
 
-    Sessions are never paired with each other. Accounts and private addresses are the nodes of the
-    graph; each session hangs on the smallest of its nodes and links that one to its others.
+    Sessions are never paired with each other. Accounts and private addresses are the nodes of a
+    much smaller graph, linked where one session shows both, and each session hangs on one node.
     """
-    sightings = materialize(
-        events.where(present("session_id")).select("session_id", "user_id", "ip_address").distinct()
-    )
-    evidence = materialize(_evidence(sightings, max_users))
+    sightings = _sightings(events, max_users)
     sessions = materialize(
-        evidence.groupBy("session_id").agg(
-            F.coalesce(F.min("token"), _token("session", "session_id")).alias("node"),
-            F.count("token").alias("tokens"),
+        sightings.groupBy("session_id").agg(
+            F.coalesce(F.min("node"), _node("session", "session_id")).alias("node"),
+            (F.min("node") < F.max("node")).alias("bridges"),
         )
     )
 
-    linking = sessions.where(F.col("tokens") > 1)
-    links = KeyLoad(sessions, ["session_id"], "tokens").join(evidence, linking, "inner")
-    components = materialize(connected_components(links.withColumnRenamed("token", "neighbour")))
+    bridges = materialize(sessions.where("bridges").withColumnRenamed("node", "neighbour"))
+    between_sightings = lookup_join(sightings, bridges, ["session_id"], "inner")
+    within_sightings = sightings.select("node", F.col("address").alias("neighbour"))
+    links = within_sightings.unionByName(between_sightings.select("node", "neighbour"))
+    components = materialize(connected_components(links))
 
-    users = sightings.where(present("user_id")).select("user_id").distinct()
-    members = sessions.select("session_id", "node").unionByName(
-        users.withColumn("node", _token("account", "user_id")), allowMissingColumns=True
-    )
+    users = sightings.where(present("user_id")).select("user_id", "node").distinct()
+    members = sessions.drop("bridges").unionByName(users, allowMissingColumns=True)
     placed = KeyLoad(sessions, ["node"]).join(members, components)
     cluster = F.coalesce("component", "node").alias("cluster")
     return _describe_clusters(materialize(placed.select("session_id", "user_id", cluster)))
 
 
-def _token(kind: str, name: str) -> Column:
+def _node(kind: str, name: str) -> Column:
     return F.concat(F.lit(f"{kind}:"), name)
 
 
-def _evidence(sightings: DataFrame, max_users: int) -> DataFrame:
-    """Each session's accounts and private addresses as ``token``. A null token says nothing."""
+def _sightings(events: DataFrame, max_users: int) -> DataFrame:
+    """Each session's distinct users and addresses.
+
+    ``address`` is the node of the address if it is private. ``node`` is that of the account, or
+    failing that ``address``; it is null where the sighting says nothing about the visitor.
+    """
+    seen = materialize(
+        events.where(present("session_id")).select("session_id", "user_id", "ip_address").distinct()
+    )
     gateways = materialize(
-        sightings.where(present("ip_address", "user_id"))
+        seen.where(present("ip_address", "user_id"))
         .groupBy("ip_address")
         .agg((F.count_distinct("user_id") > max_users).alias("shared"))
         .where("shared")
     )
-    address = F.when(F.col("shared").isNull(), _token("address", "ip_address"))
-    tokens = F.explode(F.array(_token("account", "user_id"), address)).alias("token")
-    return lookup_join(sightings, gateways, ["ip_address"]).select("session_id", tokens)
+    address = F.when(F.col("shared").isNull(), _node("address", "ip_address"))
+    node = F.coalesce(_node("account", "user_id"), address)
+    return materialize(
+        lookup_join(seen, gateways, ["ip_address"]).select(
+            "session_id", "user_id", address.alias("address"), node.alias("node")
+        )
+    )
 
 
 def _describe_clusters(members: DataFrame) -> DataFrame:

@@ -29,12 +29,12 @@ def keep_mixed_sessions(events: DataFrame, within: Sequence[str] = ()) -> DataFr
 
 def drop_mixed_sessions(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Remove every row of a mixed session."""
-    return _without(events, find_mixed_sessions(events, within), ["session_id", *within])
+    return _without(events, _mixed_keys(events, within), ["session_id", *within])
 
 
 def drop_identified_rows(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Remove every row whose event id occurs on an identified row of a mixed session."""
-    return _without_identified(events, materialize(find_mixed_sessions(events, within)), within)
+    return _without_identified(events, materialize(_mixed_keys(events, within)), within)
 
 
 def backfill_users(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -84,6 +84,13 @@ def compare_policies(events: DataFrame) -> DataFrame:
     return union_labelled("policy", figures).drop("known_sessions")
 
 
+def _mixed_keys(events: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Just which sessions are mixed. Not counting their users saves a shuffle."""
+    sessions = events.where(present("session_id")).groupBy("session_id", *within)
+    is_mixed = F.count("user_id").between(1, F.count("*") - 1)
+    return sessions.agg(is_mixed.alias("mixed")).where("mixed")
+
+
 def _mixed_among(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return (
         pairs.where(present("session_id"))

@@ -16,6 +16,13 @@ AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Each folder of tables, and the settings that it is read under.
+SETTINGS_FOR_TABLES = {
+    "sample": {},
+    "awkward": {**AS_ON_A_CLUSTER, "spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty": {},
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -73,9 +80,8 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=list(SETTINGS_FOR_TABLES))
 def tables(request: pytest.FixtureRequest, configure) -> str:
-    """Each folder of tables in turn. The awkward one is read in an awkward session, too."""
-    if request.param == "awkward":
-        configure({**AS_ON_A_CLUSTER, "spark.sql.session.timeZone": "Asia/Kathmandu"})
+    """Each folder of tables in turn."""
+    configure(SETTINGS_FOR_TABLES[request.param])
     return request.getfixturevalue(f"{request.param}_tables")

@@ -1,27 +1,46 @@
 """Every query that has one right answer returns what its SQL statement says, by a sound plan."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from clickmill.cli import named_queries
 from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
+from tests.conftest import SETTINGS_FOR_TABLES
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+QUERIES = named_queries()
 
-def stated_queries() -> list:
-    cases = []
-    for name, query in named_queries().items():
-        statements = importlib.import_module(query.__module__.replace(".queries", ".sql"))
-        if hasattr(statements, name.upper()):
-            cases.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return cases
 
+def statement_of(name: str) -> str | None:
+    beside_query = importlib.import_module(QUERIES[name].__module__.replace(".queries", ".sql"))
+    return getattr(beside_query, name.upper(), None)
 
-@pytest.mark.parametrize(("query", "statement"), stated_queries())
-def test_query_matches_its_sql(spark, tables, query, statement):
-    result = query(spark, tables)
+
+def compare(spark: SparkSession, tables: str, name: str) -> None:
+    result = QUERIES[name](spark, tables)
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
-    assert_matches_sql(result, tables, statement)
+    assert_matches_sql(result, tables, statement_of(name))
+
+
+@pytest.fixture(scope="module", params=list(SETTINGS_FOR_TABLES))
+def comparisons(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Future]]:
+    """The selected queries on one folder of tables, a few at a time, as each leaves cores idle."""
+    tables, session = request.getfixturevalue(f"{request.param}_tables"), spark.newSession()
+    for setting, value in SETTINGS_FOR_TABLES[request.param].items():
+        session.conf.set(setting, value)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, session, tables, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
