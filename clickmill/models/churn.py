@@ -93,7 +93,7 @@ def _activity_around(events: DataFrame, cutoff: date) -> DataFrame:
     nearby = (time >= utc_time(cutoff - PERIOD)) & (time < utc_time(cutoff + PERIOD))
     # Bit n stands for the day that ended n days before the cutoff.
     day_bit = F.call_function("shiftleft", F.lit(1), F.datediff(F.lit(cutoff), day) - 1)
-    active = F.bit_or(F.when(before, day_bit))
+    active, last_seven_days = F.bit_or(F.when(before, day_bit)), 0b1111111
     return (
         events.where(present("user_id") & nearby)
         .groupBy("user_id")
@@ -103,7 +103,7 @@ def _activity_around(events: DataFrame, cutoff: date) -> DataFrame:
             F.count_if(before & is_event("cart")).alias("carts"),
             F.count_distinct(F.when(before, F.col("session_id"))).alias("sessions"),
             F.bit_count(active).alias("active_days"),
-            F.bit_count(active.bitwiseAND(0b1111111)).alias("recent_days"),
+            F.bit_count(active.bitwiseAND(last_seven_days)).alias("recent_days"),
             F.min(time).alias("first_seen"),
             F.max(F.when(before, time)).alias("last_seen"),
         )

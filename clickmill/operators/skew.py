@@ -8,6 +8,7 @@ key, which is the usual case here. So the spreading is explicit.
 from collections.abc import Sequence
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    """The session's settings as Spark reads them, with units and fallbacks resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 class KeyLoad:
@@ -40,7 +45,7 @@ class KeyLoad:
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
         self.keys = list(keys)
         self._rows, self._weight = rows, weight
-        self._partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = _settings(rows).numShufflePartitions()
 
     @cached_property
     def pieces(self) -> dict[int, int]:

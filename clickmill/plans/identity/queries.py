@@ -17,7 +17,7 @@ from clickmill.workspace import new_folder
 
 _SESSION_COUNTS = """
     SELECT user_id, count(DISTINCT session_id) AS number_of_sessions
-    FROM web_events WHERE user_id IS NOT NULL GROUP BY ALL
+    FROM web_events WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 
@@ -28,7 +28,7 @@ def sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of ``sessions_per_user``, which sizes synthetic users; null without known users."""
-    statement = f"SELECT mean(number_of_sessions) AS avg_sessions_per_user FROM ({_SESSION_COUNTS})"
+    statement = f"SELECT avg(number_of_sessions) AS avg_sessions_per_user FROM ({_SESSION_COUNTS})"
     return run_sql(spark, statement, web_events=read_table(spark, data_dir, "web_events"))
 
 

@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# S3A settings for a job on a cloud host: credentials from the host's role, TLS, buckets
-# addressed by host name, and objects deleted one by one.
+# S3A settings for a job on a cloud host: credentials from the host's role, buckets addressed by
+# host name, TLS, the public endpoint, and objects deleted one by one.
 S3A_HOST_ROLE_SETTINGS = {
     "fs.s3a.aws.credentials.provider": (
         "org.apache.hadoop.fs.s3a.auth.IAMInstanceCredentialsProvider"
     ),
-    "fs.s3a.connection.ssl.enabled": "true",
     "fs.s3a.path.style.access": "false",
+    "fs.s3a.connection.ssl.enabled": "true",
+    "fs.s3a.endpoint": "s3.amazonaws.com",
     "fs.s3a.multiobjectdelete.enable": "false",
 }
 
@@ -21,9 +22,9 @@ S3A_HOST_ROLE_SETTINGS = {
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def s3a_settings(endpoint: str = "s3.amazonaws.com") -> dict[str, str]:
-    """The storage settings for ``s3a://`` roots served by ``endpoint``."""
-    return {**S3A_HOST_ROLE_SETTINGS, "fs.s3a.endpoint": endpoint}
+def s3a_settings(endpoint: str | None = None) -> dict[str, str]:
+    """The storage settings for ``s3a://`` roots, served by the public or the given endpoint."""
+    return S3A_HOST_ROLE_SETTINGS | ({"fs.s3a.endpoint": endpoint} if endpoint else {})
 
 
 def configure_storage(spark: SparkSession, settings: Mapping[str, str]) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from clickmill.sources.filesystem import FILES_OF_ANY_AGE
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Jobs start one at a time, so that none takes another's settings for the session's own.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -59,12 +63,13 @@ def start(
         # Counting the keys for the progress report would cost a read before every write.
         f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
-    settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-    if run.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
-    with _set_for_now(spark, settings):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{root}/progress/{name}")
+    with _STARTING:
+        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+        if run.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+        with _set_for_now(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{root}/progress/{name}")
 
 
 @contextmanager

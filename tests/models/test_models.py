@@ -91,6 +91,25 @@ def test_purchase_features_know_only_the_opening(spark, sample_tables):
     )
 
 
+def test_only_sessions_that_finish_their_opening_without_buying_are_examples(spark):
+    sessions = {
+        "buys later": {1: "home", 3: "cart", 9: "purchase"},
+        "never buys": {3: None, 4: "Purchase", None: "purchase"},
+        "buys early": {-1: "purchase", 3: "home", 4: "purchase"},
+        "skips third": {1: "home", 2: "cart", 4: "purchase"},
+    }
+    rows = [
+        event(1, None, name, sequence_number=n, event_type=kind, created_at=at("2024-02-20 10:00"))
+        for name, steps in sessions.items()
+        for n, kind in steps.items()
+    ]
+    examples = purchase.session_examples(frame(spark, rows))
+    assert values(examples, "session_id", "purchased") == [
+        ("buys later", True),
+        ("never buys", False),
+    ]
+
+
 def test_training_on_one_outcome_only_still_gives_a_probability(spark):
     times = {"trained": at("2024-02-01 10:00"), "scored": at("2024-02-20 10:00")}
     rows = [event(1, None, s, sequence_number=3, created_at=time) for s, time in times.items()]
