@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,18 @@ from clickmill.plans.ingestion import deliveries
 from clickmill.plans.ingestion.extracts import load_extracts, read_order_items
 from clickmill.plans.ingestion.nightly import ingest_day
 from clickmill.plans.ingestion.schedule import run_days
+from clickmill.schemas import DELIVERED_EVENT, ORDER, ORDER_CHANGE
 from clickmill.session import build_session
 from clickmill.sources.drop_folder import NoEventFiles, list_event_files, read_event_lines
 from clickmill.sources.filesystem import configure_storage, s3a_settings
-from clickmill.sources.tables import write_table
+from clickmill.sources.tables import read_table, write_table
+from clickmill.streaming.hourly_quality import start_hourly_quality
 from clickmill.streaming.ingest import start_ingest
-from clickmill.streaming.runner import RunOptions
+from clickmill.streaming.order_status import start_order_status
+from clickmill.streaming.purchase_match import start_purchase_match
+from clickmill.streaming.runner import RunOptions, read_arrivals
+from clickmill.streaming.session_identity import start_session_identity
+from clickmill.streaming.valid_events import start_valid_events
 
 QUERY_PACKAGES = (
     "clickmill.plans.cleaning",
@@ -34,6 +40,23 @@ QUERY_PACKAGES = (
     "clickmill.models",
 )
 
+# Each stream's start function, and the tables whose new files it reads.
+STREAMS = {
+    "valid_events": (start_valid_events, ["web_events"]),
+    "hourly_quality": (start_hourly_quality, ["web_events"]),
+    "session_identity": (start_session_identity, ["web_events"]),
+    "order_status": (start_order_status, ["order_updates"]),
+    "purchase_match": (start_purchase_match, ["web_events", "store_orders"]),
+}
+STREAMED_TABLES = {
+    "web_events": DELIVERED_EVENT,
+    "store_orders": ORDER,
+    "order_updates": ORDER_CHANGE,
+}
+
+# How the text of a query's parameter is read, by the type of its default. Others stay text.
+PARAMETER_READERS = {date: date.fromisoformat, int: int}
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -70,8 +93,21 @@ def schedule(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest each day that has received new or late files since the last time."""
-    stream = start_ingest(spark, args.input, args.output, _rules(args), RunOptions(args.every))
-    stream.awaitTermination()
+    job = start_ingest(spark, args.input, args.output, _rules(args), RunOptions(args.every))
+    job.awaitTermination()
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a stored table current from the files that are added to a folder of tables."""
+    start_job, arriving = STREAMS[args.name]
+    inputs = [
+        read_arrivals(spark, f"{args.input}/{table}.parquet", STREAMED_TABLES[table])
+        for table in arriving
+    ]
+    if start_job is start_order_status:
+        inputs.insert(0, read_table(spark, args.input, "store_orders"))
+    run = RunOptions(args.every, args.state_partitions)
+    start_job(*inputs, args.output, run).awaitTermination()
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,8 +137,8 @@ def extracts(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of tables, and store or preview its result."""
     function = named_queries()[args.name]
-    writes = "output_root" in inspect.signature(function).parameters
-    result = function(spark, args.input, **({"output_root": args.output} if writes else {}))
+    given = dict(args.set) | ({"output_root": args.output} if args.output else {})
+    result = function(spark, args.input, **_parameters(function, given))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -124,7 +160,10 @@ def build_parser() -> argparse.ArgumentParser:
     writing = (_output_option, _cleaning_options)
     add(ingest, *writing).add_argument("--run-date", type=date.fromisoformat, required=True)
     add(schedule, *writing, _range_options).add_argument("--retry-seconds", type=int, default=30)
-    add(watch, *writing).add_argument("--every", help='keep running, e.g. every "5 minutes"')
+    add(watch, *writing, _every_option)
+    streamed = add(stream, _output_option, _every_option)
+    streamed.add_argument("name", choices=list(STREAMS))
+    streamed.add_argument("--state-partitions", type=int, help="fixed at the first start")
     add(backfill, *writing)
     add(arrivals, _range_options)
     add(check, _output_option).add_argument("--day", type=date.fromisoformat, help="default: all")
@@ -134,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     named.epilog = "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in queries.items())
     named.add_argument("name", choices=list(queries), metavar="name", help="one of those below")
     named.add_argument("--output", help="where a query that stores tables is to keep them")
+    named.add_argument(
+        "--set", type=setting, action="append", default=[], help="a parameter, as name=value"
+    )
     named.add_argument("--save", help="new folder for the returned rows; default: show a preview")
     return parser
 
@@ -164,6 +206,10 @@ def _output_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder or URI to write to")
 
 
+def _every_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+
+
 def _range_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--first", type=date.fromisoformat, required=True, help="first date")
     command.add_argument("--last", type=date.fromisoformat, required=True, help="last date")
@@ -182,6 +228,14 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parameters(function: Callable, texts: Mapping[str, str]) -> dict[str, object]:
+    declared = list(inspect.signature(function).parameters.values())[2:]
+    readers = {p.name: PARAMETER_READERS.get(type(p.default), str) for p in declared}
+    if unknown := sorted(texts.keys() - readers.keys()):
+        raise SystemExit(f"{function.__name__} takes {list(readers)}, not {unknown}")
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def _rules(args: argparse.Namespace) -> CleaningRules:
     return CleaningRules(
         respell=args.respell,

@@ -43,6 +43,7 @@ def match_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
 
     ``user_id`` is the likeliest user, ``probability`` the model's confidence and ``evidence`` the
     clues that voted for them. A session that no clue speaks for has no user and probability 0.
+    The probability is too high if more visitors are strangers than in training.
     """
     traits = materialize(session_traits(events))
     accounts = users.select(F.col("id").alias("user_id"), *PLACE, "traffic_source")

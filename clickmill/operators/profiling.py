@@ -13,7 +13,9 @@ from clickmill.operators.sketches import distinct_sketch, fingerprint
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with ``row_count`` and ``nulls``, a map from column name to count."""
     names = [name for name in rows.columns if name not in by]
-    return rows.groupBy(*by).agg(*_counters(names))
+    counts = F.array(*(F.count_if(quoted(name).isNull()) for name in names))
+    nulls = F.map_from_arrays(F.lit(names), counts)
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), nulls.alias("nulls"))
 
 
 def null_profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,11 +87,3 @@ def approx_profile(rows: DataFrame) -> DataFrame:
         for name in rows.columns
     )
     return rows.select(*(fingerprint(quoted(n)).alias(n) for n in rows.columns)).select(records)
-
-
-def _counters(names: Sequence[str]) -> list[Column]:
-    nulls = F.array(*(F.count_if(quoted(name).isNull()) for name in names))
-    return [
-        F.count("*").alias("row_count"),
-        F.map_from_arrays(F.lit(list(names)), nulls).alias("nulls"),
-    ]

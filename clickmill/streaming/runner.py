@@ -92,7 +92,7 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key in each batch of rows that a task reads, without a shuffle.
 
     Streaming deduplication and joins, unlike aggregates, do nothing before their shuffle, so a
-    flood of copies of one event would all reach one task. This cuts them by the batch size.
+    flood of copies of one event would all reach one task. Now only one in thousands does.
     """
     names = list(keys)
 

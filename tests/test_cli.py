@@ -4,6 +4,8 @@ import pytest
 
 from clickmill.cli import main
 from clickmill.sources.batches import read_batches, read_days
+from clickmill.streaming.order_status import order_status_table
+from clickmill.streaming.purchase_match import read_purchase_matches
 from tests.builders import deliver, event, frame, values
 
 
@@ -52,3 +54,19 @@ def test_loaded_extracts_can_be_queried(spark, tmp_path):
     main(["query", "fill_product_nulls", "--input", data, "--output", data, "--save", f"{data}/x"])
     for table in ("filled_products", "x"):
         assert values(spark.read.parquet(f"{data}/{table}"), "brand") == ["Acme", "Suli"]
+
+
+def test_a_query_takes_its_own_parameters_only(spark, awkward_tables, tmp_path):
+    command = ["query", "rolling_active_users", "--input", awkward_tables]
+    main([*command, "--set", "first=2024-02-24", "--save", str(tmp_path / "days")])
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 2
+    with pytest.raises(SystemExit, match="first"):
+        main([*command, "--set", "since=2024-02-24"])
+
+
+def test_streams_read_a_folder_of_tables(spark, awkward_tables, tmp_path):
+    options = ["--input", awkward_tables, "--output", str(tmp_path), "--state-partitions", "2"]
+    for name in ("order_status", "purchase_match"):
+        main(["stream", name, *options])
+    assert not order_status_table(spark, str(tmp_path)).read().isEmpty()
+    assert not read_purchase_matches(spark, str(tmp_path)).isEmpty()
