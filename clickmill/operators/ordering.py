@@ -5,7 +5,7 @@ consecutive slices, run the window inside each slice, and pass one small summary
 the slices after it. The results are exactly those of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +15,9 @@ from clickmill.operators.frames import join_nulls_equal
 from clickmill.operators.skew import KeyLoad
 from clickmill.workspace import materialize
 
+# Once every core has a slice, hot groups are not cut finer than this.
+MIN_ROWS_PER_SLICE = 250_000
+
 _SLICE = "_slice"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -54,10 +57,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     This is ``row_number`` by a single range shuffle: rows ascend by ``order`` with nulls first.
     """
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    # Spark picks range boundaries from a sample, so the slices are fixed in a table before two
-    # branches of the plan read them.
-    sliced = materialize(ordered.withColumns(places))
+    sliced = _as_slices(ordered.withColumn(name, F.monotonically_increasing_id()))
     # Groups lie side by side, so there are fewer offsets than groups and slices together.
     offsets = F.broadcast(slice_offsets(sliced, by, _SLICE, name))
     placed = join_nulls_equal(sliced, offsets, [*by, _SLICE], "inner")
@@ -78,14 +78,47 @@ def scan_large_groups(
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each group, where the groups are few and large.
 
-    Rows ascend by ``order`` with nulls first; rows that tie follow each other in any order.
+    Rows ascend by ``order`` with nulls first, and few of them may tie.
+    """
+    return _scan_slices(_as_slices(rows.repartitionByRange(*by, *order)), by, order, columns)
+
+
+def scan_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """``scan_large_groups`` where most groups are small: only the hot ones pay for slicing.
+
+    Any number of rows may tie. Those that do follow each other in any order.
     """
-    # Ranging over the partition of origin as well lets a long run of equal rows be cut.
-    sliced = materialize(
-        rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*by, *order, _SLICE)
-        .withColumn(_SLICE, F.spark_partition_id())
+    load = KeyLoad(rows, by)
+    within_group = Window.partitionBy(*by).orderBy(*order)
+    small = rows.where(~load.is_hot()).withColumns(
+        {name: running.over(within_group, F.lit(None)) for name, running in columns.items()}
     )
+    if not load.pieces:
+        return small
+
+    # Ranging over the partition of origin as well lets a long run of equal rows be cut. Such rows
+    # compress so well that Spark would merge their slices again, so the number is set by rows.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(sum(load.pieces.values()), max(cores, load.hot_rows // MIN_ROWS_PER_SLICE))
+    hot = rows.where(load.is_hot()).withColumn(_SLICE, F.spark_partition_id())
+    sliced = _as_slices(hot.repartitionByRange(tasks, *by, *order, _SLICE))
+    return small.unionByName(_scan_slices(sliced, by, order, columns, tasks))
+
+
+def _as_slices(ranged: DataFrame) -> DataFrame:
+    """Fix each row's slice in a table, since Spark samples its boundaries anew on every run."""
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _scan_slices(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, Running],
+    tasks: int | None = None,
+) -> DataFrame:
     per_slice = sliced.groupBy(*by, _SLICE).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
@@ -105,28 +138,15 @@ def scan_large_groups(
         .where("_continued")
         .drop("_continued")
     )
+    gathered = sliced.repartitionById(tasks, _SLICE) if tasks else sliced
     within_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
     return (
-        join_nulls_equal(sliced, F.broadcast(carried), [*by, _SLICE], "left")
+        join_nulls_equal(gathered, F.broadcast(carried), [*by, _SLICE], "left")
         .withColumns({n: running.over(within_slice, F.col(n)) for n, running in columns.items()})
         .drop(_SLICE)
     )
 
 
-def scan_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running
-) -> DataFrame:
-    """``scan_large_groups`` where most groups are small: only the hot ones pay for slicing."""
-    load = KeyLoad(rows, by)
-    within_group = Window.partitionBy(*by).orderBy(*order)
-    small = rows.where(~load.is_hot()).withColumns(
-        {name: running.over(within_group, F.lit(None)) for name, running in columns.items()}
-    )
-    if not load.pieces:
-        return small
-    return small.unionByName(scan_large_groups(rows.where(load.is_hot()), by, order, **columns))
-
-
 def with_next(steps: DataFrame, by: str, number: str, value: str, name: str) -> DataFrame:
     """Add, as ``name``, the ``value`` of the group's step with the next higher ``number``.
 

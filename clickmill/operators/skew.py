@@ -7,6 +7,7 @@ key, which is the usual case here. So the spreading is explicit.
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
@@ -48,25 +49,35 @@ class KeyLoad:
         self._partitions = _settings(rows).numShufflePartitions()
 
     @cached_property
-    def pieces(self) -> dict[int, int]:
-        """The hot hash buckets, each with the number of pieces that it is to be cut into.
+    def _loads(self) -> dict[int | None, int]:
+        """The rows in each of the heaviest hash buckets, and under None those in all buckets.
 
         This takes one pass over the key columns. What it shuffles per task, and what it collects,
         is bounded by the number of shuffle partitions and not by the data.
         """
-        all_pieces = self._partitions * PIECES_PER_PARTITION
-        heaviest = (
+        return dict(
             self._rows.withColumn("_bucket", self._bucket())
             .rollup("_bucket")
             .agg(F.sum(self._weight or F.lit(1)).alias("load"))
             .where(F.col("load") > 0)
             .orderBy(F.desc("load"))
-            .take(all_pieces + 1)
+            .take(self._partitions * PIECES_PER_PARTITION + 1)
         )
-        loads = dict(heaviest)
-        total = loads.pop(None, 0)
-        pieces = {bucket: -(-load * all_pieces // total) for bucket, load in loads.items()}
-        return {bucket: count for bucket, count in pieces.items() if count > 1}
+
+    @property
+    def pieces(self) -> dict[int, int]:
+        """The hot buckets, each with the number of pieces that it is to be cut into."""
+        piece = self._loads.get(None, 0) / (self._partitions * PIECES_PER_PARTITION)
+        return {
+            bucket: ceil(load / piece)
+            for bucket, load in self._loads.items()
+            if bucket is not None and load > piece
+        }
+
+    @property
+    def hot_rows(self) -> int:
+        """The number of rows in hot buckets."""
+        return sum(self._loads[bucket] for bucket in self.pieces)
 
     def is_hot(self) -> Column:
         """Whether the row's key falls in a hot bucket. Never null."""

@@ -64,11 +64,13 @@ def test_running_aggregates(rows, scan):
     assert_same_rows(scan(rows, ["group"], ["key"], **running), rows.withColumns(plain))
 
 
-def test_identical_rows_are_split_and_still_counted_through(spark):
+@pytest.mark.parametrize("merging", ["true", "false"])
+def test_identical_rows_are_split_and_still_counted_through(spark, configure, merging):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": merging})
     copies = spark.range(8000, numPartitions=32).select(F.lit(1).alias("g"), F.lit(1).alias("k"))
     counted = ordering.scan_groups(copies, ["g"], ["k"], n=sum_before(F.lit(1)))
     assert values(counted, "n") == list(range(8000))
-    assert len(counted.inputFiles()) >= 6
+    assert largest_task(counted, "n") <= 2 * 8000 / min(spark.sparkContext.defaultParallelism, 16)
 
 
 @pytest.mark.parametrize("spread", [1, 1000, -700_000])
