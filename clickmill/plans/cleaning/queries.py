@@ -85,7 +85,7 @@ def rerun_batch_overwrite(
     table = f"{output_root or new_folder(spark, 'republish')}/raw_events"
     events = read_table(spark, data_dir, "web_events")
     days = [day for (day,) in events.select("batch_date").distinct().collect()]
-    batches.write_days(events, table, days)
+    batches.write_days(events, table, days, rebalance=batches.needs_rebalancing(events))
     if days:
         corrected = events.where(F.col("event_type").isin(*EVENT_TYPES))
         batches.write_day(corrected, table, max(days), validated=True)

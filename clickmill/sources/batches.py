@@ -53,12 +53,19 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_days(
-    events: DataFrame, table: str, days: Collection[date], validated: bool = False
+    events: DataFrame,
+    table: str,
+    days: Collection[date],
+    validated: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Make ``events`` the whole content of ``days`` in ``table``, leaving other days alone.
 
     One job replaces all folders for which there are rows. That would leave behind the folder of
     an event type that a day no longer has, so such a day is then overwritten as a whole.
+
+    With ``rebalance`` the rows are shuffled by folder first, so that not every task writes a small
+    file into every folder.
     """
     spark = events.sparkSession
     layout = ["batch_date", "event_type"]
@@ -67,8 +74,7 @@ def write_days(
         stored = spark.read.schema(DELIVERED_EVENT).parquet(table).select(*layout)
         folders_before = set(stored.where(F.col("batch_date").isin(*days)).distinct().collect())
 
-    # Without rebalancing, every task would write a small file into every folder.
-    filed = _filed(events, validated).hint("rebalance", *layout)
+    filed = _filed(events.hint("rebalance", *layout) if rebalance else events, validated)
     written = Observation()
     if folders_before:
         filed = filed.observe(written, F.collect_set(F.struct(*layout)).alias("folders"))
@@ -79,6 +85,18 @@ def write_days(
         in_parallel(spark, *(partial(write_day, events, table, day, validated) for day in stale))
 
 
+def needs_rebalancing(events: DataFrame) -> bool:
+    """Whether a table has its days scattered over its partitions, or too few of those.
+
+    A large table in arrival order has neither, and can be written without a shuffle.
+    """
+    pairs = events.select(F.spark_partition_id().alias("partition"), "batch_date").distinct()
+    partitions, days = F.count_distinct("partition"), F.count_distinct("batch_date")
+    scattered = F.count("*") > 2 * (partitions + days)
+    too_few = partitions < events.sparkSession.sparkContext.defaultParallelism
+    return pairs.agg(scattered | too_few).first()[0]
+
+
 def write_day(events: DataFrame, table: str, day: date, validated: bool = False) -> None:
     """Make that day's ``events`` the whole content of the day in ``table``."""
     of_day = events.where(F.col("batch_date") == day).drop("batch_date")

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from clickmill.sources import batches
 from tests.builders import data_files, event, frame, values
 from tests.comparison import assert_same_rows
@@ -47,6 +49,19 @@ def test_rewriting_days_leaves_nothing_stale_and_spares_other_days(spark, tmp_pa
     assert batches.read_days(spark, table).isEmpty()
 
 
+def test_a_table_in_arrival_order_is_written_without_a_shuffle(spark, tmp_path):
+    def with_day(offset):
+        rows = spark.range(3000, numPartitions=spark.sparkContext.defaultParallelism + 10)
+        day = F.date_add(F.lit(DAYS[0]), offset.cast("int"))
+        return rows.withColumns({"event_type": F.lit("home"), "batch_date": day})
+
+    in_order = with_day(F.col("id") / 750)
+    assert batches.needs_rebalancing(with_day(F.col("id") % 4))
+    assert not batches.needs_rebalancing(in_order)
+    batches.write_days(in_order, str(tmp_path), DAYS, rebalance=False)
+    assert_same_rows(batches.read_days(spark, str(tmp_path)).select(*in_order.columns), in_order)
+
+
 def test_daily_folders_read_as_one_table(spark, tmp_path):
     assert batches.read_batches(spark, str(tmp_path)).isEmpty()
     for day, rows in zip(DAYS, [[event(1, "u", "s")], [], [event(3, "u", "s")]]):
