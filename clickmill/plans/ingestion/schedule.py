@@ -33,6 +33,7 @@ def run_days(
     output_root: str,
     *,
     rules: CleaningRules = DEFAULT_RULES,
+    delivered: DataFrame | None = None,
     retries: int = 3,
     retry_delay: timedelta = timedelta(seconds=30),
 ) -> DataFrame:
@@ -41,7 +42,11 @@ def run_days(
     A finished run leaves a record in ``<output_root>/runs`` and is skipped after a restart. The
     days run side by side, so one that has no input or keeps failing holds up no other; its error
     is raised once the others are done.
+
+    ``delivered`` lists the files that count as deliveries, by default all of ``list_event_files``.
     """
+    if delivered is None:
+        delivered = list_event_files(spark, input_root)
     records = f"{output_root}/runs"
 
     def run(run_date: date, files: int) -> None:
@@ -55,8 +60,7 @@ def run_days(
         write_table(single_row(spark, **columns), record)
 
     ready = (
-        list_event_files(spark, input_root)
-        .where(~is_late())
+        delivered.where(~is_late())
         .groupBy(run_date_of("batch_date").alias("run_date"))
         .count()
         .where(F.col("run_date").between(first_run, last_run))
