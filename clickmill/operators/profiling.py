@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clickmill.functions.values import quoted
+from clickmill.functions.values import quoted, total
 from clickmill.operators.frames import one_row_each, single_row
-from clickmill.operators.sketches import distinct_sketch, fingerprint
+from clickmill.operators.sketches import distinct_sketch, fingerprint, merge_group
 
 
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,13 +77,20 @@ class WriteProfile:
 
 def approx_profile(rows: DataFrame) -> DataFrame:
     """Exact row and null counts and an estimated distinct count for every column."""
+    places = [str(i) for i in range(len(rows.columns))]
+    fingerprints = rows.select(*(fingerprint(quoted(name)) for name in rows.columns)).toDF(*places)
+    summaries = fingerprints.groupBy(merge_group()).agg(
+        F.count("*").alias("rows"),
+        *(F.count(place).alias(f"values_{place}") for place in places),
+        *(distinct_sketch(place).alias(f"sketch_{place}") for place in places),
+    )
     records = one_row_each(
         {
             "column_name": name,
-            "row_count": F.count("*"),
-            "null_count": F.count_if(quoted(name).isNull()),
-            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(quoted(name))),
+            "row_count": total("rows"),
+            "null_count": total("rows") - total(f"values_{place}"),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{place}")),
         }
-        for name in rows.columns
+        for name, place in zip(rows.columns, places)
     )
-    return rows.select(*(fingerprint(quoted(n)).alias(n) for n in rows.columns)).select(records)
+    return summaries.select(records)

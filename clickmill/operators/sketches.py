@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 registers take at most 16 KB and give a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# Sketches are merged in this many groups first, so that no task merges those of all others.
+MERGE_GROUPS = 256
+
 # So many more buckets than possible heavy hitters that few other values share a heavy bucket.
-BUCKETS_PER_HITTER = 64
+BUCKETS_PER_HITTER = 16
 
 
 def fingerprint(value: Column) -> Column:
@@ -22,6 +25,11 @@ def distinct_sketch(fingerprints: Column | str) -> Column:
     return F.hll_sketch_agg(fingerprints, SKETCH_BITS)
 
 
+def merge_group() -> Column:
+    """A grouping key for the first of two steps in which the tasks' sketches are merged."""
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
     """The non-null values that stand on at least one row in ``one_in``, with exact counts.
 
@@ -31,20 +39,23 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> Dat
 
     Returns ``column_name``, ``value``, ``row_count`` and ``total_rows``.
     """
-    bucket = F.pmod(F.xxhash64("value"), F.lit(one_in * BUCKETS_PER_HITTER))
-    values = rows.unpivot([], list(columns), "column_name", "value").withColumn("bucket", bucket)
-    is_frequent = F.col("row_count") * one_in >= F.col("total_rows")
-    frequent_buckets = (
-        values.groupBy("column_name", "bucket")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("total_rows", F.sum("row_count").over(Window.partitionBy("column_name")))
-        .where(is_frequent)
-        .drop("row_count")
-    )
+    buckets = [F.pmod(F.xxhash64(name), F.lit(one_in * BUCKETS_PER_HITTER)) for name in columns]
+    total_rows = rows.count()
+    is_frequent = F.col("count") * one_in >= total_rows
+    loads = rows.select(F.posexplode(F.array(*buckets))).groupBy("pos", "col").count()
+    frequent_buckets = loads.where(is_frequent).collect()
+
+    def if_candidate(position: int, name: str) -> Column:
+        frequent = [bucket.col for bucket in frequent_buckets if bucket.pos == position]
+        return F.when(buckets[position].isin(frequent), F.col(name)).alias(name)
+
     return (
-        values.where(F.col("value").isNotNull())
-        .join(F.broadcast(frequent_buckets), ["column_name", "bucket"])
+        rows.select(*(if_candidate(position, name) for position, name in enumerate(columns)))
+        .unpivot([], list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("row_count"), F.max("total_rows").alias("total_rows"))
+        .count()
         .where(is_frequent)
+        .withColumnRenamed("count", "row_count")
+        .withColumn("total_rows", F.lit(total_rows).cast("long"))
     )

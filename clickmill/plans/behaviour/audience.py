@@ -10,7 +10,7 @@ from clickmill.functions.conditions import missing, present
 from clickmill.functions.times import utc_date, utc_time
 from clickmill.operators.frames import one_row_each
 from clickmill.operators.intervals import daily_coverage
-from clickmill.operators.sketches import distinct_sketch, fingerprint
+from clickmill.operators.sketches import distinct_sketch, fingerprint, merge_group
 from clickmill.sources.tables import write_partitions
 
 _DAILY_SUMMARY = "batch_date date, row_count long, users binary, anonymous_sessions binary"
@@ -65,9 +65,11 @@ def store_daily_summaries(events: DataFrame, table: str) -> None:
         "anonymous_sessions": fingerprint(F.when(missing("user_id"), F.col("session_id"))),
     }
     summaries = (
-        events.withColumns(audience)
+        events.withColumns({**audience, "group": merge_group()})
+        .groupBy("batch_date", "group")
+        .agg(F.count("*").alias("rows"), *(distinct_sketch(n).alias(n) for n in audience))
         .groupBy("batch_date")
-        .agg(F.count("*").alias("row_count"), *(distinct_sketch(n).alias(n) for n in audience))
+        .agg(F.sum("rows").alias("row_count"), *(F.hll_union_agg(n).alias(n) for n in audience))
     )
     write_partitions(summaries, table, "batch_date")
 

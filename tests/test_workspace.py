@@ -20,12 +20,24 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert table.count() == 5
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_a_shared_folder(master: str) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
     )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_a_shared_folder("yarn"))
+
+
+def test_a_local_session_is_given_one_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = session_without_a_shared_folder("local[2]")
+    assert Path(shared_folder(local)).is_dir()
+    assert [Path(shared_folder(local))] == list(tmp_path.iterdir())
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
