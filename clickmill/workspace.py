@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +53,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch tables that ``materialize`` made inside it."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the scratch tables that ``materialize`` made inside it.
+
+    The block is handed a ``materialize`` of the enclosing scope, for a result that is to last.
+    """
+    keep = partial(copy_context().run, materialize)
     made: list[str] = []
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in made:
