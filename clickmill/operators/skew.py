@@ -32,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle before any are merged."""
+    return _settings(rows).numShufflePartitions()
+
+
 def _settings(rows: DataFrame) -> JavaObject:
     """The session's settings as Spark reads them, with units and fallbacks resolved."""
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -46,7 +51,7 @@ class KeyLoad:
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
         self.keys = list(keys)
         self._rows, self._weight = rows, weight
-        self._partitions = _settings(rows).numShufflePartitions()
+        self._partitions = shuffle_partitions(rows)
 
     @cached_property
     def _loads(self) -> dict[int | None, int]:
