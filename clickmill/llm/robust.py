@@ -22,7 +22,8 @@ from clickmill.operators.skew import KeyLoad
 from clickmill.workspace import materialize, scratch_scope
 
 BANDS_PER_DOUBLING = 8
-# The target counts for as much as this many rows of a group.
+# The target weighs as much as a group's own estimate from this many rows, and fades with the square
+# of the rows beyond that.
 TARGET_ROWS = 20
 MAX_STEPS = 20
 # Steps end once they narrow the estimates by less than this share per axis, on average.
@@ -60,7 +61,8 @@ def robust_distances(
     load, size = KeyLoad(rows, [group]), len(ridge)
 
     with scratch_scope(rows.sparkSession) as keep:
-        measured = sample.withColumn("_d2", F.expr(" + ".join(f"_z{i} * _z{i}" for i in range(size))))
+        from_medians = _balanced_sum([f"_z{i} * _z{i}" for i in range(size)])
+        measured = sample.withColumn("_d2", F.expr(from_medians))
         previous = math.inf
         for _ in range(MAX_STEPS):
             estimates = materialize(_concentrate(measured, group, ridge, support))
@@ -78,7 +80,7 @@ def robust_distances(
 def _standardise(
     sample: DataFrame, least_spreads: Mapping[str, float]
 ) -> tuple[list[Column], list[float]]:
-    """The features less their medians, over their spreads; and the least variances in those units."""
+    """The features less their medians, over their spreads, and the least variances so scaled."""
     # Rounding leaves few distinct values, so that exact quartiles take little memory.
     quartiles = sample.agg(
         *(
@@ -119,17 +121,16 @@ def _concentrate(measured: DataFrame, group: str, ridge: list[float], support: f
     # The middle of a normal sample is narrower than the whole by a known factor.
     edge = (chi_square_quantile(support, size) / (size + 2)) ** (1 / 3)
     widening = support / _cube_root_of_chi_square(size + 2).cdf(edge)
-    weight = f"(_rows + {TARGET_ROWS})"
 
     def covariance(i: int, j: int) -> str:
-        scatter = f"{widening}D * (_s{min(i, j)}_{max(i, j)} - _s{i} * _s{j} / {weight})"
+        scatter = f"{widening}D * (_s{min(i, j)}_{max(i, j)} - _s{i} * _s{j} / _weight)"
         if i != j:
-            return f"{scatter} / {weight}"
-        return f"({scatter} + {TARGET_ROWS}) / {weight} + {ridge[i]}D"
+            return f"{scatter} / _weight"
+        return f"({scatter} + _weight - _rows) / _weight + {ridge[i]}D"
 
     matrix = ", ".join(covariance(i, j) for i, j in product(range(size), repeat=2))
-    centre = ", ".join(f"_s{i} / {weight}" for i in range(size))
-    return nearest.selectExpr(
+    centre = ", ".join(f"_s{i} / _weight" for i in range(size))
+    return nearest.withColumn("_weight", F.expr(f"_rows + {TARGET_ROWS**2} / _rows")).selectExpr(
         group, "_rows", f"array({centre}) AS _centre", _inverted(f"array({matrix})", size)
     )
 
