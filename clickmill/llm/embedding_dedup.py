@@ -158,7 +158,9 @@ def _cliques(entries: DataFrame, crowded: DataFrame, load: KeyLoad, threshold: f
 
 def _clique_links(cliques: DataFrame) -> DataFrame:
     """What ``link_tiles`` would have reported for the pairs within each clique."""
-    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("all"), F.min("node").alias("least"))
+    totals = cliques.groupBy("clique").agg(
+        F.sum("copies").alias("all"), F.min("node").alias("least")
+    )
     members = lookup_join(cliques, materialize(totals), ["clique"])
     return members.selectExpr("node", "all - copies AS links", "least AS neighbour")
 

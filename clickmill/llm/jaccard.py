@@ -45,7 +45,7 @@ def similar_groups(
         linkable = sets.where(may_link)
         firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node")))
         members = materialize(_keep_one_set_each(lookup_join(linkable, firsts, ["digest"])))
-        nodes = members.where(F.col("doc_id") == F.col("node")).withColumnRenamed("n_shingles", "size")
+        nodes = members.where("doc_id = node").withColumnRenamed("n_shingles", "size")
 
         components = smallest_reachable(_spanning_links(nodes, rules))
         linked = with_component(members.select("doc_id", "n_shingles", "node"), components)

@@ -93,5 +93,6 @@ def _chance_to_meet(index: LatticeIndex, cosine: float) -> float:
     first, other = random.normal(size=(2, _TRIAL_PAIRS, 8 * index.blocks))
     second = cosine * first + sqrt(1 - cosine**2) * other
     anywhere = random.uniform(0, 2 / index.scale, first.shape)
-    ones, others = np.split(index.decode(np.vstack([first + anywhere, second + anywhere]), random), 2)
+    cells = index.decode(np.vstack([first + anywhere, second + anywhere]), random)
+    ones, others = np.split(cells, 2)
     return (ones[:, :, None] == others[:, None, :]).any(axis=(1, 2)).mean()

@@ -170,7 +170,8 @@ def _post(template: Template, vocabulary: list[str], rarity: Mapping[str, float]
                 return range(start, start + len(phrase))
         raise ValueError(f"{phrase} is not a phrase of {template.text!r}")
 
-    least_words = max(1, ceil(template.min_coverage * len(words))) if template.phrases else len(words)
+    coverage = template.min_coverage if template.phrases else 1
+    least_words = max(1, ceil(coverage * len(words)))
     rarities = np.array([rarity[word] for word in words])
     return Postings(
         words=[vocabulary.index(word) for word in words],

@@ -27,7 +27,7 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     """
     reach = 8 * F.sqrt(mean) + 12
     low = F.when(mean - reach > 20, F.floor(mean - reach)).otherwise(0)
-    stirling = low * F.log(low) - low + F.log(2 * F.pi() * low) / 2 + F.try_divide(F.lit(1), 12 * low)
+    stirling = low * F.log(low) - low + F.log(2 * F.pi() * low) / 2 + 1 / (12 * low)
     first_term = F.when(low > 0, low * F.log(mean) - stirling).otherwise(0.0) - mean
 
     def state(log_term: Column, below: Column, quantile: Column) -> Column:

@@ -21,7 +21,7 @@ MAX_LANES = 1024
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add a ``sequence_id`` (from 0) and an ``offset`` to rows of ``doc_id``, ``piece``, ``length``.
+    """Add ``sequence_id`` (from 0) and ``offset`` to rows of ``doc_id``, ``piece``, ``length``.
 
     The pieces of a sequence lie side by side from offset 0, within ``capacity``. Every row is
     placed, repeated ones and those with a null id too, and no rows give no sequences. Other columns

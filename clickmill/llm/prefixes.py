@@ -66,7 +66,7 @@ def _combinations(
     before = np.cumsum(completes) - completes
 
     # From here on the tokens of a group stand together, and combinations grow backwards.
-    tokens, arity, rank, before = tokens[by_group], arity[by_group], rank[by_group], before[by_group]
+    tokens, arity, rank, before = (values[by_group] for values in (tokens, arity, rank, before))
     last = earliest = np.flatnonzero(completes[by_group] & (before <= may_lack))
     keys, taken = tokens[last], 1
     while len(last):

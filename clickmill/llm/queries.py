@@ -50,8 +50,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scores = train_toxicity(docs, labels.where(~held_out)).score(docs)
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One epoch of documents in random order, with large sources thinned and small ones repeated."""
+    """One shuffled epoch of documents, with large sources thinned and small ones repeated."""
     return mix_by_temperature(read_table(spark, data_dir, "documents"), annotate=True)
 
 

@@ -56,7 +56,7 @@ _CANDIDATE = "|".join(
 
 
 def finding_features(finding: Column, path: Column) -> Column:
-    """The forest's inputs for a struct of ``candidate`` and the text ``before`` and ``after`` it."""
+    """The forest's inputs for a struct of ``candidate``, ``before`` and ``after``."""
     candidate, length = finding["candidate"], F.greatest(F.length(finding["candidate"]), F.lit(1))
     before, after = F.lower(finding["before"]), F.lower(finding["after"])
     words = "|".join(sorted(DICTIONARY, key=len, reverse=True))

@@ -88,7 +88,8 @@ def ordered_sets(docs: DataFrame, rules: SetRules, shard_bytes: int) -> DataFram
 
     tallies = texts.groupBy("shard").applyInArrow(tally, _TALLIES_DDL)
     replies = tallies.groupBy("receiver").applyInArrow(_reply, _TALLIES_DDL)
-    return texts.groupBy("shard").cogroup(replies.groupBy("receiver")).applyInArrow(order, _SETS_DDL)
+    answered = texts.groupBy("shard").cogroup(replies.groupBy("receiver"))
+    return answered.applyInArrow(order, _SETS_DDL)
 
 
 def shingle_sets(rows: pa.Table, width: int) -> list[np.ndarray]:
@@ -153,11 +154,12 @@ def _order(rows: pa.Table, replies: pa.Table, rules: SetRules, shards: int) -> p
         if len(shared) < max(1, rules.least_overlap(len(shingles))):
             return {"n_shingles": len(shingles)}
         shared = shared[np.argsort(counts[shared], kind="stable")]
+        classes = np.searchsorted(rules.class_limits, counts[shared])
         return {
             "n_shingles": len(shingles),
             "digest": xxhash.xxh3_128_digest(shingles.tobytes()),
             "shared": shingles[shared].view(np.int64),
-            "class_sizes": np.bincount(np.searchsorted(rules.class_limits, counts[shared])).tolist(),
+            "class_sizes": np.bincount(classes).tolist(),
             "centrality": np.log(counts).mean(),
         }
 

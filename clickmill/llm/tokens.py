@@ -121,7 +121,9 @@ class ChunkEncoder:
 
         joined = text_bytes(chunks.filter(plain))[0].tobytes().decode()
         quick = self._merger.encode_to_numpy(joined, disallowed_special=())
-        quick_starts = np.searchsorted(offsets_of(self._token_bytes[quick]), offsets_of(sizes[plain]))
+        quick_starts = np.searchsorted(
+            offsets_of(self._token_bytes[quick]), offsets_of(sizes[plain])
+        )
         others = [
             self._tokenizer.encode(chunk, add_special_tokens=False).ids
             for chunk in chunks.filter(~plain).to_pylist()

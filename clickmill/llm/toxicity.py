@@ -124,7 +124,8 @@ def _features(texts: DataFrame, lexicon: pa.Table, base_rate: float) -> DataFram
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             labels = batch["label"].to_numpy() if labelled else None
-            values = text_features(batch["text"], shipped.value, base_rate, labels)
+            named = text_features(batch["text"], shipped.value, base_rate, labels)
+            values = np.column_stack(list(named.values()))
             offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
             features = pa.ListArray.from_arrays(offsets, values.ravel())
             yield batch.drop_columns("text").append_column("features", features)
@@ -143,5 +144,7 @@ def _fit(examples: DataFrame, trees: int, depth: int) -> PipelineModel:
     boosted = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=0
     ).fit(for_trees)
-    isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="score")
+    isotonic = IsotonicRegression(
+        featuresCol="rawPrediction", featureIndex=1, predictionCol="score"
+    )
     return PipelineModel([boosted, isotonic.fit(boosted.transform(for_calibration))])

@@ -25,6 +25,12 @@ SECOND_PERSON = """
 """.split()
 # Signs that stand in for letters in disguised words.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+CHARACTER_CLASSES = {
+    "capitals": string.ascii_uppercase,
+    "punctuation": string.punctuation,
+    "exclamations": "!",
+    "questions": "?",
+}
 
 # Besides whole words, the learned lexicon holds stems of these lengths, to cover inflections.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -65,8 +71,8 @@ def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_features(
     texts: pa.Array, lexicon: pa.Table, base_rate: float, labels: np.ndarray | None = None
-) -> np.ndarray:
-    """A row of features for each whole text.
+) -> dict[str, np.ndarray]:
+    """Each feature's value for each whole text.
 
     For texts from which the ``lexicon`` was counted, pass their ``labels``. Each text's own part
     is then taken out of the counts, so that it looks as a new text would.
@@ -84,27 +90,27 @@ def text_features(
     addressing = words.places_of(_is_among(plain, SECOND_PERSON))
     gaps = _gaps_to_nearest(words, offensive, addressing)
 
-    counted = [
-        *(words.places_of(mask) for mask in listed),
-        *(learned[weights >= tier] for tier in WEIGHT_TIERS),
-        offensive,
-        offensive[gaps <= NEARBY_WORDS],
-        words.places_of(disguised & any_listed),
-    ]
-    counts = [words.count_per_text(places) for places in counted]
-    shouted = np.asarray(pc.utf8_is_upper(words.vocabulary))
-    rated = [addressing, words.places_of(shouted), words.places_of(disguised)]
-    return np.column_stack(
-        [
-            *counts,
-            *(count / size for count in counts),
-            *(words.count_per_text(places) / size for places in rated),
-            *_greatest(words, learned, weights, STRONGEST_WORDS),
-            *_greatest(words, offensive, 1 / (1 + gaps), 1),
-            *_character_rates(texts, [string.ascii_uppercase, string.punctuation, "!", "?"]),
-            np.log(size),
-        ]
-    )
+    places = {kind: words.places_of(mask) for kind, mask in zip(LEXICONS, listed)}
+    places |= {f"learned_{tier}": learned[weights >= tier] for tier in WEIGHT_TIERS}
+    places |= {
+        "offensive": offensive,
+        "addressed": offensive[gaps <= NEARBY_WORDS],
+        "disguised_listed": words.places_of(disguised & any_listed),
+    }
+    counts = {name: words.count_per_text(own) for name, own in places.items()}
+    shouted = words.places_of(np.asarray(pc.utf8_is_upper(words.vocabulary)))
+    strongest = _greatest(words, learned, weights, STRONGEST_WORDS)
+    return {
+        **counts,
+        **{f"{name}_density": count / size for name, count in counts.items()},
+        **{f"strongest_{rank}": weight for rank, weight in enumerate(strongest)},
+        "nearness": _greatest(words, offensive, 1 / (1 + gaps), 1)[0],
+        "second_person": words.count_per_text(addressing) / size,
+        "shouted": words.count_per_text(shouted) / size,
+        "disguised": words.count_per_text(words.places_of(disguised)) / size,
+        **dict(_character_rates(texts)),
+        "log_words": np.log(size),
+    }
 
 
 def _plain(vocabulary: pa.Array) -> pa.Array:
@@ -160,10 +166,10 @@ def _greatest(words: Words, places: np.ndarray, values: np.ndarray, count: int)
     return top
 
 
-def _character_rates(texts: pa.Array, classes: list[str]) -> Iterator[np.ndarray]:
+def _character_rates(texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
     data, offsets = text_bytes(texts)
     raw = data.tobytes()
-    for characters in classes:
+    for name, characters in CHARACTER_CLASSES.items():
         marks = raw.translate(bytes(chr(byte) in characters for byte in range(256)))
         places = np.flatnonzero(np.frombuffer(marks, bool))
-        yield np.diff(np.searchsorted(places, offsets)) / np.maximum(np.diff(offsets), 1)
+        yield name, np.diff(np.searchsorted(places, offsets)) / np.maximum(np.diff(offsets), 1)

@@ -90,13 +90,14 @@ def train_url_model(examples: DataFrame, min_share: float = 5e-5) -> UrlModel |
     first = _smoothed(counts, "first_accepted", "first_rejected")
     # A byte's probability is bounded below, so rounded ratios take few values.
     ratio = F.round(first.log_ratio(examples.sparkSession, F.col("text")), 3).alias("ratio")
-    histogram = examples.where(held_out).select(ratio, "rejected").groupBy("ratio", "rejected").count()
-    slope, intercept = _platt_scaling(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T)
+    scored = examples.where(held_out).select(ratio, "rejected")
+    histogram = sorted(scored.groupBy("ratio", "rejected").count().collect())
+    slope, intercept = _platt_scaling(*np.array(histogram, float).reshape(-1, 3).T)
     return UrlModel(_smoothed(counts, "accepted", "rejected"), slope, intercept)
 
 
 def _strings(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """By length, the keys of the strings that end at each byte or text end; and each text's start."""
+    """By length, the keys of strings that end at each byte or text end, and the texts' starts."""
     data, offsets = text_bytes(texts)
     padding = np.array([_END] + [_BEGIN] * (MAX_ORDER - 1), np.uint8)
     padded = np.insert(data, np.repeat(offsets, MAX_ORDER), np.tile(padding, len(offsets)))
@@ -122,7 +123,9 @@ def _count_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 keys = np.sort(np.concatenate([strings, _context_of(strings)]))
                 runs = run_starts(keys)
                 keys, counts = keys[runs[:-1]], np.diff(runs)
-                yield pa.record_batch({"key": keys, "kind": np.full(len(keys), kind), "count": counts})
+                yield pa.record_batch(
+                    {"key": keys, "kind": np.full(len(keys), kind), "count": counts}
+                )
 
 
 def _smoothed(counts: pa.Table, *classes: str) -> MarkovPair:

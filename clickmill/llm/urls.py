@@ -61,7 +61,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0
     )
 
     text, rejected = F.concat("host", "path"), F.col("verdict") == "block"
-    examples = ruled.where("rule IS NOT NULL").select(text.alias("text"), rejected.alias("rejected"))
+    examples = ruled.where("rule IS NOT NULL").select(
+        text.alias("text"), rejected.alias("rejected")
+    )
     log_ratio = probability = F.lit(None).cast("double")
     if model := train_url_model(examples):
         log_ratio = model.pair.log_ratio(pages.sparkSession, text)

@@ -40,7 +40,9 @@ class Words:
         return np.diff(np.searchsorted(places, self.starts))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows, each with about ``size`` bytes in its ``text``."""
     for batch in batches:
         if not len(batch):
@@ -74,7 +76,9 @@ def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
     codes, starts = encoded.indices.to_numpy(), parts.offsets.to_numpy().astype(np.int64)
     # White space at either end of a text leaves an empty part there.
     empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    return Words(encoded.dictionary, np.delete(codes, empty), starts - np.searchsorted(empty, starts))
+    return Words(
+        encoded.dictionary, np.delete(codes, empty), starts - np.searchsorted(empty, starts)
+    )
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
