@@ -6,26 +6,35 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.plans.cleaning.clean import CleaningRules
 from clickmill.plans.cleaning.publish import publish_days
 from clickmill.plans.identity.mixed import MIXED_POLICIES
 from clickmill.plans.ingestion import deliveries
-from clickmill.plans.ingestion.extracts import load_extracts, read_order_items
-from clickmill.plans.ingestion.nightly import ingest_day
+from clickmill.plans.ingestion.extracts import (
+    DIMENSIONS,
+    audit_extracts,
+    extract_folder,
+    load_extracts,
+    read_order_items,
+)
+from clickmill.plans.ingestion.nightly import ingest_day, ingest_export
 from clickmill.plans.ingestion.schedule import run_days
 from clickmill.schemas import DELIVERED_EVENT, ORDER, ORDER_CHANGE
 from clickmill.session import build_session
-from clickmill.sources.drop_folder import NoEventFiles, list_event_files, read_event_lines
+from clickmill.sources.drop_folder import list_event_files, read_event_lines
 from clickmill.sources.filesystem import configure_storage, s3a_settings
+from clickmill.sources.metrics import read_run_counts
 from clickmill.sources.tables import read_table, write_table
 from clickmill.streaming.hourly_quality import start_hourly_quality
 from clickmill.streaming.ingest import start_ingest
 from clickmill.streaming.order_status import start_order_status
 from clickmill.streaming.purchase_match import start_purchase_match
-from clickmill.streaming.runner import RunOptions, read_arrivals
+from clickmill.streaming.runner import BYTES_PER_TRIGGER, RunOptions, read_arrivals
 from clickmill.streaming.session_identity import start_session_identity
 from clickmill.streaming.valid_events import start_valid_events
 
@@ -77,6 +86,18 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{day.batch_date}: {day.rows_in} rows read, {day.rows_out} written to {day.folder}")
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean and publish one CSV export of events as a single batch."""
+    run = ingest_export(spark, args.run_date, args.input, args.output, _rules(args))
+    print(f"{run.rows_in} rows read, {run.rows_out} written to {run.folder}")
+
+
+def counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the row and null counts that the runs of a date stored, before and after cleaning."""
+    of_run = read_run_counts(spark, args.input).where(F.col("run_date") == args.run_date)
+    of_run.orderBy("job", "column_name").show(of_run.count(), truncate=False)
+
+
 def schedule(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do the nightly runs of a range of dates, each with the files that came in time."""
     report = run_days(
@@ -100,10 +121,8 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored table current from the files that are added to a folder of tables."""
     start_job, arriving = STREAMS[args.name]
-    inputs = [
-        read_arrivals(spark, f"{args.input}/{table}.parquet", STREAMED_TABLES[table])
-        for table in arriving
-    ]
+    read = partial(read_arrivals, spark, bytes_per_trigger=args.bytes_per_trigger)
+    inputs = [read(f"{args.input}/{table}.parquet", STREAMED_TABLES[table]) for table in arriving]
     if start_job is start_order_status:
         inputs.insert(0, read_table(spark, args.input, "store_orders"))
     run = RunOptions(args.every, args.state_partitions)
@@ -134,6 +153,13 @@ def extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(read_order_items(spark, args.input), f"{args.output}/store_order_items.parquet")
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit the CSV extracts of users, orders and products, and store and show the report."""
+    locations = (getattr(args, name) or extract_folder(args.input, name) for name in DIMENSIONS)
+    report = audit_extracts(spark, *locations, args.output)
+    report.orderBy(*report.columns).show(report.count(), truncate=False)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of tables, and store or preview its result."""
     function = named_queries()[args.name]
@@ -158,16 +184,24 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     writing = (_output_option, _cleaning_options)
-    add(ingest, *writing).add_argument("--run-date", type=date.fromisoformat, required=True)
+    add(ingest, *writing, _run_date_option)
+    add(export, *writing, _run_date_option)
+    add(counts, _run_date_option)
     add(schedule, *writing, _range_options).add_argument("--retry-seconds", type=int, default=30)
     add(watch, *writing, _every_option)
     streamed = add(stream, _output_option, _every_option)
     streamed.add_argument("name", choices=list(STREAMS))
     streamed.add_argument("--state-partitions", type=int, help="fixed at the first start")
+    streamed.add_argument(
+        "--bytes-per-trigger", type=int, default=BYTES_PER_TRIGGER, help="most input in one batch"
+    )
     add(backfill, *writing)
     add(arrivals, _range_options)
     add(check, _output_option).add_argument("--day", type=date.fromisoformat, help="default: all")
     add(extracts, _output_option)
+    audited = add(audit, _output_option)
+    for name in DIMENSIONS:
+        audited.add_argument(f"--{name}", help=f"file or folder; default: <input>/tables/{name}")
     named, queries = add(query), named_queries()
     named.formatter_class = argparse.RawDescriptionHelpFormatter
     named.epilog = "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in queries.items())
@@ -190,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         configure_storage(spark, s3a_settings(args.s3_endpoint))
     try:
         args.run(spark, args)
-    except NoEventFiles as error:
+    except FileNotFoundError as error:
         raise SystemExit(str(error)) from error
 
 
@@ -206,6 +240,10 @@ def _output_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder or URI to write to")
 
 
+def _run_date_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--run-date", type=date.fromisoformat, required=True)
+
+
 def _every_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 

@@ -1,10 +1,13 @@
 """Deterministic deduplication."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.operators.skew import PIECES_PER_PARTITION, KeyLoad, shuffle_partitions
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's first row in ``order``. Null keys are equal.
@@ -23,3 +26,26 @@ def dedupe_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in keys]
     return first_per_key(rows, keys, others) if others else rows.distinct()
+
+
+def dedupe_in_groups(
+    rows: DataFrame, keys: Sequence[str], group: str, sizes: Mapping[object, int], load: KeyLoad
+) -> DataFrame:
+    """``dedupe_by_key`` within each ``group``, by a shuffle that leaves each task with few groups.
+
+    Each group is cut into pieces by a hash of the key, in proportion to its row count in ``sizes``.
+    Spark thins no copies before such a shuffle, so those of the keys that ``load`` finds hot are
+    dropped first.
+    """
+    if not sizes:
+        return rows
+    if load.pieces:
+        thinned = dedupe_by_key(rows.where(load.is_hot()), [*keys, group])
+        rows = rows.where(~load.is_hot()).union(thinned)
+    piece_rows = sum(sizes.values()) / (PIECES_PER_PARTITION * shuffle_partitions(rows))
+    counts = [ceil(size / piece_rows) for size in sizes.values()]
+    pieces = F.map_from_arrays(F.lit(list(sizes)), F.lit(counts))[F.col(group)]
+    dealt = rows.withColumn(
+        "_piece", F.pmod(F.xxhash64(*keys), pieces)
+    ).repartition(group, "_piece")
+    return dedupe_by_key(dealt, [group, "_piece", *keys]).drop("_piece")

@@ -8,16 +8,20 @@ displace a valid one.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import allowed, missing
-from clickmill.operators.dedupe import dedupe_by_key
+from clickmill.operators.dedupe import dedupe_by_key, dedupe_in_groups
+from clickmill.operators.skew import KeyLoad
+from clickmill.parallel import in_parallel
 from clickmill.plans.cleaning.spelling import repair_spelling
-from clickmill.plans.identity.imputation import Imputation, as_one_batch
-from clickmill.plans.identity.mixed import MIXED_POLICIES
+from clickmill.plans.identity.imputation import Imputation, as_one_batch, visits
+from clickmill.plans.identity.mixed import MIXED_POLICIES, Unmixing
 from clickmill.schemas import ALLOWED_EVENT_VALUES, EVENT_KEY
+from clickmill.workspace import materialize
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -64,29 +68,56 @@ class Cleaning:
     untouched_days: Sequence[date]
 
 
-def clean_batches(events: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Cleaning:
-    """Clean each ``batch_date`` as if it stood alone, all in the same few Spark jobs."""
+def clean_batches(
+    events: DataFrame, rules: CleaningRules = DEFAULT_RULES, by_day: bool = False
+) -> Cleaning:
+    """Clean each ``batch_date`` as if it stood alone, all in the same few Spark jobs.
+
+    With ``by_day``, deduplication leaves each task with few days, ready to be written by day.
+    """
     if rules.respell:
         events = repair_spelling(events).select(*events.columns)
-    guarded = MIXED_POLICIES[rules.mixed](events, ["batch_date"])
-    imputation = Imputation.prepare(guarded)
-
-    # Whether a batch passes through depends on its rows as delivered. One row per day is collected.
-    if guarded is events:
-        anonymous = imputation.figures.select("batch_date", F.col("anonymous_sessions") > 0)
-    else:
-        anonymous = events.groupBy("batch_date").agg(F.bool_or(missing("user_id")))
-    has_anonymous = dict(anonymous.collect())
-    if None in has_anonymous:
-        raise ValueError("Every event needs a batch_date")
-    days = sorted(has_anonymous)
-    untouched_days = [day for day in days if not (has_anonymous[day] or rules.clean_always)]
+    # Two policies keep or drop whole visits, so the visits as delivered tell all that is needed.
+    by_visits = {"keep": Imputation, "drop_session": Unmixing}
+    guarded = events
+    if rules.mixed not in by_visits:
+        guarded = MIXED_POLICIES[rules.mixed](events, ["batch_date"])
+    pairs = materialize(visits(guarded, "batch_date"))
+    delivered = pairs if guarded is events else events.withColumn("row_count", F.lit(1))
+    imputation, batches = in_parallel(
+        events.sparkSession,
+        partial(by_visits.get(rules.mixed, Imputation).from_visits, pairs),
+        partial(_describe_batches, delivered),
+    )
+    untouched_days = [b.batch_date for b in batches if not (b.anonymous or rules.clean_always)]
 
     untouched = F.col("batch_date").isin(untouched_days)
-    imputed = imputation.apply(guarded.where(~untouched), rules.assign_leftovers)
-    deduplicated = dedupe_by_key(imputed.select(*events.columns), [*EVENT_KEY, "batch_date"])
+    marked = imputation.apply(guarded.where(~untouched), rules.assign_leftovers)
+    imputed = marked.select(*events.columns)
+    if by_day:
+        sizes = {batch.batch_date: batch.row_count for batch in batches}
+        load = KeyLoad(events.where(~untouched), ["id"])
+        deduplicated = dedupe_in_groups(imputed, EVENT_KEY, "batch_date", sizes, load)
+    else:
+        deduplicated = dedupe_by_key(imputed, [*EVENT_KEY, "batch_date"])
     cleaned = deduplicated.where(allowed(rules.allowed_values)).unionByName(events.where(untouched))
-    return Cleaning(cleaned, deduplicated, days, untouched_days)
+    return Cleaning(cleaned, deduplicated, [batch.batch_date for batch in batches], untouched_days)
+
+
+def passing_through(events: DataFrame) -> DataFrame:
+    """The rows of the batches without an anonymous row, which cleaning leaves alone by default."""
+    batches = _describe_batches(events.withColumn("row_count", F.lit(1)))
+    days = [batch.batch_date for batch in batches if not batch.anonymous]
+    return events.where(F.col("batch_date").isin(days))
+
+
+def _describe_batches(counted: DataFrame) -> list[Row]:
+    """One row per day, in order, with its ``row_count`` and whether any row is ``anonymous``."""
+    rows, anonymous = F.sum("row_count").alias("row_count"), F.bool_or(missing("user_id"))
+    batches = counted.groupBy("batch_date").agg(rows, anonymous.alias("anonymous")).collect()
+    if any(batch.batch_date is None for batch in batches):
+        raise ValueError("Every event needs a batch_date")
+    return sorted(batches)
 
 
 def clean_batch(

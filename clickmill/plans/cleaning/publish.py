@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmill.operators.profiling import WriteProfile, table_metrics
 from clickmill.parallel import in_parallel
 from clickmill.plans.cleaning.clean import DEFAULT_RULES, Cleaning, CleaningRules, clean_batches
 from clickmill.plans.identity.imputation import as_one_batch, batch_before
-from clickmill.sources.batches import write_batch, write_days
+from clickmill.sources.batches import types_fit_folders, write_batch, write_days
 from clickmill.sources.metrics import record_stage
 from clickmill.workspace import scratch_scope
 
@@ -33,9 +34,10 @@ def publish_batch(
         record_stage(counted, metrics_root, "raw", day)
 
     def clean_and_write() -> int:
-        cleaning = clean_batches(as_one_batch(events, run_date), rules)
+        batch = as_one_batch(events, run_date)
+        cleaning = clean_batches(batch, rules)
         profile = WriteProfile(cleaning.events.drop("batch_date"))
-        write_batch(profile.rows, folder, _has_only_listed_types(cleaning, rules))
+        write_batch(profile.rows, folder, _types_are_fit(batch, cleaning, rules))
         record_stage(profile.metrics(), metrics_root, "cleaned", day)
         return profile.row_count()
 
@@ -47,9 +49,14 @@ def publish_batch(
 def publish_days(events: DataFrame, table: str, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean every ``batch_date`` of ``events`` and replace those days in ``table``."""
     with scratch_scope(events.sparkSession):
-        cleaning = clean_batches(events, rules)
-        write_days(cleaning.events, table, cleaning.days, _has_only_listed_types(cleaning, rules))
+        cleaning = clean_batches(events, rules, by_day=True)
+        types_fit = _types_are_fit(events, cleaning, rules)
+        write_days(cleaning.events, table, cleaning.days, types_fit, rebalance=False)
 
 
-def _has_only_listed_types(cleaning: Cleaning, rules: CleaningRules) -> bool:
-    return "event_type" in rules.allowed_values and not cleaning.untouched_days
+def _types_are_fit(events: DataFrame, cleaning: Cleaning, rules: CleaningRules) -> bool:
+    """Whether all published types can be folder names; only rows that no list checks are read."""
+    if "event_type" not in rules.allowed_values:
+        return types_fit_folders(events)
+    untouched = events.where(F.col("batch_date").isin(cleaning.untouched_days))
+    return not cleaning.untouched_days or types_fit_folders(untouched)

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from clickmill.functions.conditions import allowed
 from clickmill.operators import dedupe
 from clickmill.plans.cleaning.accounting import daily_metrics, reconcile
-from clickmill.plans.cleaning.clean import DEFAULT_RULES, CleaningRules, clean_batches
+from clickmill.plans.cleaning.clean import (
+    DEFAULT_RULES,
+    CleaningRules,
+    clean_batches,
+    passing_through,
+)
 from clickmill.plans.cleaning.publish import publish_batch, publish_days
 from clickmill.plans.cleaning.spelling import repair_spelling
 from clickmill.plans.period import RUN_DATE
@@ -22,9 +27,6 @@ from clickmill.sources.metrics import read_daily_metrics, record_days
 from clickmill.sources.tables import read_table
 from clickmill.workspace import new_folder, scratch_scope
 
-# Whole exports and their metrics are kept apart from those of the nightly runs.
-EXPORT_AREA = "cleaned_data"
-
 
 def clean_events(
     spark: SparkSession,
@@ -35,9 +37,9 @@ def clean_events(
 ) -> DataFrame:
     """Clean a full event export as one batch, publish it and record its counts."""
     root = output_root or new_folder(spark, "clean-export")
-    folder = batches.batch_folder(root, run_date, EXPORT_AREA)
+    folder = batches.batch_folder(root, run_date, batches.EXPORT_AREA)
     events = read_table(spark, data_dir, "web_events").select(*EVENT_COLUMNS)
-    publish_batch(events, run_date, folder, f"{root}/{EXPORT_AREA}", rules)
+    publish_batch(events, run_date, folder, f"{root}/{batches.EXPORT_AREA}", rules)
     return batches.read_batch(spark, folder)
 
 
@@ -59,8 +61,7 @@ def clean_events_by_day(
 
 def clean_events_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are published unchecked because their batch has no anonymous row."""
-    cleaning = clean_batches(read_table(spark, data_dir, "web_events"))
-    return cleaning.events.where(F.col("batch_date").isin(cleaning.untouched_days))
+    return passing_through(read_table(spark, data_dir, "web_events"))
 
 
 def repair_event_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def rerun_batch_overwrite(
     batches.write_days(events, table, days, rebalance=batches.needs_rebalancing(events))
     if days:
         corrected = events.where(F.col("event_type").isin(*EVENT_TYPES))
-        batches.write_day(corrected, table, max(days), validated=True)
+        batches.write_day(corrected, table, max(days), types_fit=True)
     return (
         batches.read_days(spark, table)
         .groupBy("batch_date", F.nullif("event_type", F.lit("")).alias("event_type"))

@@ -28,6 +28,12 @@ def cleaned(events: str, guarded: str | None = None) -> str:
     )"""
 
 
+def always_cleaned(events: str) -> str:
+    """``cleaned``, with no batch passing through."""
+    all_batches = f"(SELECT batch_date, NULL AS user_id FROM {events})"
+    return f"(FROM {_deduplicated(all_batches, events)} WHERE {GOOD_SOURCE} AND {GOOD_TYPE})"
+
+
 CLEAN_EVENTS = f"SELECT {EVENT_LIST} FROM {cleaned(ONE_BATCH)}"
 
 _UNMIXED = f"(SELECT * FROM {ONE_BATCH} ANTI JOIN ({MIXED_SESSIONS}) USING (session_id))"

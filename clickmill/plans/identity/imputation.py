@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import missing, present
@@ -17,7 +17,7 @@ from clickmill.functions.synthetic_ids import full_groups, group_size, synthetic
 from clickmill.functions.times import run_date_of
 from clickmill.functions.values import is_event, total
 from clickmill.operators.ordering import number_rows
-from clickmill.operators.skew import KeyLoad
+from clickmill.operators.skew import KeyLoad, fits_broadcast
 from clickmill.parallel import in_parallel
 from clickmill.workspace import materialize
 
@@ -90,19 +90,26 @@ def ranked_anonymous_sessions(pairs: DataFrame) -> DataFrame:
     return number_rows(sessions, ["batch_date"], ["session_id"], "session_rank")
 
 
+def is_fillable() -> Column:
+    """Whether the row is anonymous and has a session from which it could get a user."""
+    return missing("user_id") & present("session_id")
+
+
 def fill_users(
-    events: DataFrame, look_up: Callable[[DataFrame], DataFrame], flag: str
+    events: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame],
+    flag: str,
+    sift: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Give anonymous rows the ``session_user_id`` that ``look_up`` joins to them.
 
-    Only rows that could get a user are looked up, which spares the others a shuffle. ``flag``
-    names a new column that is true on the rows that got one.
+    Only rows that could get a user are looked up, which spares the others a shuffle; those pass
+    through ``sift``. ``flag`` names a new column that is true on the rows that got a user.
     """
-    fillable = missing("user_id") & present("session_id")
-    filled = look_up(events.where(fillable)).withColumns(
+    filled = look_up(events.where(is_fillable())).withColumns(
         {"user_id": F.col("session_user_id"), flag: present("session_user_id")}
     )
-    others = events.where(~fillable).withColumn(flag, F.lit(False))
+    others = sift(events.where(~is_fillable())).withColumn(flag, F.lit(False))
     return others.unionByName(filled.drop("session_user_id"))
 
 
@@ -123,8 +130,12 @@ class Imputation:
     @classmethod
     def prepare(cls, events: DataFrame, historic: bool = False) -> "Imputation":
         """Work it all out from one pass over the user and session columns of ``events``."""
-        spark = events.sparkSession
-        pairs = materialize(visits(events, "batch_date"))
+        return cls.from_visits(materialize(visits(events, "batch_date")), historic)
+
+    @classmethod
+    def from_visits(cls, pairs: DataFrame, historic: bool = False) -> "Imputation":
+        """``prepare``, where the ``visits`` of each batch have been stored already."""
+        spark = pairs.sparkSession
         figures, sessions = in_parallel(
             spark,
             lambda: spark.createDataFrame(batch_figures(pairs, historic).toArrow()),
@@ -146,13 +157,23 @@ class Imputation:
             F.when(has_id, synthetic_id(index, run_date_of("batch_date"))).alias("fake_id"),
         )
 
-    def apply(self, events: DataFrame, assign_leftovers: bool = False) -> DataFrame:
-        """``events`` with synthetic users filled in and marked as ``imputed``, row for row."""
+    def look_up(self, rows: DataFrame, assign_leftovers: bool, how: str = "left") -> DataFrame:
+        """Join rows to the synthetic id of their session, as ``session_user_id``."""
         users = self.mapping(assign_leftovers).select(
             *SESSION_IN_BATCH, F.col("fake_id").alias("session_user_id")
         )
         load = KeyLoad(self.pairs.where(missing("user_id")), SESSION_IN_BATCH, weight="row_count")
-        return fill_users(events, lambda rows: load.join(rows, users, bound=self.pairs), "imputed")
+        return load.join(rows, users, how, bound=self.pairs)
+
+    def apply(self, events: DataFrame, assign_leftovers: bool = False) -> DataFrame:
+        """``events`` with synthetic users filled in and marked as ``imputed``, row for row."""
+        if not fits_broadcast(self.pairs):
+            return fill_users(events, lambda rows: self.look_up(rows, assign_leftovers), "imputed")
+        # With no shuffle to spare the identified rows, one scan does for all.
+        imputed = missing("user_id") & present("session_user_id")
+        filled = {"user_id": F.coalesce("user_id", "session_user_id"), "imputed": imputed}
+        joined = self.look_up(events, assign_leftovers).withColumns(filled)
+        return joined.select(*events.columns, "imputed")
 
 
 def impute_users(events: DataFrame, assign_leftovers: bool = False) -> DataFrame:

@@ -5,6 +5,8 @@ columns; cleaning passes ``batch_date`` so that no day affects another.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,15 @@ from pyspark.sql import functions as F
 from clickmill.functions.conditions import missing, present
 from clickmill.functions.values import first_by, total
 from clickmill.operators.frames import union_labelled
-from clickmill.operators.skew import lookup_join
-from clickmill.plans.identity.imputation import audience_figures, fill_users, visits
+from clickmill.operators.skew import KeyLoad, lookup_join
+from clickmill.plans.identity.imputation import (
+    SESSION_IN_BATCH,
+    Imputation,
+    audience_figures,
+    fill_users,
+    is_fillable,
+    visits,
+)
 from clickmill.workspace import materialize
 
 
@@ -22,6 +31,33 @@ def find_mixed_sessions(events: DataFrame, within: Sequence[str] = ()) -> DataFr
     return _mixed_among(visits(events, *within), within)
 
 
+@dataclass(frozen=True)
+class Unmixing:
+    """``drop_mixed_sessions`` within each batch, as a part of imputation.
+
+    The mixed sessions are found in the stored ``visits``. Their anonymous rows then drop out of the
+    join that would give them a user, so only the identified rows need a join of their own.
+    """
+
+    load: KeyLoad
+    mixed: DataFrame
+    imputation: Imputation
+
+    @classmethod
+    def from_visits(cls, pairs: DataFrame) -> "Unmixing":
+        """Work out the imputation of what is left, without reading the events again."""
+        mixed = materialize(_mixed_among(pairs, ["batch_date"]).select(*SESSION_IN_BATCH))
+        unmixed = materialize(lookup_join(pairs, mixed, SESSION_IN_BATCH, "left_anti"))
+        load = KeyLoad(pairs.where(~is_fillable()), SESSION_IN_BATCH, weight="row_count")
+        return cls(load, mixed, Imputation.from_visits(unmixed))
+
+    def apply(self, events: DataFrame, assign_leftovers: bool = False) -> DataFrame:
+        """``Imputation.apply``, less the rows of mixed sessions."""
+        look_up = partial(self.imputation.look_up, assign_leftovers=assign_leftovers, how="inner")
+        sift = partial(self.load.join, lookup=self.mixed, how="left_anti")
+        return fill_users(events, look_up, "imputed", sift)
+
+
 def keep_mixed_sessions(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Change nothing. The anonymous rows of a mixed session go on to get a synthetic user."""
     return events

@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from clickmill.functions.values import quoted
 from clickmill.operators.frames import one_row_each, union_labelled
 from clickmill.parallel import in_parallel
+from clickmill.plans.quality.dimensions import audit_report, without_brand
 from clickmill.schemas import ORDER_ITEM
 from clickmill.sources.csv_files import INFERRED_TYPES, read_declared, read_inferred
-from clickmill.sources.tables import save_table
+from clickmill.sources.tables import save_table, write_table
 
 DIMENSIONS = ("users", "orders", "products")
 
 
+def extract_folder(root: str, name: str) -> str:
+    """Where the files of the named extract are delivered."""
+    return f"{root}/tables/{name}"
+
+
 def read_order_items(spark: SparkSession, root: str) -> DataFrame:
     """The order-item extract, read against its declared schema."""
-    return read_declared(spark, f"{root}/tables/order_items", ORDER_ITEM)
+    return read_declared(spark, extract_folder(root, "order_items"), ORDER_ITEM)
 
 
 def load_extracts(
@@ -27,12 +33,27 @@ def load_extracts(
     """Infer each extract's types and store it in ``data_dir`` as the table ``store_<name>``."""
 
     def load(name: str) -> DataFrame:
-        typed = read_inferred(spark, f"{root}/tables/{name}")
+        typed = read_inferred(spark, extract_folder(root, name))
         return save_table(typed, f"{data_dir}/store_{name}.parquet")
 
     return dict(zip(names, in_parallel(spark, *(partial(load, name) for name in names))))
 
 
+def audit_extracts(
+    spark: SparkSession, users: str, orders: str, products: str, output_root: str
+) -> DataFrame:
+    """Audit the extracts at three locations, without their blank lines, and return the report.
+
+    It is stored as ``dimension_audit``, beside ``products_missing_brand`` as they were delivered.
+    """
+    read = (
+        partial(read_inferred, spark, path, skip_blank=True) for path in (users, orders, products)
+    )
+    tables = in_parallel(spark, *read)
+    write_table(without_brand(tables[-1]), f"{output_root}/products_missing_brand")
+    return save_table(audit_report(*tables), f"{output_root}/dimension_audit")
+
+
 def describe_extracts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column of the loaded extracts with its position, inferred type and null count."""
     type_names = {data_type: name for name, data_type in INFERRED_TYPES.items()}

@@ -1,18 +1,19 @@
-"""The nightly job: yesterday's CSV files in, one cleaned Parquet folder out."""
+"""CSV files in, one cleaned Parquet folder out: the nightly job, and the same for one export."""
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators.profiling import WriteProfile
 from clickmill.plans.cleaning.clean import DEFAULT_RULES, CleaningRules
 from clickmill.plans.cleaning.publish import publish_batch
 from clickmill.plans.identity.imputation import batch_before
-from clickmill.schemas import EVENT_COLUMNS
-from clickmill.sources.batches import batch_folder
+from clickmill.schemas import EVENT, EVENT_COLUMNS
+from clickmill.sources.batches import EXPORT_AREA, batch_folder
+from clickmill.sources.csv_files import read_declared
 from clickmill.sources.drop_folder import read_event_files
 from clickmill.sources.filesystem import configure_storage
 from clickmill.workspace import materialize, scratch_scope
@@ -55,12 +56,39 @@ def ingest_day(
     """
     configure_storage(spark, storage or {})
     day = batch_before(run_date)
-    folder = batch_folder(output_root, day)
-    raw = WriteProfile(read_event_files(spark, input_root, day, landed_by).select(*EVENT_COLUMNS))
-    with scratch_scope(spark):
+    events = read_event_files(spark, input_root, day, landed_by).select(*EVENT_COLUMNS)
+    return _ingest(events, run_date, batch_folder(output_root, day), output_root, rules)
+
+
+def ingest_export(
+    spark: SparkSession,
+    run_date: date,
+    file: str,
+    output_root: str,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> IngestedDay:
+    """Load, profile, clean and publish one CSV export, which is a file or a folder of its parts.
+
+    An export is always deduplicated and validated, and its blank lines are no rows. The events go
+    to ``cleaned_data/cleaned_events_batch_<run date>`` and the counts to
+    ``cleaned_data/run_metrics``, in place of those of an earlier run on that date.
+
+    Raises:
+        FileNotFoundError: The export is missing. Nothing is written.
+    """
+    events = read_declared(spark, file, EVENT, skip_blank=True)
+    folder, area = batch_folder(output_root, run_date, EXPORT_AREA), f"{output_root}/{EXPORT_AREA}"
+    return _ingest(events, run_date, folder, area, replace(rules, clean_always=True))
+
+
+def _ingest(
+    parsed: DataFrame, run_date: date, folder: str, metrics_root: str, rules: CleaningRules
+) -> IngestedDay:
+    raw = WriteProfile(parsed)
+    with scratch_scope(parsed.sparkSession):
         # Cleaning makes several passes, most over two columns, so the text is parsed only once.
         events = materialize(raw.rows)
-        rows_out = publish_batch(events, run_date, folder, output_root, rules, raw.metrics())
-    ingested = IngestedDay(day, folder, raw.row_count(), rows_out)
+        rows_out = publish_batch(events, run_date, folder, metrics_root, rules, raw.metrics())
+    ingested = IngestedDay(batch_before(run_date), folder, raw.row_count(), rows_out)
     log.info("Finished %s", ingested)
     return ingested

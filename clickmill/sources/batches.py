@@ -8,22 +8,28 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from clickmill.functions.conditions import missing
 from clickmill.operators.frames import no_rows
 from clickmill.parallel import in_parallel
 from clickmill.schemas import DELIVERED_EVENT, EVENT
 from clickmill.sources.filesystem import exists
 from clickmill.sources.tables import write_partitions, write_table
+from clickmill.workspace import materialize, scratch_scope
 
-# A folder name cannot hold every text: Spark files empty text under its name for null, and a
-# name has 255 bytes, of which escaping may take three per byte. A row with such an event type is
-# filed under null and keeps the type in this column. Validated events have no need of it.
+# Whole exports and their metrics are kept apart from those of the nightly runs.
+EXPORT_AREA = "cleaned_data"
+
+# A folder name cannot hold every text: Spark files empty text under its name for null, and a name
+# has 255 bytes, of which an escaped character takes three. A row with such an event type is filed
+# under null and keeps the type in this column, which only a batch with such a row has.
 _VERBATIM = "verbatim_event_type"
 _NULL_FOLDER_VALUES = ("", "__HIVE_DEFAULT_PARTITION__")
-_MAX_FOLDER_VALUE_BYTES = 80
+_MAX_FOLDER_VALUE_BYTES = 255 - len("event_type=")
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 def batch_folder(root: str, day: date | str, area: str = "events_output") -> str:
@@ -31,9 +37,9 @@ def batch_folder(root: str, day: date | str, area: str = "events_output") -> str
     return f"{root}/{area}/cleaned_events_batch_{day}"
 
 
-def write_batch(events: DataFrame, folder: str, validated: bool = False) -> None:
+def write_batch(events: DataFrame, folder: str, types_fit: bool | None = None) -> None:
     """Make ``events`` the whole content of ``folder``, split by event type."""
-    write_table(_filed(events, validated), folder, "event_type")
+    write_table(_filed(events, types_fit), folder, "event_type")
 
 
 def read_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +62,7 @@ def write_days(
     events: DataFrame,
     table: str,
     days: Collection[date],
-    validated: bool = False,
+    types_fit: bool | None = None,
     rebalance: bool = True,
 ) -> None:
     """Make ``events`` the whole content of ``days`` in ``table``, leaving other days alone.
@@ -74,15 +80,30 @@ def write_days(
         stored = spark.read.schema(DELIVERED_EVENT).parquet(table).select(*layout)
         folders_before = set(stored.where(F.col("batch_date").isin(*days)).distinct().collect())
 
-    filed = _filed(events.hint("rebalance", *layout) if rebalance else events, validated)
+    filed = _filed(events, types_fit)
+    if rebalance:
+        filed = filed.hint("rebalance", *layout)
     written = Observation()
     if folders_before:
         filed = filed.observe(written, F.collect_set(F.struct(*layout)).alias("folders"))
     write_partitions(filed, table, *layout)
 
-    if folders_before:
-        stale = {folder.batch_date for folder in folders_before - set(written.get["folders"])}
-        in_parallel(spark, *(partial(write_day, events, table, day, validated) for day in stale))
+    if folders_before and (stale := folders_before - set(written.get["folders"])):
+        _drop_folders(spark, table, stale)
+
+
+def _drop_folders(spark: SparkSession, table: str, folders: Collection[Row]) -> None:
+    """Write the folders' days again from what else they hold, without computing them anew."""
+
+    def rewrite(day: date) -> None:
+        stored = spark.read.schema(_stored(EVENT)).parquet(f"{table}/batch_date={day}")
+        dropped = [folder.event_type for folder in folders if folder.batch_date == day]
+        null_is_stale = missing("event_type") & (None in dropped)
+        stale = F.coalesce(F.col("event_type").isin(dropped), null_is_stale)
+        write_batch(materialize(_unfiled(stored.where(~stale), EVENT)), f"{table}/batch_date={day}")
+
+    with scratch_scope(spark):
+        in_parallel(spark, *(partial(rewrite, day) for day in {f.batch_date for f in folders}))
 
 
 def needs_rebalancing(events: DataFrame) -> bool:
@@ -97,10 +118,10 @@ def needs_rebalancing(events: DataFrame) -> bool:
     return pairs.agg(scattered | too_few).first()[0]
 
 
-def write_day(events: DataFrame, table: str, day: date, validated: bool = False) -> None:
+def write_day(events: DataFrame, table: str, day: date, types_fit: bool | None = None) -> None:
     """Make that day's ``events`` the whole content of the day in ``table``."""
     of_day = events.where(F.col("batch_date") == day).drop("batch_date")
-    write_batch(of_day, f"{table}/batch_date={day}", validated)
+    write_batch(of_day, f"{table}/batch_date={day}", types_fit)
 
 
 def read_days(spark: SparkSession, table: str) -> DataFrame:
@@ -112,11 +133,22 @@ def _stored(schema: StructType) -> StructType:
     return StructType(list(schema)).add(_VERBATIM, StringType())
 
 
-def _filed(events: DataFrame, validated: bool) -> DataFrame:
-    if validated:
-        return events
+def types_fit_folders(events: DataFrame) -> bool:
+    """Whether each event type can be a folder name. Writers ask unless given ``types_fit``."""
+    return events.where(_is_unfit()).isEmpty()
+
+
+def _is_unfit() -> Column:
     value = F.col("event_type")
-    unfit = value.isin(*_NULL_FOLDER_VALUES) | (F.octet_length(value) > _MAX_FOLDER_VALUE_BYTES)
+    escaped_bytes = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED_IN_FOLDERS))
+    too_long = escaped_bytes > _MAX_FOLDER_VALUE_BYTES
+    return value.isin(*_NULL_FOLDER_VALUES) | value.contains("\0") | too_long
+
+
+def _filed(events: DataFrame, types_fit: bool | None) -> DataFrame:
+    if types_fit_folders(events) if types_fit is None else types_fit:
+        return events
+    value, unfit = F.col("event_type"), _is_unfit()
     return events.withColumns(
         {"event_type": F.when(~unfit, value), _VERBATIM: F.when(unfit, value)}
     )

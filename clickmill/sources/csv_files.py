@@ -1,5 +1,8 @@
 """Lenient loading of CSV files with a header: a bad field becomes null and the row is kept."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,6 +16,9 @@ from pyspark.sql.types import (
 
 from clickmill.functions.parsing import is_unreadable, parse
 from clickmill.functions.values import quoted
+from clickmill.parallel import in_parallel
+from clickmill.sources.filesystem import escape_glob, exists, glob, has_file, is_hidden
+from clickmill.workspace import scratch_copy
 
 # Short lines are padded with nulls and long ones cut. A quote is escaped by doubling it.
 LINE_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
@@ -37,18 +43,105 @@ def typed_columns(schema: StructType) -> list[Column]:
     return [parse(quoted(field.name), field.dataType).alias(field.name) for field in schema]
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files against ``schema``. Fields bind by position, whatever the header says."""
-    text = spark.read.csv(path, as_text(schema), recursiveFileLookup=True, **FILE_OPTIONS)
+def is_blank(line: Column) -> Column:
+    """Whether Spark's CSV reader passes over the line: it has only spaces and control codes."""
+    return line.rlike(r"\A[\x00-\x20]*\z")
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """CSV files that each begin with a header.
+
+    Attributes:
+        paths: Files, or folders to be searched to any depth.
+        name_filter: A glob that the files' names must match.
+        chosen: A condition on Spark's ``_metadata`` that a file must meet to be opened.
+        skip_blank: Pass over lines of only white space, also before the header. Otherwise the
+            header is a file's first line, whatever it holds, and each later line that is not
+            empty is a row.
+    """
+
+    spark: SparkSession
+    paths: list[str]
+    name_filter: str = "*"
+    chosen: Column | None = None
+    skip_blank: bool = False
+
+    def fields(self, schema: StructType | None = None, origin: bool = False) -> DataFrame:
+        """The rows as text, in the fields of ``schema`` by position or else of the header.
+
+        With ``origin``, each also has the ``_file_path`` that Spark reports for its file.
+        """
+        path = [F.col("_metadata.file_path").alias("_file_path")] if origin else []
+        split = self._load("csv", schema and as_text(schema), **FILE_OPTIONS)
+        rows = split.select("*", *path)
+        if self.skip_blank:
+            return rows
+        fields = F.from_csv("line", split.schema.toDDL(), LINE_OPTIONS).alias("fields")
+        lines = self._lines_passed_over(schema is not None).select(fields, "_file_path")
+        return rows.union(lines.select("fields.*", *(["_file_path"] if origin else [])))
+
+    def _lines_passed_over(self, header_is_unused: bool) -> DataFrame:
+        """The rows that Spark's reader loses: blank ones, and one that follows a blank header.
+
+        They are found split by split in a pass that parses nothing, and only they are shuffled.
+        """
+        lines = self._load("text").select(
+            F.col("_metadata.file_path").alias("_file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
+        placed, blank = F.struct("serial", "line"), is_blank(F.col("line"))
+        opens_file = F.col("split") == 0
+        taken_for_header = F.when(opens_file & header_is_unused, F.min(F.when(~blank, placed)))
+        blanks = F.collect_list(F.when(blank & (F.col("line") != ""), placed))
+        return (
+            lines.groupBy("_file_path", "split")
+            .agg(
+                F.array_append(blanks, taken_for_header).alias("lost"),
+                F.when(opens_file, F.min("serial")).otherwise(-1).alias("header"),
+            )
+            .select("_file_path", "header", F.inline("lost"))
+            .where("serial > header")
+        )
+
+    def _load(self, kind: str, schema: StructType | None = None, **options: str) -> DataFrame:
+        # Listing recursively stops Spark from taking a stray subfolder for a partition.
+        listing = {"pathGlobFilter": self.name_filter, "recursiveFileLookup": "true"}
+        rows = self.spark.read.load(self.paths, kind, schema, **listing, **options)
+        return rows if self.chosen is None else rows.where(self.chosen)
+
+
+def read_declared(
+    spark: SparkSession, path: str, schema: StructType, skip_blank: bool = False
+) -> DataFrame:
+    """Read a file or folder against ``schema``. Fields bind by position, not by the header."""
+    text = CsvFiles(spark, _readable(spark, path), skip_blank=skip_blank).fields(schema)
     return text.select(*typed_columns(schema))
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files, taking names from the header and types from all values of all files."""
-    text = spark.read.csv(path, recursiveFileLookup=True, **FILE_OPTIONS)
+def read_inferred(spark: SparkSession, path: str, skip_blank: bool = False) -> DataFrame:
+    """Read a file or folder, taking names from the header and types from all values."""
+    text = CsvFiles(spark, _readable(spark, path), skip_blank=skip_blank).fields()
     return text.select(*typed_columns(infer_schema(text)))
 
 
+def _readable(spark: SparkSession, path: str) -> list[str]:
+    """Paths under which Spark finds all that is at ``path``; ``FileNotFoundError`` if nothing is.
+
+    Spark takes a name that starts with ``_`` or a dot for bookkeeping and never opens it. So such
+    a file, if it is the one named or a ``.csv`` in the folder, is read from a copy.
+    """
+    pattern = escape_glob(path)
+    if not exists(spark, pattern):
+        raise FileNotFoundError(f"Nothing is at {path}")
+    if is_hidden(path) and has_file(spark, pattern):
+        return [scratch_copy(spark, path)]
+    hidden = glob(spark, f"{pattern}/[_.]*.csv")
+    return [pattern, *in_parallel(spark, *(partial(scratch_copy, spark, file) for file in hidden))]
+
+
 def infer_schema(text: DataFrame) -> StructType:
     """Give each text column the narrowest type that reads all its values, in one pass."""
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.ordering import slice_offsets
 from clickmill.schemas import EVENT
-from clickmill.sources.csv_files import FILE_OPTIONS, as_text, typed_columns
-from clickmill.sources.filesystem import FILES_OF_ANY_AGE, exists
+from clickmill.sources.csv_files import LINE_OPTIONS, CsvFiles, as_text, typed_columns
+from clickmill.sources.filesystem import FILES_OF_ANY_AGE, has_file
 
 _ANY_DAY = "????-??-??"
 _EVENT_FILE = "events_*.csv"
@@ -33,24 +33,41 @@ def batch_date_of(path: Column | str) -> Column:
 
 
 def read_event_files(
-    spark: SparkSession, root: str, day: date | None = None, landed_by: datetime | None = None
+    spark: SparkSession,
+    root: str,
+    day: date | None = None,
+    landed_by: datetime | None = None,
+    skip_blank: bool = False,
 ) -> DataFrame:
     """The events of one day or of all days, with their ``batch_date`` and ``file_name``.
 
-    Asking for a day that has no event file raises ``NoEventFiles``.
+    Asking for a day of which no event file has landed raises ``NoEventFiles``. For ``skip_blank``
+    see ``CsvFiles``.
     """
-    reader = spark.read.options(**FILE_OPTIONS, **_LISTING_OPTIONS).schema(as_text(EVENT))
-    text = reader.csv(_delivered(spark, root, day))
+    chosen = _in_day_folder()
     if landed_by:
-        text = text.where(F.col("_metadata.file_modification_time") <= landed_by)
-    return _typed_with_origin(text)
+        chosen &= F.col("_metadata.file_modification_time") <= landed_by
+    files = CsvFiles(
+        spark, _delivered(spark, root, day, landed_by), _EVENT_FILE, chosen, skip_blank
+    )
+    return files.fields(EVENT, origin=True).select(
+        *typed_columns(EVENT),
+        _folder_date("_file_path").alias("batch_date"),
+        _decoded(F.substring_index("_file_path", "/", -1)).alias("file_name"),
+    )
+
 
+def stream_event_lines(spark: SparkSession, root: str, **source_options: str) -> DataFrame:
+    """Every line of the event files that arrive, in the event columns and with its ``batch_date``.
 
-def stream_event_files(spark: SparkSession, root: str, **source_options: str) -> DataFrame:
-    """``read_event_files`` as a stream of the files that arrive."""
-    options = FILE_OPTIONS | _LISTING_OPTIONS | FILES_OF_ANY_AGE | source_options
-    reader = spark.readStream.options(**options).schema(as_text(EVENT))
-    return _typed_with_origin(reader.csv(_day_folders(root)))
+    A stream cannot tell a header from a row, and drops neither. It says which days have changed;
+    ``read_event_files`` says what they hold.
+    """
+    options = _LISTING_OPTIONS | FILES_OF_ANY_AGE | source_options
+    lines = spark.readStream.options(**options).text(_day_folders(root)).where(_in_day_folder())
+    fields = F.from_csv("value", as_text(EVENT).toDDL(), LINE_OPTIONS).alias("fields")
+    text = lines.select(fields, _folder_date().alias("batch_date")).select("fields.*", "batch_date")
+    return text.select(*typed_columns(EVENT), "batch_date")
 
 
 def list_event_files(spark: SparkSession, root: str) -> DataFrame:
@@ -87,29 +104,24 @@ def _day_folders(root: str, day: date | None = None) -> str:
     return f"{root}/events_input/{day or _ANY_DAY}"
 
 
-def _delivered(spark: SparkSession, root: str, day: date | None = None) -> list[str]:
+def _delivered(
+    spark: SparkSession, root: str, day: date | None = None, landed_by: datetime | None = None
+) -> list[str]:
     folders = _day_folders(root, day)
-    if exists(spark, f"{folders}/{_EVENT_FILE}"):
+    if has_file(spark, f"{folders}/{_EVENT_FILE}", landed_by):
         return [folders]
     if day:
-        raise NoEventFiles(f"No file matches {folders}/{_EVENT_FILE}")
+        in_time = f" and had landed by {landed_by}" if landed_by else ""
+        raise NoEventFiles(f"No file matches {folders}/{_EVENT_FILE}{in_time}")
     return []
 
 
-def _typed_with_origin(text: DataFrame) -> DataFrame:
-    return text.where(_in_day_folder()).select(
-        *typed_columns(EVENT),
-        _folder_date().alias("batch_date"),
-        _decoded(F.col("_metadata.file_name")).alias("file_name"),
-    )
-
-
 def _below_root() -> Column:
     return F.substring_index("_metadata.file_path", "/", -3)
 
 
-def _folder_date() -> Column:
-    day_and_name = F.substring_index("_metadata.file_path", "/", -2)
+def _folder_date(file_path: str = "_metadata.file_path") -> Column:
+    day_and_name = F.substring_index(file_path, "/", -2)
     return F.substring_index(day_and_name, "/", 1).try_cast("date")
 
 

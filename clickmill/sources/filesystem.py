@@ -1,6 +1,9 @@
 """Paths on any file system that Hadoop can reach: local folders, HDFS or an object store."""
 
+import posixpath
+import re
 from collections.abc import Mapping
+from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -52,3 +55,19 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match the glob, in order."""
     return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+
+def has_file(spark: SparkSession, pattern: str, modified_by: datetime | None = None) -> bool:
+    """Whether a file, as opposed to a folder, matches the glob and is no newer than the time."""
+    latest = float("inf") if modified_by is None else 1000 * modified_by.timestamp()
+    return any(s.isFile() and s.getModificationTime() <= latest for s in _matches(spark, pattern))
+
+
+def escape_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers ignore a file of this name."""
+    return posixpath.basename(path).startswith(("_", "."))

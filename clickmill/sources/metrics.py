@@ -5,8 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.times import run_date_of
+from clickmill.operators.frames import union_labelled
 from clickmill.operators.profiling import WriteProfile, table_metrics
 from clickmill.parallel import in_parallel
+from clickmill.sources.batches import EXPORT_AREA
+from clickmill.sources.filesystem import exists
 from clickmill.sources.tables import save_table, write_partitions, write_table
 
 _DAILY_METRICS = "batch_date date, stage string, metric string, column_name string, value long"
@@ -30,6 +34,24 @@ def read_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("batch_date", "stage", "metric", "column_name", "value")
 
 
+def read_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored counts of all ``nightly`` and ``export`` runs, with ``raw`` beside ``cleaned``."""
+    areas = {"nightly": root, "export": f"{root}/{EXPORT_AREA}"}
+    stored = {
+        job: read_daily_metrics(spark, area)
+        for job, area in areas.items()
+        if exists(spark, f"{area}/run_metrics")
+    }
+    if not stored:
+        raise FileNotFoundError(f"No run has recorded its counts under {root}")
+    return (
+        union_labelled("job", stored)
+        .groupBy(run_date_of("batch_date").alias("run_date"), "job", "metric", "column_name")
+        .pivot("stage", ["raw", "cleaned"])
+        .sum("value")
+    )
+
+
 def save_with_metrics(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], folder: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from clickmill.functions.times import run_date_of
 from clickmill.parallel import in_parallel
 from clickmill.plans.cleaning.clean import DEFAULT_RULES, CleaningRules
 from clickmill.plans.ingestion.nightly import ingest_day
-from clickmill.sources.drop_folder import stream_event_files
+from clickmill.sources.drop_folder import stream_event_lines
 from clickmill.streaming.runner import RUN_ONCE, RunOptions, start
 
 
@@ -20,7 +20,7 @@ def start_ingest(
     rules: CleaningRules = DEFAULT_RULES,
     run: RunOptions = RUN_ONCE,
 ) -> StreamingQuery:
-    """Run the nightly job again for each day that receives new rows, and for no other.
+    """Run the nightly job again for each day that receives a file, and for no other.
 
     Synthetic ids depend on the whole day, so a new file cannot be cleaned on its own: it may
     renumber its day. Since a run replaces its day, replaying a batch after a stop does no harm.
@@ -34,6 +34,6 @@ def start_ingest(
         ]
         in_parallel(spark, *runs)
 
-    days = stream_event_files(spark, input_root).select("batch_date")
+    days = stream_event_lines(spark, input_root).select("batch_date")
     writer = days.writeStream.foreachBatch(ingest_changed_days)
     return start(spark, writer, output_root, "ingest", run)

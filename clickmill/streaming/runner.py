@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from clickmill.sources.filesystem import FILES_OF_ANY_AGE
 
+BYTES_PER_TRIGGER = 64 * 2**30
+
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,13 +41,13 @@ RUN_ONCE = RunOptions()
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType, **source_options: str
+    spark: SparkSession, path: str, schema: StructType, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """The Parquet files that appear at ``path``, a folder or a glob, as a stream.
 
-    Pass ``maxBytesPerTrigger`` to work through a large backlog in batches of a set size.
+    A backlog is worked through in batches of at most ``bytes_per_trigger``.
     """
-    options = FILES_OF_ANY_AGE | source_options
+    options = FILES_OF_ANY_AGE | {"maxBytesPerTrigger": str(bytes_per_trigger)}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 

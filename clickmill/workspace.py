@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -43,13 +44,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
+    _remove_later(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def scratch_copy(spark: SparkSession, file: str) -> str:
+    """Copy a file into a folder that lasts as a scratch table does, and return the copy."""
+    folder = new_folder(spark, "scratch")
+    copy = f"{folder}/copy{posixpath.splitext(file)[1]}"
+    source, target = resolve(spark, file), resolve(spark, copy)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*source, *target, False, source[0].getConf())
+    _remove_later(spark, folder)
+    return copy
+
+
+def _remove_later(spark: SparkSession, folder: str) -> None:
     made_in_scope = _scope.get()
     if made_in_scope is None:
         filesystem, path = resolve(spark, folder)
         filesystem.deleteOnExit(path)
     else:
         made_in_scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -224,6 +224,8 @@ def _landing_lines(random: Random) -> pa.Table:
         "2024-02-27/events_.csv": [header.upper(), identified, identified],
         "2024-02-29/events_0.csv": [header, *body(120), "", header, *body(1) * 3],
         "2024-02-29/events_a b+c%20é.csv": [f"{header},consent", *body(40)],
+        "2024-02-29/events_a~piece1.csv": ["", *body(60), "  ", *body(1)],
+        "2024-02-28/events_a~piece1.csv": [*[" "] * 55, header, *body(3)],
         "2024-02-29/events_late.csv": [header.removesuffix(",event_type"), *body(40)],
         "2024-02-29/Events_0.csv": [header, *body(2)],
         "2024-02-29/events_0.csv.tmp": [header, *body(2)],
@@ -254,15 +256,16 @@ def _export_lines(random: Random) -> pa.Table:
     users = "id,postal.code,city,flag,nothing"
     files = {
         "users/a.csv": [users, '1,007,"A, B",true,', "", '2,12,,false,""'],
-        "users/b.csv": [users, "3,12d", "3,12d"],
+        "users/b.csv": [users, "3,12d", "3,12d", "  "],
         "orders/a.csv": [
-            "id,huge,at,mixed",
+            "id,huge,delivered_at,mixed,shipped_at,returned_at",
             f"007,{'9' * 20},2024-02-29T10:15:00Z,2024",
             "3000000000,1,2024-02-29 10:15:00 UTC,2024-02-29T10:15:00Z",
         ],
-        "products/a.csv": ["id,cost", "1,2", "2,"],
-        "products/b.csv": ["id,cost", "3,-2.5"],
-        "products/c.csv": ["id,cost"],
+        "products/a.csv": ["id,cost,brand", "1,2,Acme", "2,"],
+        "products/b.csv": ["id,cost,brand", "3,-2.5"],
+        "products/c.csv": ["id,cost,brand"],
+        "order_items/_b.csv": ["", item(), " "],
         "order_items/a.csv": ["any,header", *(item() for _ in range(80)), ""],
     }
     return pa.Table.from_pylist(_lines({f"tables/{path}": lines for path, lines in files.items()}))

@@ -5,14 +5,14 @@ from datetime import date, timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from clickmill.plans.ingestion import schedule
+from clickmill.plans.ingestion import extracts, schedule
 from clickmill.plans.ingestion.by_header import load_by_header
 from clickmill.plans.ingestion.nightly import ingest_day
 from clickmill.sources.batches import batch_folder, read_batches
 from clickmill.sources.drop_folder import NoEventFiles
 from clickmill.sources.filesystem import s3a_settings
 from clickmill.sources.metrics import read_daily_metrics
-from tests.builders import data_files, deliver, event, frame, values
+from tests.builders import at, data_files, deliver, event, frame, values
 
 LEAP_DAY, MARCH_1, MARCH_2, MARCH_3 = (date(2024, 2, 29) + timedelta(days=n) for n in range(4))
 
@@ -59,6 +59,41 @@ def test_a_day_without_files_fails_and_writes_nothing(spark, tmp_path, out):
     assert not (tmp_path / "out").exists()
 
 
+def test_neither_a_folder_nor_a_late_file_can_wipe_a_published_day(spark, tmp_path, out):
+    deliver(tmp_path, "2024-02-29/events_a.csv", [event(1, "7", "s")], landed="2024-03-01 05:00")
+    deliver(tmp_path / "other", "2024-02-29/events_a.csv/events_a.csv", [event(2, "7", "s")])
+    ingest_day(spark, MARCH_1, str(tmp_path), out)
+    published = data_files(out)
+    with pytest.raises(NoEventFiles):
+        ingest_day(spark, MARCH_1, str(tmp_path / "other"), out)
+    with pytest.raises(NoEventFiles):
+        ingest_day(spark, MARCH_1, str(tmp_path), out, landed_by=at("2024-03-01 00:13"))
+    assert data_files(out) == published
+
+
+def test_extracts_are_typed_and_described(spark, tmp_path, out):
+    items = "h\n3000000000,x,7,,1, Sent,2024-02-30 10:00:00 UTC,2024-02-29T10:00:00Z,,,-2.5,more\n"
+    for name, text in {"order_items": items, "users": "id,city\n007,\n8,9a\n"}.items():
+        (tmp_path / "tables" / name).mkdir(parents=True)
+        (tmp_path / "tables" / name / "0.csv").write_text(text)
+    (item,) = extracts.read_order_items(spark, str(tmp_path)).toArrow().to_pylist()
+    assert {name: value for name, value in item.items() if value is not None} == {
+        "id": 3_000_000_000,
+        "user_id": 7,
+        "inventory_item_id": 1,
+        "status": " Sent",
+        "shipped_at": at("2024-02-29 10:00"),
+        "sale_price": -2.5,
+    }
+    described = extracts.describe_extracts(
+        extracts.load_extracts(spark, str(tmp_path), out, ["users"])
+    )
+    assert values(described, *described.columns) == [
+        ("users", 1, "id", "integer", 2, 0),
+        ("users", 2, "city", "string", 2, 1),
+    ]
+
+
 def test_fields_can_follow_their_header_instead_of_their_position(spark):
     texts = ["State,city,consent,userId,ID", 'North,"A, ""B""",yes,7,1', "", 'South,""']
     lines = [("events_input/2024-02-29/events_a.csv", n, text) for n, text in enumerate(texts, 1)]

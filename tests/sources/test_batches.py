@@ -13,16 +13,24 @@ DAYS = [date(2024, 1, n) for n in (1, 2, 3, 4)]
 
 def test_any_event_type_survives_being_a_folder_name(spark, tmp_path):
     kinds = [None, "", "007", "cart ", "a/b=c", "%41", "é" * 200, "__HIVE_DEFAULT_PARTITION__"]
+    kinds += ["x" * 245, "/" * 82, "a\0b"]
     events = frame(spark, [event(1, "u", "s", event_type=kind) for kind in kinds])
     batches.write_batch(events.drop("batch_date"), str(tmp_path))
     assert_same_rows(batches.read_batch(spark, str(tmp_path)), events.drop("batch_date"))
 
 
+def test_types_that_fit_a_folder_name_need_no_special_reader(spark, tmp_path):
+    kinds = [None, "x" * 81, "x" * 244, "/" * 81]
+    events = frame(spark, [event(1, "u", "s", event_type=k) for k in kinds]).drop("batch_date")
+    batches.write_batch(events, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), events)
+
+
 def test_a_batch_is_replaced_whole_even_under_dynamic_overwrite(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     for kind in ("cart", "home"):
         events = frame(spark, [event(1, "u", "s", event_type=kind)]).drop("batch_date")
-        batches.write_batch(events, str(tmp_path), validated=True)
+        batches.write_batch(events, str(tmp_path), types_fit=True)
     assert [folder.name for folder in tmp_path.glob("event_type=*")] == ["event_type=home"]
     assert sorted(spark.read.parquet(str(tmp_path)).columns) == sorted(events.columns)
 
@@ -35,6 +43,7 @@ def test_rewriting_days_leaves_nothing_stale_and_spares_other_days(spark, tmp_pa
         return [event(event_id, "u", "s", batch_date=day, event_type=kind) for kind in kinds]
 
     first = [row for day in DAYS for row in rows(1, day, "cart", "home")]
+    first += rows(1, fewer_types, None)
     batches.write_days(frame(spark, first), table, DAYS)
     spared_files = data_files(f"{table}/batch_date={spared}")
 

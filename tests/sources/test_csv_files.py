@@ -1,11 +1,12 @@
 """Loading CSV files and the drop folder. The damaged lines are made up."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
 
-from clickmill.plans.ingestion.deliveries import event_files_of
+from clickmill.plans.ingestion.deliveries import check_headers, event_files_of
 from clickmill.sources import drop_folder
 from clickmill.sources.csv_files import read_declared, read_inferred
 from tests.builders import HEADER, at, deliver, event, values
@@ -67,3 +68,33 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
     numbered = drop_folder.read_event_lines(spark, str(tmp_path))
     assert values(numbered, "line_no", "line") == sorted([*enumerate([HEADER, *lines], 1)] * 2)
     assert_same_rows(event_files_of(numbered), drop_folder.list_event_files(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "20"])
+def test_blank_lines_are_rows_and_the_first_line_is_the_header(
+    spark, tmp_path, configure, split_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    (tmp_path / "a.csv").write_text("name,n\n" + "a,1\n  \n\n" * 9 + "name,n\n")
+    (tmp_path / "_b.csv").write_text("\nb,2\nc,3\n")
+    (tmp_path / "c.csv").write_text(" \n\t\nd,4")
+    (tmp_path / "_SUCCESS").write_text("not\ndata\n")
+    read = partial(read_declared, spark, str(tmp_path), StructType.fromDDL("name string, n int"))
+    unblank = [*[("a", 1)] * 9, ("c", 3), ("name", None)]
+    restored = [("\t", None), *[("  ", None)] * 9, ("b", 2), ("d", 4)]
+    assert values(read(skip_blank=True), "name", "n") == unblank
+    assert values(read(), "name", "n") == sorted(unblank + restored)
+
+
+def test_a_line_of_spaces_makes_its_column_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,n\n1,2\n \n")
+    assert values(read_inferred(spark, str(tmp_path)), "id", "n") == [(" ", None), ("1", 2)]
+    assert values(read_inferred(spark, str(tmp_path), skip_blank=True), "id", "n") == [(1, 2)]
+
+
+def test_each_file_loads_as_many_rows_as_its_check_counts(spark, tmp_path):
+    deliver(tmp_path, "2024-02-29/events_a.csv", ["1", " ", "", HEADER])
+    (tmp_path / "events_input/2024-02-29/events_b.csv").write_text("\n1\n")
+    loaded = drop_folder.read_event_files(spark, str(tmp_path)).groupBy("file_name").count()
+    checked = check_headers(drop_folder.read_event_lines(spark, str(tmp_path)))
+    assert values(loaded, "count") == values(checked, "data_rows") == [1, 3]

@@ -26,6 +26,42 @@ def test_each_way_of_ingesting_applies_the_rules(spark, roots, command):
     assert published == [(1, "7"), (2, "7"), (3, "fake_id_1_2024-03-01")]
 
 
+@pytest.mark.parametrize("name", ["all [1].csv", "_dump.txt"])
+def test_an_export_is_cleaned_and_its_counts_can_be_shown(spark, roots, tmp_path, capsys, name):
+    deliver(tmp_path, name, [event(1, "7", "s"), " ", event(1, "7", "s"), "2,7"])
+    out, run_date = roots[-1], ["--run-date", "2024-03-01"]
+    with pytest.raises(SystemExit, match="Nothing is at"):
+        main(["export", "--input", f"{tmp_path}/{name}", "--output", out, *run_date])
+    assert not (tmp_path / "out").exists()
+
+    main(["export", "--input", f"{tmp_path}/events_input/{name}", "--output", out, *run_date])
+    assert values(
+        spark.read.parquet(f"{out}/cleaned_data/cleaned_events_batch_2024-03-01"), "id"
+    ) == [1]
+    main(["ingest", *roots, *run_date])
+    main(["counts", "--input", out, *run_date])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|export|row_count|NULL|3|1|" in shown and "|nightly|null_count|user_id|2|0|" in shown
+
+
+def test_extracts_are_audited_in_one_command(spark, tmp_path, capsys):
+    extracts = {
+        "users": "id\n1\n",
+        "orders": "shipped_at,delivered_at,returned_at\n,2024-02-29T10:15:00Z,\n",
+        "products": "\nid,brand,cost\n1,,\n2,Acme,2.5\n",
+    }
+    for name, text in extracts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    locations = [f"--{name}={tmp_path}/{name}.csv" for name in extracts]
+    main(["audit", "--input", str(tmp_path), "--output", str(tmp_path), *locations])
+    shown = capsys.readouterr().out.replace(" ", "")
+    for line in (
+        "delivered_not_shipped|NULL|1", "filled|null_count|brand|0", "filled|null_count|cost|1"
+    ):
+        assert line in shown
+    assert values(spark.read.parquet(f"{tmp_path}/products_missing_brand"), "id") == [1]
+
+
 def test_a_day_without_files_ends_with_a_message(roots):
     with pytest.raises(SystemExit, match="events_input/2024-03-04"):
         main(["ingest", "--run-date", "2024-03-05", *roots])
