@@ -5,25 +5,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from clickmill.operators.dedupe import first_per_key
 from clickmill.operators.frames import join_nulls_equal, no_rows, union_all
+from clickmill.operators.ordering import max_before, scan_large_groups
 from clickmill.operators.skew import fits_broadcast
-from clickmill.sources.filesystem import glob
+from clickmill.sources.filesystem import exists, glob
 from clickmill.workspace import materialize, scratch_scope
 
+# Where a snapshot lists the keys that each of its files spans. Spark's readers skip this name.
+_RANGES = "_index/ranges"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The latest snapshot under ``root``, overlaid with the rows changed since.
 
-    Each write makes a numbered folder, ``snapshot/version=<n>`` or ``changes/version=<n>``, which
-    counts only once Spark has put ``_SUCCESS`` in it. So a stop at any moment leaves the previous
-    version intact, and an upsert costs what it changes, not what the table holds. After
-    ``max_changes`` upserts a new snapshot keeps reads cheap. Older folders are left for the
-    owner's retention policy. Null keys are equal. One job writes at a time. With a ``schema``,
-    the table can be read, as empty, before its first write.
+    Each write makes a numbered folder, such as ``snapshot/version=<n>`` or ``changes/version=<n>``,
+    which counts only once Spark has put ``_SUCCESS`` in it. So a stop at any moment leaves the
+    previous version intact. Older folders are left for the owner's retention policy. Null keys are
+    equal. One job writes at a time. With a ``schema``, the table can be read, as empty, before its
+    first write.
+
+    An upsert costs what it changes, not what the table holds. Each file of a snapshot has a range
+    of keys, and a lookup opens only the files that could hold one of its own; a small table can do
+    without, by ``ranged=False``. After ``max_changes`` upserts the changes are folded into one
+    layer. The snapshot is written anew only once they come to ``rewrite_share`` of its rows.
     """
 
     spark: SparkSession
@@ -31,6 +39,8 @@ class KeyedTable:
     keys: Sequence[str]
     schema: str | None = None
     max_changes: int = 16
+    rewrite_share: float = 0.2
+    ranged: bool = True
 
     def version(self) -> int | None:
         """The latest complete version, or None if nothing has been written."""
@@ -40,28 +50,34 @@ class KeyedTable:
         """The current rows, or the rows as they were before a version was written."""
         if self.schema and self.version() is None:
             return no_rows(self.spark, self.schema)
-        base, changed = self._layers(before)
-        snapshot = self.spark.read.parquet(self._folder("snapshot", base))
-        if not changed:
-            return snapshot
-        reader = self.spark.read.schema(snapshot.schema).option("basePath", f"{self.root}/changes")
-        changes = reader.parquet(*(self._folder("changes", version) for version in changed))
+        base, *layers = self._layers(before)
+        if not layers:
+            return self.spark.read.parquet(base)
+        changes = self._changes(layers)
         changed_keys = changes.select(*self.keys)
-        if len(changed) > 1:
-            changes = first_per_key(changes, self.keys, [F.desc("version")])
-        near = F.lit(True) if fits_broadcast(changed_keys) else _in_range_of(changed_keys)
-        unchanged = join_nulls_equal(snapshot.where(near), changed_keys, self.keys, "left_anti")
-        return union_all([snapshot.where(~near), unchanged, changes.drop("version")])
+        touched, untouched = self._divide(base, None if fits_broadcast(changed_keys) else changes)
+        unchanged = join_nulls_equal(touched, changed_keys, self.keys, "left_anti")
+        return union_all([untouched, unchanged, self._latest(changes, layers)])
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
         wanted = materialize(rows.select(*self.keys).distinct())
-        candidates = self.read(before).where(_in_range_of(wanted))
-        return join_nulls_equal(candidates, wanted, self.keys, "left_semi")
+        base, *layers = folders = self._layers(before)
+        stored = self._divide(base, wanted)[0].withColumn("_layer", F.lit(-1))
+        if layers:
+            stored = stored.unionByName(self._changes(layers))
+        found = join_nulls_equal(stored.where(in_range_of(wanted)), wanted, self.keys, "left_semi")
+        return self._latest(found, folders)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "snapshot", self._next_version() if version is None else version)
+        folder = self._folder("snapshot", self._next_version() if version is None else version)
+        self._write(rows.orderBy(*self.keys) if self.ranged else rows, folder)
+        snapshot = self.spark.read.schema(rows.schema).parquet(folder)
+        if self.ranged and len(snapshot.inputFiles()) > 1:
+            key, files = F.struct(*self.keys), snapshot.groupBy("_metadata.file_name")
+            ranges = files.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+            self._write(ranges, f"{folder}/{_RANGES}")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which hold each key once, or put them in place of the stored ones.
@@ -72,9 +88,14 @@ class KeyedTable:
         if not self._versions("snapshot", before=version):
             self.replace(rows, version)
             return
-        self._write(rows, "changes", version)
-        _, changed = self._layers()
-        if len(changed) >= self.max_changes:
+        self._write(rows, self._folder("changes", version))
+        base, *layers = self._layers()
+        if len(layers) < self.max_changes:
+            return
+        folded = self._latest(self._changes(layers), layers)
+        if folded.count() < self.rewrite_share * self.spark.read.parquet(base).count():
+            self._write(folded, self._folder("folded", version))
+        else:
             self.compact()
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
@@ -86,23 +107,59 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot. The table's rows and version stay the same."""
-        _, changed = self._layers()
-        if changed:
-            self.replace(self.read(), changed[-1])
+        if len(self._layers()) > 1:
+            with scratch_scope(self.spark):
+                self.replace(self.read(), self.version())
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the current version nor a replay of it needs any more."""
-        earlier = self._versions("snapshot", before=self.version())
-        if not earlier:
+        current = self.version()
+        if not self._versions("snapshot", before=current):
             return []
-        limits = {"snapshot": earlier[-1], "changes": earlier[-1] + 1}
-        return [self._folder(k, v) for k, limit in limits.items() for v in self._versions(k, limit)]
-
-    def _layers(self, before: int | None = None) -> tuple[int, list[int]]:
+        kinds, needed = ("snapshot", "folded", "changes"), self._layers(before=current)
+        earlier = (self._folder(kind, v) for kind in kinds for v in self._versions(kind, current))
+        return [folder for folder in earlier if folder not in needed]
+
+    def _divide(self, snapshot: str, keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """A snapshot's rows in the files that could hold any of the keys, and those in the rest."""
+        rows = self.spark.read.parquet(snapshot)
+        if keys is None or not exists(self.spark, f"{snapshot}/{_RANGES}/_SUCCESS"):
+            return rows, rows.limit(0)
+        # In key order, each key follows the start of the one file that could hold it.
+        ranges = self.spark.read.parquet(f"{snapshot}/{_RANGES}")
+        starts = ranges.selectExpr(
+            "low AS key", "false AS wanted", "struct(high, file_name) AS file"
+        )
+        marks = starts.union(keys.select(F.struct(*self.keys), F.lit(True), F.lit(None)))
+        placed = scan_large_groups(marks, [], ["key", "wanted"], last=max_before(F.col("file")))
+        hit = placed.where("wanted AND key <= last.high").select("last.file_name").distinct()
+        touched = {name for (name,) in hit.collect()}
+        others = {path.rpartition("/")[2] for path in rows.inputFiles()} - touched
+        reader = self.spark.read.schema(rows.schema)
+        return tuple(
+            reader.parquet(*(f"{snapshot}/{n}" for n in part)) for part in (touched, others)
+        )
+
+    def _changes(self, layers: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.spark.read.parquet(layers[0]).schema)
+        numbered = (reader.parquet(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(layers))
+        return union_all(numbered)
+
+    def _latest(self, rows: DataFrame, layers: Sequence[str]) -> DataFrame:
+        latest = first_per_key(rows, self.keys, [F.desc("_layer")]) if len(layers) > 1 else rows
+        return latest.drop("_layer")
+
+    def _layers(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table, oldest first: a snapshot and the changes since."""
         snapshots = self._versions("snapshot", before)
         if not snapshots:
             raise FileNotFoundError(f"No complete version of the table in {self.root}")
-        return snapshots[-1], [v for v in self._versions("changes", before) if v > snapshots[-1]]
+        layers = [("snapshot", snapshots[-1])]
+        layers += [
+            ("folded", v) for v in self._versions("folded", before)[-1:] if v > snapshots[-1]
+        ]
+        layers += [("changes", v) for v in self._versions("changes", before) if v > layers[-1][1]]
+        return [self._folder(*layer) for layer in layers]
 
     def _versions(self, kind: str, before: int | None = None) -> list[int]:
         markers = glob(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
@@ -116,18 +173,18 @@ class KeyedTable:
     def _folder(self, kind: str, version: int | str) -> str:
         return f"{self.root}/{kind}/version={version}"
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(kind, version), mode="overwrite")
+        writer.parquet(folder, mode="overwrite")
 
 
-def _in_range_of(keys: DataFrame) -> Column:
+def in_range_of(keys: DataFrame) -> Column:
     """A cheap test, never null, that every row with one of these keys passes.
 
     Ids tend to grow with time, so new rows span a narrow range of the first key. Naming that range
-    lets a scan skip most of an old table, and keeps the rest of it out of a shuffle.
+    lets a scan skip the row groups outside it.
     """
-    if not isinstance(keys.schema[0].dataType, IntegralType):
+    if not isinstance(keys.schema[0].dataType, IntegralType | StringType):
         return F.lit(True)
     first_key = F.col(keys.columns[0])
     lowest, highest = keys.agg(F.min(first_key), F.max(first_key)).first()

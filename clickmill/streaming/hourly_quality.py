@@ -33,7 +33,7 @@ def hourly_quality(events: DataFrame) -> DataFrame:
 
 def hourly_quality_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored counts."""
-    return KeyedTable(spark, f"{root}/{_NAME}", ["hour_start"], _SCHEMA)
+    return KeyedTable(spark, f"{root}/{_NAME}", ["hour_start"], _SCHEMA, ranged=False)
 
 
 def start_hourly_quality(

@@ -20,7 +20,7 @@ _NAME = "order_status"
 
 def order_status_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored counts of orders, and of those shipped, delivered, returned and cancelled."""
-    return KeyedTable(spark, f"{root}/{_NAME}/counts", ["order_date"])
+    return KeyedTable(spark, f"{root}/{_NAME}/counts", ["order_date"], ranged=False)
 
 
 def start_order_status(

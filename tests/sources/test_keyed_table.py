@@ -62,6 +62,34 @@ def test_a_lookup_scans_only_the_range_of_its_keys(spark, table):
     assert "GreaterThanOrEqual(key,2)" in plan_of(found)
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_an_old_and_a_new_key_open_only_their_own_files(spark, tmp_path, as_on_a_cluster, kind):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    rows = spark.range(1000, 2000).select(
+        F.col("id").cast(kind).alias("key"), F.lit("old").alias("value")
+    )
+    table.replace(rows)
+    ends = rows.where("key IN (1001, 1998)").withColumn("value", F.lit("new"))
+    found = table.matching(ends)
+    opened = [file for file in found.inputFiles() if "snapshot" in file]
+    assert (found.count(), len(opened), len(table.read().inputFiles())) == (2, 2, 8)
+    table.upsert(ends)
+    assert values(table.read().groupBy("value").count(), "value", "count") == [
+        ("new", 2), ("old", 998)
+    ]
+
+
+def test_small_upserts_are_folded_without_rewriting_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(frame(spark, [(key, "old") for key in range(100)], SCHEMA))
+    snapshot = data_files(tmp_path / "snapshot")
+    for version in range(1, 18):
+        table.upsert(frame(spark, [(version % 2, f"v{version}")], SCHEMA))
+    assert content(table.read()) == dict.fromkeys(range(100), "old") | {0: "v16", 1: "v17"}
+    assert data_files(tmp_path / "snapshot") == snapshot
+    assert table.superseded_folders() == [f"{tmp_path}/changes/version={n}" for n in range(1, 17)]
+
+
 def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(spark, tmp_path):
     assert KeyedTable(spark, str(tmp_path), ["key"], SCHEMA).read().isEmpty()
     with pytest.raises(FileNotFoundError):
