@@ -151,17 +151,13 @@ def with_next(steps: DataFrame, by: str, number: str, value: str, name: str) ->
     """Add, as ``name``, the ``value`` of the group's step with the next higher ``number``.
 
     ``number`` is a 32-bit integer, unique within its group. Its upper 16 bits name the slice, so
-    a slice holds at most 65,536 steps and a group at most 65,536 slices. If all numbers lie in one
-    slice, that bounds the groups and one window does. Otherwise the last step of a slice finds its
-    successor in a second window, over just the first and last step of each slice.
+    a slice holds at most 65,536 steps and a group at most 65,536 slices. The last step of a slice
+    finds its successor in a second window, over just the first and last step of each slice. Both
+    windows feed on one shuffle, so ``steps`` is computed once.
     """
-    slice_number = F.shiftright(number, 16)
+    steps = steps.withColumn(_SLICE, F.shiftright(number, 16))
     in_group = Window.partitionBy(by).orderBy(number)
-    lowest, highest = steps.agg(F.min(slice_number), F.max(slice_number)).first()
-    if lowest == highest:
-        return steps.withColumn(name, F.lead(value).over(in_group))
-
-    in_slice = Window.partitionBy(by, slice_number).orderBy(number)
+    in_slice = Window.partitionBy(by, _SLICE).orderBy(number)
     marked = steps.withColumns(
         {
             name: F.lead(value).over(in_slice),
@@ -174,7 +170,7 @@ def with_next(steps: DataFrame, by: str, number: str, value: str, name: str) ->
         .withColumn(name, F.lead(value).over(in_group))
         .where("_last")
     )
-    return marked.where(~F.col("_last")).unionByName(ends).drop("_first", "_last")
+    return marked.where(~F.col("_last")).unionByName(ends).drop(_SLICE, "_first", "_last")
 
 
 def top_rows(rows: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:

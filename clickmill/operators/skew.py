@@ -21,6 +21,8 @@ PIECES_PER_PARTITION = 4
 # with a hot one add about 1/64 at most to the size of a lookup.
 BUCKETS_PER_PARTITION = 256
 
+SALT = "_salt"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by Spark's statistics: exact for a stored table, and unreduced by filters."""
@@ -108,12 +110,22 @@ class KeyLoad:
             return rows.join(F.broadcast(lookup), self.keys, how)
         if not self.pieces:
             return rows.join(lookup, self.keys, how)
+        salted = self.salted(rows).join(self.repeated(lookup), [*self.keys, SALT], how)
+        return salted.drop(SALT)
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a ``SALT`` that cuts each hot key into its pieces."""
+        return rows.withColumn(SALT, F.spark_partition_id() % self._piece_count())
 
+    def repeated(self, lookup: DataFrame) -> DataFrame:
+        """Each row of ``lookup`` once for every ``SALT`` that its key can have."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+
+    def _piece_count(self) -> Column:
+        if not self.pieces:
+            return F.lit(1)
         entries = ", ".join(f"{bucket}, {count}" for bucket, count in self.pieces.items())
-        pieces = F.when(self.is_hot(), F.expr(f"map({entries})")[self._bucket()]).otherwise(1)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return F.when(self.is_hot(), F.expr(f"map({entries})")[self._bucket()]).otherwise(1)
 
     def _bucket(self) -> Column:
         buckets = self._partitions * BUCKETS_PER_PARTITION

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from clickmill.functions.conditions import present
 from clickmill.functions.values import first_by, is_event, page_of
 from clickmill.operators.ordering import with_next
-from clickmill.operators.skew import KeyLoad, lookup_join
+from clickmill.operators.skew import SALT, KeyLoad, lookup_join
 from clickmill.schemas import EVENT_TYPES, TRAFFIC_SOURCES
-from clickmill.workspace import materialize
+from clickmill.workspace import materialize, scratch_scope
 
 PURCHASE_PAGE = "/purchase"
 
@@ -89,25 +89,30 @@ def reach_probability(
     """Each page's exact chance of leading to ``goal`` within ``max_moves`` observed moves.
 
     The chances spread backwards from the goal, one move per join. Pages grow with the catalogue,
-    so the chain stays a distributed table; pages that most others lead to are salted.
+    so the chain stays a distributed table. It is shuffled once, with the pages that most others
+    lead to salted; after that only the chances move, and each move's result is stored.
     """
-    moves = materialize(count_moves(events, page_of("uri")))
-    pages = materialize(moves.groupBy("origin").agg(F.sum("moves").alias("visits")))
-    onward = moves.where(present("target") & (F.col("origin") != goal))
-    chain = materialize(
-        lookup_join(onward, pages, ["origin"]).select(
+    with scratch_scope(events.sparkSession) as keep:
+        moves = materialize(count_moves(events, page_of("uri")))
+        pages = materialize(moves.groupBy("origin").agg(F.sum("moves").alias("visits")))
+        onward = moves.where(present("target") & (F.col("origin") != goal))
+        load, place = KeyLoad(onward, ["target"]), ["target", SALT]
+        chances = lookup_join(onward, pages, ["origin"]).select(
             "origin", "target", (F.col("moves") / F.col("visits")).alias("chance")
         )
-    )
-    load = KeyLoad(chain, ["target"])
-
-    arrived = pages.where(F.col("origin") == goal).select("origin", F.lit(1.0).alias("probability"))
-    reach = arrived
-    for _ in range(max_moves):
-        reach = (
-            load.join(chain, reach.withColumnRenamed("origin", "target"), "inner", bound=pages)
-            .groupBy("origin")
-            .agg(F.sum(F.col("chance") * F.col("probability")).alias("probability"))
-            .unionByName(arrived)
-        )
-    return pages.join(reach, "origin", "left").fillna(0.0).withColumnRenamed("origin", "page")
+        chain = load.salted(chances).repartition(*place).sortWithinPartitions(*place).persist()
+
+        at_goal = pages.where(F.col("origin") == goal)
+        reach = arrived = at_goal.select("origin", F.lit(1.0).alias("probability"))
+        try:
+            for _ in range(max_moves):
+                reach = materialize(
+                    chain.join(load.repeated(reach.withColumnRenamed("origin", "target")), place)
+                    .groupBy("origin")
+                    .agg(F.sum(F.col("chance") * F.col("probability")).alias("probability"))
+                    .unionByName(arrived)
+                )
+        finally:
+            chain.unpersist()
+        reached = pages.join(reach, "origin", "left").fillna(0.0)
+        return keep(reached.withColumnRenamed("origin", "page"))
