@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PRODUCT_PAGE_PREFIX = "/product/"
+
 
 def quoted(name: str) -> Column:
     """The column of that exact name, even if it holds dots or backticks."""
@@ -31,6 +33,18 @@ def page_of(uri: Column | str) -> Column:
     return F.substring_index(uri, "?", 1)
 
 
+def exact_id(text: Column) -> Column:
+    """The integer of which the text is the decimal spelling; null for ``07``, ``7.0`` or `` 7``."""
+    number = text.try_cast("long")
+    return F.when(number.cast("string") == text, number)
+
+
+def viewed_product() -> Column:
+    """The product id in the page of a ``product`` event; null for any other row."""
+    is_view = is_event("product") & F.col("uri").startswith(PRODUCT_PAGE_PREFIX)
+    return F.when(is_view, exact_id(F.substr(page_of("uri"), F.lit(len(PRODUCT_PAGE_PREFIX) + 1))))
+
+
 def is_event(event_type: str) -> Column:
     """Whether the row's ``event_type`` is exactly this one; false where it has none."""
     return F.col("event_type").eqNullSafe(event_type)

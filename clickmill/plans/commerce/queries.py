@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.plans.commerce import attribution, fulfilment, sales
+from clickmill.plans.commerce import attribution, baskets, fulfilment, sales
 from clickmill.plans.period import FIRST_ORDER_DAY, LAST_DAY
 from clickmill.sources.tables import read_table, read_tables
 
@@ -37,3 +37,14 @@ def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long items take to ship, arrive and come back, for each warehouse."""
     tables = read_tables(spark, data_dir, "store_order_items", "store_products")
     return fulfilment.leg_durations(*tables)
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that left a cart, the product at stake, and whether it was ordered in a week."""
+    tables = read_tables(spark, data_dir, "web_events", "store_products", "store_order_items")
+    return baskets.carts_left(*tables)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that are repeatedly ordered together, with confidence and lift."""
+    return baskets.product_pairs(read_table(spark, data_dir, "store_order_items"))

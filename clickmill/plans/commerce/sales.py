@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import missing, present
 from clickmill.functions.times import utc_date
-from clickmill.functions.values import finite, is_cancelled, is_event, page_of, total
+from clickmill.functions.values import (
+    PRODUCT_PAGE_PREFIX,
+    finite,
+    is_cancelled,
+    is_event,
+    page_of,
+    total,
+)
 from clickmill.operators.skew import KeyLoad
 from clickmill.plans.quality.dimensions import fill_missing_text
 
-PRODUCT_PAGE_PREFIX = "/product/"
-
 
 def kept_total(amount: str) -> Column:
     """Aggregate: the sum of the finite amounts of the items that were not returned."""

@@ -60,3 +60,46 @@ FROM (
 ) LEFT JOIN store_products ON id = product_id
 WHERE taken >= 0 GROUP BY 1, 2
 """
+
+ABANDONED_CARTS = """
+WITH steps AS (
+    FROM web_events
+    WHERE session_id IS NOT NULL AND sequence_number IS NOT NULL AND created_at IS NOT NULL
+), carts AS (
+    SELECT DISTINCT ON (session_id) session_id, sequence_number AS cart, created_at AS carted_at
+    FROM steps WHERE event_type = 'cart' ORDER BY cart DESC, carted_at DESC
+), users AS (
+    SELECT DISTINCT ON (session_id) session_id, user_id FROM steps WHERE user_id IS NOT NULL
+    ORDER BY sequence_number DESC, user_id
+), viewed AS (
+    SELECT DISTINCT ON (session_id) session_id, p.id AS product_id, retail_price
+    FROM steps JOIN carts USING (session_id)
+    JOIN store_products p ON split_part(uri, '?', 1) = '/product/' || p.id
+    WHERE event_type = 'product' AND sequence_number < cart ORDER BY sequence_number DESC, p.id
+)
+SELECT session_id, user_id, carted_at, product_id, retail_price, EXISTS (
+    FROM store_order_items i
+    WHERE i.product_id = viewed.product_id AND i.user_id::VARCHAR = users.user_id
+        AND i.created_at BETWEEN carted_at AND carted_at + INTERVAL 168 HOUR
+) AS recovered
+FROM carts LEFT JOIN users USING (session_id) LEFT JOIN viewed USING (session_id)
+WHERE NOT EXISTS (
+    FROM steps s
+    WHERE s.session_id = carts.session_id AND event_type = 'purchase' AND sequence_number > cart
+)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH baskets AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM (
+        SELECT DISTINCT order_id, product_id FROM store_order_items
+        WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+            AND status IS DISTINCT FROM 'Cancelled'
+    )
+)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_orders,
+    count(*) / a.orders AS confidence,
+    count(*) / a.orders / (b.orders / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id, a.orders, b.orders HAVING count(*) >= 2
+"""
