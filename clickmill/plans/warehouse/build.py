@@ -10,13 +10,15 @@ from clickmill.functions.conditions import present
 from clickmill.functions.values import total
 from clickmill.operators.frames import union_labelled
 from clickmill.parallel import in_parallel
+from clickmill.plans.cleaning.clean import clean_batches
 from clickmill.plans.warehouse import marts, staging
 from clickmill.sources.tables import read_table, save_table
-from clickmill.workspace import scratch_scope
+from clickmill.workspace import materialize, scratch_scope
 
 # The columns that identify a row of each model.
 MODEL_KEYS = {
     "stg_events": ["id"],
+    "stg_event_balance": ["batch_date"],
     "stg_users": ["user_id"],
     "stg_products": ["product_id"],
     "stg_orders": ["order_id"],
@@ -43,9 +45,16 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> d
     def stage(model: Callable[[DataFrame], DataFrame], source: str) -> DataFrame:
         return store(model, read_table(spark, data_dir, source))
 
+    def stage_events() -> DataFrame:
+        with scratch_scope(spark):
+            cleaned = materialize(clean_batches(read_table(spark, data_dir, "web_events")).events)
+            staged = store(staging.stg_events, cleaned)
+            store(staging.stg_event_balance, cleaned, staged)
+        return staged
+
     events, users, products, orders, items = in_parallel(
         spark,
-        partial(stage, staging.stg_events, "web_events"),
+        stage_events,
         partial(stage, staging.stg_users, "store_users"),
         partial(stage, staging.stg_products, "store_products"),
         partial(stage, staging.stg_orders, "store_orders"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.plans.warehouse import build, history, orders
+from clickmill.plans.warehouse import build, history, order_history, orders
 from clickmill.sources.tables import read_table, save_table
 from clickmill.workspace import new_folder
 
@@ -34,6 +34,18 @@ def merge_order_updates(
     return table.read()
 
 
+def order_state_history(
+    spark: SparkSession, data_dir: str, loads: int = 2, output_root: str | None = None
+) -> DataFrame:
+    """Store every state of each order with its period of validity, merging changes in loads."""
+    table = order_history.order_history_table(spark, output_root or new_folder(spark, "warehouse"))
+    order_history.start_history(table, read_table(spark, data_dir, "store_orders"))
+    changes = read_table(spark, data_dir, "order_updates")
+    for load in range(loads):
+        order_history.merge_into_history(table, changes.where(F.pmod("change_id", loads) == load))
+    return order_history.versions(table)
+
+
 def warehouse_marts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

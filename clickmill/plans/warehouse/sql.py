@@ -1,7 +1,7 @@
 """What the warehouse loads return, in plain DuckDB SQL."""
 
 from clickmill.plans.sql_parts import EVENT_LIST, ascending
-from clickmill.schemas import EVENT_COLUMNS
+from clickmill.schemas import EVENT_COLUMNS, ORDER
 
 MERGE_EVENT_HISTORY = f"""
 SELECT DISTINCT ON (id, user_id) {EVENT_LIST},
@@ -15,3 +15,18 @@ SELECT * FROM store_orders ANTI JOIN order_updates USING (order_id)
 UNION ALL BY NAME
 (SELECT DISTINCT ON (order_id) * FROM order_updates ORDER BY changed_at DESC, change_id DESC)
 """
+
+_STATE = ", ".join(ORDER.names[1:])
+
+ORDER_STATE_HISTORY = f"""
+WITH states AS (
+    FROM store_orders UNION ALL BY NAME
+    (SELECT DISTINCT ON (order_id, changed_at) * FROM order_updates ORDER BY change_id DESC)
+), opening AS (
+    FROM (SELECT *, struct_pack({_STATE}) AS state FROM states) QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST)
+)
+SELECT order_id, (row_number() OVER by_time)::INT AS version, {_STATE},
+    changed_at AS valid_from, lead(changed_at) OVER by_time AS valid_to
+FROM opening WINDOW by_time AS (PARTITION BY order_id ORDER BY changed_at NULLS FIRST)
+"""

@@ -3,26 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.conditions import allowed, missing, names_where, present
+from clickmill.functions.conditions import holds, missing, names_where, present
+from clickmill.functions.synthetic_ids import is_synthetic
 from clickmill.functions.times import utc_date
 from clickmill.functions.values import finite, is_cancelled
 from clickmill.operators.dedupe import first_per_key
-from clickmill.plans.identity.imputation import impute_users
 from clickmill.plans.quality.dimensions import fill_missing_text
 from clickmill.plans.quality.orders import reversed_stages, skipped_stages
 from clickmill.plans.quality.users import PLAUSIBLE_AGES
-from clickmill.schemas import ALLOWED_EVENT_VALUES, EVENT_COLUMNS, GENDERS
+from clickmill.schemas import EVENT_COLUMNS, GENDERS
 
 
-def stg_events(web_events: DataFrame) -> DataFrame:
-    """The valid events with their daily synthetic users, each id once over all batches.
+def stg_events(cleaned_events: DataFrame) -> DataFrame:
+    """The cleaned events, each id once over all batches.
 
-    Among the copies of an event, one with a real user is preferred, then the earliest delivered.
-    This takes the place of the nightly deduplication, which sees one day at a time.
+    The nightly deduplication sees one day and one user at a time. Among the copies that it leaves,
+    one with a real user is preferred, then the earliest delivered.
     """
-    valid = impute_users(web_events).where(present("id") & allowed(ALLOWED_EVENT_VALUES))
+    marked = cleaned_events.withColumn("imputed", holds(is_synthetic("user_id")))
     preference = [missing("user_id"), "imputed", "batch_date", *EVENT_COLUMNS]
-    return first_per_key(valid, ["id"], preference)
+    return first_per_key(marked.where(present("id")), ["id"], preference)
+
+
+def stg_event_balance(cleaned_events: DataFrame, stg_events: DataFrame) -> DataFrame:
+    """Each day's ``cleaned`` rows, split into those ``without_id``, ``repeated`` and ``staged``."""
+    cleaned = cleaned_events.groupBy("batch_date").agg(
+        F.count("*").alias("cleaned"), F.count_if(missing("id")).alias("without_id")
+    )
+    staged = stg_events.groupBy("batch_date").agg(F.count("*").alias("staged"))
+    balance = cleaned.join(staged, "batch_date", "left").fillna(0)
+    return balance.withColumn("repeated", F.expr("cleaned - without_id - staged"))
 
 
 def stg_users(store_users: DataFrame) -> DataFrame:

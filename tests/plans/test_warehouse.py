@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.plans.warehouse import history, orders
+from clickmill.plans.cleaning.sql import CLEAN_EVENTS_BY_DAY
+from clickmill.plans.warehouse import history, order_history, orders
 from clickmill.plans.warehouse.build import MODEL_KEYS
 from clickmill.plans.warehouse.queries import warehouse_marts
-from clickmill.plans.warehouse.sql import MERGE_EVENT_HISTORY, MERGE_ORDER_UPDATES
-from clickmill.schemas import EVENT_TYPES, TRAFFIC_SOURCES
+from clickmill.plans.warehouse.sql import (
+    MERGE_EVENT_HISTORY,
+    MERGE_ORDER_UPDATES,
+    ORDER_STATE_HISTORY,
+)
 from clickmill.sources.tables import read_table
 from tests.comparison import assert_matches_sql, sql_rows
 
@@ -29,18 +33,27 @@ def test_orders_ignore_the_order_and_repetition_of_merges(spark, awkward_tables,
     assert_matches_sql(table.read(), awkward_tables, MERGE_ORDER_UPDATES)
 
 
+def test_order_history_ignores_the_order_and_repetition_of_loads(spark, awkward_tables, tmp_path):
+    table = order_history.order_history_table(spark, str(tmp_path))
+    changes = read_table(spark, awkward_tables, "order_updates")
+    for part in ("change_id >= 70", "change_id < 70", "change_id < 70"):
+        order_history.start_history(table, read_table(spark, awkward_tables, "store_orders"))
+        order_history.merge_into_history(table, changes.where(part))
+    assert_matches_sql(order_history.versions(table), awkward_tables, ORDER_STATE_HISTORY)
+
+
 def test_marts_have_sound_keys_and_agree_with_their_sources(spark, tables, tmp_path):
     report = warehouse_marts(spark, tables, str(tmp_path)).collect()
     assert {row.model for row in report} == set(MODEL_KEYS)
     assert not [row for row in report if row.null_keys or row.repeated_keys]
 
-    valid = f"""web_events WHERE id IS NOT NULL
-        AND traffic_source IN {TRAFFIC_SOURCES} AND event_type IN {EVENT_TYPES}"""
     earned = """sum(sale_price::DOUBLE) FROM store_order_items WHERE isfinite(sale_price)
         AND status IS DISTINCT FROM 'Cancelled' AND returned_at IS NULL"""
     live_orders = "count(*) FROM store_orders WHERE status IS DISTINCT FROM 'Cancelled'"
     totals = {
-        "count(*) FROM stg_events": f"count(DISTINCT id) FROM {valid}",
+        "count(*) FROM stg_events": f"count(DISTINCT id) FROM ({CLEAN_EVENTS_BY_DAY})",
+        "sum(cleaned) FROM stg_event_balance": f"count(*) FROM ({CLEAN_EVENTS_BY_DAY})",
+        "sum(staged + repeated) FROM stg_event_balance": f"count(id) FROM ({CLEAN_EVENTS_BY_DAY})",
         "sum(revenue) FROM fct_sales": earned,
         "sum(revenue) FROM dim_products": (
             f"{earned} AND product_id IN (SELECT id FROM store_products)"
