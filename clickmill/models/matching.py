@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import names_where, present
-from clickmill.functions.values import first_by, is_event, page_of
+from clickmill.functions.values import exact_id, first_by, is_event, page_of
 from clickmill.models import classifier
 from clickmill.operators.dedupe import first_per_key
 from clickmill.operators.frames import one_row_each
@@ -74,18 +74,21 @@ def match_sessions(events: DataFrame, users: DataFrame) -> DataFrame:
 def session_traits(events: DataFrame) -> DataFrame:
     """Each session's user, address, browser, place, source and department of interest.
 
-    These rarely change within a session; where they do, the smallest value stands for it.
+    These rarely change within a session; where they do, the smallest value stands for it. The
+    place is taken from one row, the most complete, so that it is one where the session was seen.
     """
     interest = F.when(is_event("department"), page_of("uri"))
-    names = ["ip_address", "browser", *PLACE, "traffic_source"]
+    gaps = sum(F.isnull(name).cast("int") for name in PLACE)
+    place = F.min(F.struct(gaps, *PLACE))
     return (
         events.where(present("session_id"))
         .groupBy("session_id")
         .agg(
             (F.count("user_id") == 0).alias("anonymous"),
-            F.min(F.col("user_id").try_cast("long")).alias("user_id"),
+            F.min(exact_id(F.col("user_id"))).alias("user_id"),
             F.min(interest).alias("interest"),
-            *(F.min(name).alias(name) for name in names),
+            *(place[name].alias(name) for name in PLACE),
+            *(F.min(name).alias(name) for name in ("ip_address", "browser", "traffic_source")),
         )
     )
 

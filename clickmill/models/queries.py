@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmill.models import churn, matching, purchase, segments
+from clickmill.models import churn, matching, purchase, recommendations, segments
 from clickmill.plans.cleaning.clean import clean_batches
 from clickmill.plans.period import RUN_DATE
 from clickmill.sources.tables import read_table, read_tables, save_table
@@ -53,3 +54,11 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
 def match_anonymous_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest registered user behind each anonymous session, with a probability."""
     return matching.match_sessions(*read_tables(spark, data_dir, "web_events", "store_users"))
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 19)
+) -> DataFrame:
+    """Ten unseen products for each known user, from their browsing in batches before ``as_of``."""
+    events, products = read_tables(spark, data_dir, "web_events", "store_products")
+    return recommendations.recommend(events.where(F.col("batch_date") < as_of), products)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.times import utc_time
 from clickmill.models import churn, matching, purchase, queries, segments
+from clickmill.plans.identity.places import PLACE
 from clickmill.sources.tables import read_table, read_tables
 from tests.builders import at, event, frame, values
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -159,3 +160,10 @@ def test_each_anonymous_session_gets_one_answer(spark, tables):
     for user_id, probability in values(matches, "user_id", "probability"):
         assert probability == 0 if user_id is None else user_id in registered
         assert 0 <= probability <= 1
+
+
+def test_a_session_keeps_one_real_place_and_an_exact_user(spark):
+    places = [("A", "Z", "2"), ("B", "Y", "1"), (None, "A", "0")]
+    rows = [event(1, "07", "s", **dict(zip(PLACE, place))) for place in places]
+    traits = matching.session_traits(frame(spark, rows))
+    assert values(traits, "user_id", *PLACE) == [(None, "A", "Z", "2")]
