@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from clickmill.cli import named_queries
 from tests.builders import plan_of
@@ -22,9 +22,20 @@ def statement_of(name: str) -> str | None:
     return getattr(beside_query, name.upper(), None)
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def checked_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stands in for ``DataFrame.write``, since a job that writes returns only a scan."""
+    assert_scalable(rows)
+    return DataFrameWriter(rows)
+
+
 def compare(spark: SparkSession, tables: str, name: str) -> None:
     result = QUERIES[name](spark, tables)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    assert_scalable(result)
     assert_matches_sql(result, tables, statement_of(name))
 
 
@@ -37,8 +48,10 @@ def comparisons(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Fut
     cases = [test.callspec.params for test in request.session.items if test.path == request.path]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, session, tables, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(session.range(0)), "write", property(checked_writer))
+        yield {name: pool.submit(compare, session, tables, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
