@@ -1,7 +1,6 @@
 """What the streaming jobs share: a file source, their start, and a guard against hot copies."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickmill.session import set_for_now
 from clickmill.sources.filesystem import FILES_OF_ANY_AGE
 
 BYTES_PER_TRIGGER = 64 * 2**30
@@ -70,26 +70,11 @@ def start(
         settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
         if run.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
-        with _set_for_now(spark, settings):
+        # A stream copies the session's settings as it starts, so they need hold only that long.
+        with set_for_now(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{root}/progress/{name}")
 
 
-@contextmanager
-def _set_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need hold only that long."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key in each batch of rows that a task reads, without a shuffle.
 
