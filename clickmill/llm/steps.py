@@ -19,6 +19,7 @@ from clickmill.llm.secret_scan import scan_secrets, train_secret_forest
 from clickmill.llm.tokens import cut_into_pieces, default_tokenizer_file
 from clickmill.operators.dedupe import dedupe_by_key
 from clickmill.operators.skew import lookup_join
+from clickmill.session import PROMPT_SHUFFLE_CLEANUP, set_for_now
 from clickmill.workspace import scratch_scope
 
 SEQUENCE_TOKENS = 1024
@@ -41,7 +42,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that share an id, the least stays. Rows without an id go.
     """
-    with scratch_scope(docs.sparkSession) as keep:
+    spark = docs.sparkSession
+    # The join's shuffle files are freed before the documents are shuffled again to be filtered.
+    with set_for_now(spark, PROMPT_SHUFFLE_CLEANUP), scratch_scope(spark) as keep:
         groups = similar_groups(docs)
         later = keep(groups.where("doc_id != component_id").select("doc_id"))
         ids_repeat = not groups.groupBy("doc_id").count().where("count > 1").isEmpty()

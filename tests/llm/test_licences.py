@@ -24,8 +24,12 @@ def test_names_are_found_wherever_their_words_are_consecutive(spark):
     def places(text: str | None) -> tuple[int, list[tuple[int, str]]]:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
         phrases = [(name.text.split(), name.label) for name in FAMILY_NAMES]
-        hits = [(n, label) for n in range(len(words)) for p, label in phrases if words[n : n + len(p)] == p]
-        return len(words), hits
+        return len(words), [
+            (n, label)
+            for n in range(len(words))
+            for phrase, label in phrases
+            if words[n : n + len(phrase)] == phrase
+        ]
 
     rows = scanned(with_clashing(documents(spark, texts), "matches", "n_words"), FAMILY_NAMES)
     found = [(row.n_words, [(match.word, match.label) for match in row.matches]) for row in rows]

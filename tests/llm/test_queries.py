@@ -24,14 +24,14 @@ def docs(spark, sample_tables):
 @pytest.mark.parametrize(
     "query, statement, learned",
     [
-        (queries.quality_verdicts, sql.BASE_STATISTICS, ["kept", "distance"]),
-        (queries.url_verdicts, sql.FITTING_URL_RULES, ["verdict", "log_ratio", "block_probability"]),
-        (queries.licence_labels, sql.LICENCE_NAMES, ["labels", "score"]),
+        (queries.quality_verdicts, sql.BASE_STATISTICS, "kept distance"),
+        (queries.url_verdicts, sql.FITTING_URL_RULES, "verdict log_ratio block_probability"),
+        (queries.licence_labels, sql.LICENCE_NAMES, "labels score"),
     ],
     ids=["quality", "urls", "licences"],
 )
 def test_the_exact_columns_match_their_sql(spark, sample_tables, query, statement, learned):
-    assert_matches_sql(query(spark, sample_tables).drop(*learned), sample_tables, statement)
+    assert_matches_sql(query(spark, sample_tables).drop(*learned.split()), sample_tables, statement)
 
 
 def test_near_duplicates_are_those_of_all_pairs(spark, sample_tables, docs):
@@ -65,8 +65,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_tables, docs):
     ids, texts = zip(*values(good, "doc_id", "text"))
     assert values(unique, "doc_id") == [ids[n] for n, _, first in by_all_pairs(texts) if n == first]
 
-    hidden = [(n, re.sub(r'(token = ")\w+', r"\1[REDACTED]", t)) for n, t in values(unique, "doc_id", "text")]
-    assert values(redacted, "doc_id", "text") == hidden != values(unique, "doc_id", "text")
+    exposed = values(unique, "doc_id", "text")
+    hidden = [(n, re.sub(r'(token = ")\w+', r"\1[REDACTED]", text)) for n, text in exposed]
+    assert values(redacted, "doc_id", "text") == hidden != exposed
     assert redacted.where("n_chars != length(text)").isEmpty()
 
     assert mixed.subtract(redacted).isEmpty() and mixed.distinct().count() < mixed.count()

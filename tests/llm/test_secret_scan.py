@@ -28,7 +28,7 @@ def secrets_in_context(random: Random) -> list[tuple[str, str]]:
         ("use {}.", "AKIA" + noise(random, string.ascii_uppercase + "234567", 16)),
         ("({})", "ghp_" + noise(random, MIXED, 36)),
         ("mysql://root:{}@db.test/shop", noise(random, MIXED, 14)),
-        ("key: {}\n", f"-----BEGIN RSA PRIVATE KEY-----\n{key_lines}\n-----END RSA PRIVATE KEY-----"),
+        ("key: {}\n", f"-----BEGIN EC PRIVATE KEY-----\n{key_lines}\n-----END EC PRIVATE KEY-----"),
     ]
 
 
