@@ -1,12 +1,13 @@
 """The command line: ``python -m clickmill <command> --help`` describes each command."""
 
 import argparse
-import importlib
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
+from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,8 @@ PARAMETER_READERS = {date: date.fromisoformat, int: int}
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``queries`` module, by name."""
-    modules = [importlib.import_module(f"{package}.queries") for package in QUERY_PACKAGES]
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -80,6 +80,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all ``QUERY_PACKAGES``, by name."""
+    return public_functions(*(import_module(f"{package}.queries") for package in QUERY_PACKAGES))
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean and publish the event files of the day before the run date."""
     day = ingest_day(spark, args.run_date, args.input, args.output, rules=_rules(args))
