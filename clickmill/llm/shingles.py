@@ -76,8 +76,8 @@ def ordered_sets(docs: DataFrame, rules: SetRules, shard_bytes: int) -> DataFram
     weight = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
     all_bytes = docs.agg(F.sum(weight)).first()[0] or 0
     shards = max(ceil(all_bytes / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    # With the partition of origin in the hash, even identical rows spread out.
-    shard = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(shards)).cast("int")
+    # Both passes over a row must find it in the same shard, so only its content may decide.
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
     texts = docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), "text")
 
     def tally(shard_rows: pa.Table) -> pa.Table:
