@@ -43,6 +43,7 @@ DICTIONARY = """
 
 _RUN = r"[\w+/.-]"
 _ASSIGNMENT = r"""[=:]>?[ \t]{0,4}["'`]?"""
+_PADDING = r"""(?:={1,2}(?!["']?[^\s"',;.)}\]]))?"""
 _CANDIDATE = "|".join(
     [
         r":(?<=://[^\s:/@]{1,64}:)[^\s:/@]{3,}+(?=@)",
@@ -50,7 +51,7 @@ _CANDIDATE = "|".join(
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s\\]++-----END [A-Z ]{0,31}-----"
         r"|(?:\s++[A-Za-z0-9+/=]{16,}+)++)",
         rf"(?<!{_RUN})(?={_RUN}{{16}})"
-        rf"(?={KEY_PREFIX}|{_RUN}*?(?:\d|[a-z][A-Z])){_RUN}+(?<!\.)(?:={{1,2}}(?![^\s\"',;.]))?",
+        rf"(?={KEY_PREFIX}|{_RUN}*?(?:\d|[a-z][A-Z])){_RUN}+(?<!\.){_PADDING}",
     ]
 )
 

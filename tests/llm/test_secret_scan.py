@@ -25,6 +25,7 @@ def secrets_in_context(random: Random) -> list[tuple[str, str]]:
         ('access_token = "{}"', noise(random, HEX, 40)),
         ("DB_PASSWORD={} and more", noise(random, HEX, 18)),
         ("{{'apiKey': '{}'}}", noise(random, MIXED, 32)),
+        ('backupServerPassword="{}"', noise(random, MIXED, 12)),
         ("use {}.", "AKIA" + noise(random, string.ascii_uppercase + "234567", 16)),
         ("({})", "ghp_" + noise(random, MIXED, 36)),
         ("mysql://root:{}@db.test/shop", noise(random, MIXED, 14)),
