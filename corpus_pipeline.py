@@ -5,9 +5,14 @@ folder and read back as the next stage's ``docs``, so no stage is computed twice
 executor costs only its running tasks.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.llm import steps
+from clickmill.llm.packing import assemble_sequences
+from clickmill.session import build_session
 from clickmill.sources.tables import read_table
 from clickmill.workspace import materialize, scratch_scope
 
@@ -54,3 +59,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store one row of token ids per sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder or URI that holds documents.parquet")
+    parser.add_argument("sequences", help="new folder for the packed sequences")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, args.tables)).write.parquet(args.sequences)
+
+
+if __name__ == "__main__":
+    main()
