@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickmill.llm import queries, sql
+from clickmill.llm.__main__ import main
 from clickmill.sources.tables import read_table
 from clickmill.workspace import materialize
 from tests.builders import frame, values
@@ -47,6 +48,13 @@ def test_toxicity_on_held_out_labels(spark, large_tables):
     assert flagged[1] >= 0.85 and flagged[0] <= 0.02
 
 
+def test_a_query_runs_from_the_command_line(spark, sample_tables, tmp_path):
+    main(["chat_examples", "--input", sample_tables, "--save", str(tmp_path / "examples")])
+    replies = read_table(spark, sample_tables, "conversations").where("role = 'assistant'")
+    examples = spark.read.parquet(str(tmp_path / "examples"))
+    assert examples.where("trainable").count() == replies.count()
+
+
 def stage_results(spark, docs, data_dir: str = "") -> list:
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
@@ -86,7 +94,8 @@ def test_the_pipeline_takes_odd_rows(spark, docs):
 
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).isEmpty()
 
 
 @pytest.mark.parametrize("query", [queries.mixed_documents, queries.packed_pieces])
