@@ -1,11 +1,11 @@
-"""An exact self-join on the Jaccard similarity of word shingles, reported as groups.
+"""An exact self-join on the Jaccard similarity of word shingles, as groups or as pairs.
 
 Documents with equal sets become one node. Each node is posted under the signatures of its prefix
 (see ``prefixes``), and nodes that share a signature are verified on their whole sets.
 
 A group of near copies shares its signatures, so pairing all holders would cost the square of the
-group. Instead each is first verified against the signature's most central holder, which joins up
-such a group with a few comparisons per member. Afterwards only holders that are still in
+group. To find groups, each is first verified against the signature's most central holder, which
+joins up such a group with a few comparisons per member. Afterwards only holders that are still in
 different components are paired. No link that could change a component is missed.
 """
 
@@ -40,35 +40,59 @@ def similar_groups(
     fewer and fuller messages, so a large corpus should get as much as its executors allow.
     """
     with scratch_scope(docs.sparkSession) as keep:
-        sets = materialize(ordered_sets(docs, rules, shard_bytes))
-        may_link = F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
-        linkable = sets.where(may_link)
-        firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node")))
-        members = materialize(_keep_one_set_each(lookup_join(linkable, firsts, ["digest"])))
-        nodes = members.where("doc_id = node").withColumnRenamed("n_shingles", "size")
+        members, nodes = _members_and_nodes(docs, rules, shard_bytes)
+        grouped = with_component(members, smallest_reachable(_spanning_links(nodes, rules)))
+        return keep(grouped.selectExpr("doc_id", "n_shingles", "component AS component_id"))
 
-        components = smallest_reachable(_spanning_links(nodes, rules))
-        linked = with_component(members.select("doc_id", "n_shingles", "node"), components)
-        alone = sets.where(~may_link).withColumn("component", F.col("doc_id"))
-        columns = ["doc_id", "n_shingles", F.col("component").alias("component_id")]
-        return keep(linked.select(*columns).unionByName(alone.select(*columns)))
 
+def similar_pairs(
+    docs: DataFrame, rules: SetRules = SetRules(), shard_bytes: int = 8 << 20
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different sets, and which documents have each set.
+
+    The first table has ``node``, a greater ``neighbour`` and their ``similarity``. The second has
+    each row's ``doc_id``, ``n_shingles`` and ``node``, the least id with the same set. Odd rows
+    fare as in ``similar_groups``, which is to be preferred where near copies are many, since all
+    their pairs are links.
+    """
+    with scratch_scope(docs.sparkSession) as keep:
+        members, nodes = _members_and_nodes(docs, rules, shard_bytes)
+        posted = _postings(nodes, rules).drop("centrality")
+        candidates = _paired(posted, posted).where("node < neighbour")
+        return keep(_verified(candidates, nodes, rules)), keep(members)
+
+
+def _members_and_nodes(
+    docs: DataFrame, rules: SetRules, shard_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document with its ``node``, and the set of each node that could have a link."""
+    sets = materialize(ordered_sets(docs, rules, shard_bytes))
+    may_link = F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
+    alike = (F.first(name).alias(name) for name in ("shared", "class_sizes", "centrality"))
+    nodes = materialize(
+        sets.where(may_link)
+        .groupBy("digest", F.col("n_shingles").alias("size"))
+        .agg(F.min("doc_id").alias("node"), *alike)
+    )
+    digests = sets.select("doc_id", "n_shingles", "digest")
+    copies = lookup_join(digests.where(may_link), nodes.select("digest", "node"), ["digest"])
+    alone = digests.where(~may_link).withColumn("node", F.col("doc_id"))
+    return materialize(copies.unionByName(alone).drop("digest")), nodes
 
-def _keep_one_set_each(members: DataFrame) -> DataFrame:
-    shared = F.when(F.col("doc_id") == F.col("node"), F.col("shared"))
-    return members.withColumn("shared", shared).drop("digest")
+
+def _postings(nodes: DataFrame, rules: SetRules) -> DataFrame:
+    return materialize(nodes.drop("digest").mapInArrow(partial(postings, rules=rules), POSTINGS))
 
 
 def _spanning_links(nodes: DataFrame, rules: SetRules) -> DataFrame:
     """Pairs of ``node`` and ``neighbour`` with the same components as all similar pairs."""
-    sets = nodes.select("node", "size", "shared", "class_sizes", "centrality")
-    posted = _with_hubs(materialize(sets.mapInArrow(partial(postings, rules=rules), POSTINGS)))
-    spokes = posted.where(_sizes_fit()).select("node", "neighbour")
-    joined_up = materialize(connected_components(_verified(spokes, nodes, rules)))
+    posted = _with_hubs(_postings(nodes, rules))
+    spokes = _verified(posted.where(_sizes_fit()), nodes, rules)
+    joined_up = materialize(connected_components(spokes))
 
     others = posted.where("holders > 2").select("signature", "node", "size", "max_partner")
     across = _pairs_across_components(materialize(with_component(others, joined_up)))
-    return _verified(across, nodes, rules).union(joined_up)
+    return _verified(across, nodes, rules).drop("similarity").union(joined_up)
 
 
 def _with_hubs(posted: DataFrame) -> DataFrame:
@@ -106,16 +130,15 @@ def _pairs_across_components(posted: DataFrame) -> DataFrame:
         .drop("components")
     )
     holders = materialize(lookup_join(posted, mixed, ["signature"], "inner"))
-    strays = holders.where("component != largest").select(
-        "signature",
-        F.col("node").alias("neighbour"),
-        *(F.col(name).alias(f"neighbour_{name}") for name in ("size", "max_partner", "component")),
-    )
-    return (
-        lookup_join(holders, strays, ["signature"], "inner")
-        .where(F.expr("component = largest OR component < neighbour_component") & _sizes_fit())
-        .select("node", "neighbour")
-    )
+    strays = holders.where("component != largest").drop("largest")
+    return _paired(holders, strays).where("component = largest OR component < neighbour_component")
+
+
+def _paired(posted: DataFrame, others: DataFrame) -> DataFrame:
+    """Each posting with the ``others`` of its signature whose sizes fit, as its ``neighbour``."""
+    names = {name: f"neighbour_{name}" for name in others.columns if name != "signature"}
+    neighbours = others.withColumnsRenamed(names | {"node": "neighbour"})
+    return lookup_join(posted, neighbours, ["signature"], "inner").where(_sizes_fit())
 
 
 def _sizes_fit() -> Column:
@@ -124,11 +147,12 @@ def _sizes_fit() -> Column:
 
 def _verified(candidates: DataFrame, nodes: DataFrame, rules: SetRules) -> DataFrame:
     """The distinct candidate pairs whose whole sets are similar."""
-    pairs = joined = materialize(candidates.distinct())
+    pairs = joined = materialize(candidates.select("node", "neighbour").distinct())
     for end in ("neighbour", "node"):
         sets = nodes.select("node", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared")
         joined = KeyLoad(pairs, [end]).join(joined, sets, "inner", bound=nodes)
     common = F.size(F.array_intersect("node_shared", "neighbour_shared")).cast("long")
     both_sizes = F.col("node_size") + F.col("neighbour_size")
     similar = (100 + rules.percent) * common >= rules.percent * both_sizes
-    return joined.where(similar).select("node", "neighbour")
+    similarity = (common / (both_sizes - common)).alias("similarity")
+    return joined.where(similar).select("node", "neighbour", similarity)

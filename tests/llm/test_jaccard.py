@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from clickmill.llm.jaccard import similar_groups
+from clickmill.llm.jaccard import similar_groups, similar_pairs
 from clickmill.llm.prefixes import signatures
 from clickmill.llm.shingles import SetRules
 from tests.builders import frame, values
@@ -67,6 +67,19 @@ def test_groups_are_those_of_all_pairs(spark, rules, as_on_a_cluster):
     assert values(found, *RESULT) == by_all_pairs(texts, rules)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = families(Random(2))
+    sets = [shingles(text, 5) for text in texts]
+    nodes = [sets.index(own) for own in sets]
+    pairs, members = similar_pairs(documents(spark, texts), SetRules(class_limits=(5, 20)))
+    assert values(members, "doc_id", "node") == list(enumerate(nodes))
+    assert values(pairs, "node", "neighbour", "similarity") == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(nodes)), 2)
+        if similar(sets[a], sets[b], 75)
+    ]
+
+
 @pytest.mark.parametrize("percent", [30, 75, 100])
 def test_similar_sets_share_a_signature_that_admits_both(percent):
     random, rules = Random(percent), SetRules(percent=percent, class_limits=(3, 12))
