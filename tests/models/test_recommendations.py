@@ -12,15 +12,15 @@ from tests.builders import event, frame, values
 def test_taste_outweighs_popularity_and_nothing_seen_returns(spark):
     catalogue = [(n, "hats" if n < 9 else None) for n in range(11)]
     views = [("fan", n) for n in range(8)] + [("all", n) for n in range(11)] + [("lost", 99)]
-    views += [(f"u{n}", 9) for n in range(2)]
+    views.append(("other", 9))
     events = [event(1, user, "s", event_type="product", uri=f"/product/{n}") for user, n in views]
     found = recommend(frame(spark, events * 2), frame(spark, catalogue, "id long, category string"))
-    assert values(found.where("user_id NOT LIKE 'u%'"), *found.columns) == [
+    assert values(found.where("user_id != 'other'"), *found.columns) == [
         ("fan", 1, 8),
         ("fan", 2, 9),
         ("fan", 3, 10),
     ]
-    assert values(found.where("user_id = 'u0'"), "position") == list(range(1, 11))
+    assert values(found.where("user_id = 'other'"), "position") == list(range(1, 11))
 
 
 def test_later_views_are_hit_more_often_than_by_popularity(spark, large_tables):
