@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.columns import let, or_empty
+from clickmill.operators.skew import shuffle_partitions
+
+EXAMPLES_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ def expand_conversations(
     A null role or text is empty. Turns without a number come last, ties go by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Other columns are
     ignored, and no rows give no examples. As an example holds its whole context, a conversation
-    has to fit in one row; its examples are built one at a time.
+    has to fit in one row; the examples of a long one are built by many tasks.
     """
     role, text = or_empty("role"), or_empty("text")
     in_order = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
@@ -95,13 +98,16 @@ def expand_conversations(
         end = F.struct((place + 1).alias("n_turns"), trainable.alias("trainable"))
         return F.when(trainable | (place + 1 == F.size("turns")), end)
 
-    examples = conversations.select(
+    ends = F.array_compact(F.transform("turns", ending))
+    prepared = conversations.select(
         "conv_id",
         F.transform("turns", marked).alias("marked"),
-        F.array_compact(F.transform("turns", ending)).alias("ends"),
-    ).select("conv_id", "marked", F.posexplode("ends").alias("example", "end"))
+        F.transform(ends, lambda end, at: end.withField("example", at)).alias("ends"),
+        F.size("turns").alias("all_turns"),
+    )
+    examples = _spread_long_ones(prepared).select("conv_id", "marked", F.inline("ends"))
 
-    n_turns, trainable = F.col("end.n_turns"), F.col("end.trainable")
+    n_turns, trainable = F.col("n_turns"), F.col("trainable")
     markup = F.length(template.header(F.lit(trained_role))) + len(template.closing)
     reply = F.when(trainable, F.length(F.element_at("marked", n_turns)) - markup).otherwise(0)
 
@@ -114,6 +120,20 @@ def expand_conversations(
     return examples.select("conv_id", "example", n_turns, F.inline(let(context, masked)), trainable)
 
 
+def _spread_long_ones(conversations: DataFrame) -> DataFrame:
+    """Deal out the examples of long conversations in blocks, as their total size is quadratic."""
+    is_long = F.col("all_turns") > 2 * EXAMPLES_PER_BLOCK
+    firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_BLOCK))
+    blocks = (
+        conversations.where(is_long)
+        .withColumn("first", F.explode(firsts))
+        .withColumn("ends", F.slice("ends", "first", EXAMPLES_PER_BLOCK))
+        .withColumn("marked", F.slice("marked", 1, F.element_at("ends", -1)["n_turns"]))
+        .repartition(shuffle_partitions(conversations), "conv_id", "first")
+    )
+    return conversations.where(~is_long).union(blocks.drop("first"))
+
+
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit formatted examples: per conversation, digests of what their texts and masks hold.
 

@@ -79,9 +79,10 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat and thin documents so that each ``source`` has its target share, in random order.
 
-    Shares are of the summed ``size``, by default the characters of ``text``. They follow
-    ``weights``, in which an unlisted source has none, or else each source's size to the power of
-    1 / ``temperature``. The output is ``epochs`` times as large as the input, in expectation.
+    Shares are of the summed ``size``, by default the characters of ``text``. They are in
+    proportion to the ``weights`` of the sources that occur, where an unlisted one has none, or else
+    to each source's size to the power of 1 / ``temperature``. The output is ``epochs`` times as
+    large as the input, in expectation.
 
     Returns all input columns and, if ``annotate``, ``target_weight``, ``rate``, ``copy`` (from 0)
     and ``shuffle_key``, which replace any of those names. Partitions and rows ascend by that key.

@@ -139,6 +139,7 @@ def _fit(examples: DataFrame, trees: int, depth: int) -> PipelineModel:
     examples = examples.sortWithinPartitions("doc_id")
     calibrating = F.pmod(F.hash("doc_id"), F.lit(CALIBRATE_ONE_IN)) == 0
     for_trees, for_calibration = examples.where(~calibrating), examples.where(calibrating)
+    # Only a handful of examples can leave either part without one of the labels.
     if examples.select(calibrating, "label").distinct().count() < 4:
         for_trees = for_calibration = examples
     boosted = GBTClassifier(

@@ -36,6 +36,7 @@ def test_any_turns_can_be_read_back_and_none_can_forge_a_marker(spark):
     roles = ["user", "assistant", "assistant", None, "<|im_sep|>\n\\"]
     said = [[(random.choice(roles), hostile()) for _ in range(1 + n % 7)] for n in range(150)]
     said.append([("assistant", text) for text in ODD_TEXTS])
+    said.append([(random.choice(roles), hostile()) for _ in range(300)])
     rows = [(c, n, *turn) for c, turns in enumerate(said) for n, turn in enumerate(turns)]
     examples = expand_conversations(with_clashing(frame(spark, rows, TURN), "turns", "example"))
 

@@ -17,13 +17,15 @@ from tests.llm.corpus import ODD_TEXTS, components, documents, lower, prose, wit
 RESULT = ("doc_id", "n_shingles", "component_id")
 
 
-def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
+def shingles(text: str | None, width: int) -> set[str]:
     words = words_of(lower(text))
-    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    count = max(len(words) - width + 1, bool(words))
+    return {" ".join(words[at : at + width]) for at in range(count)}
 
 
 def similar(a: set, b: set, percent: int) -> bool:
-    return bool(a) and 100 * len(a & b) >= percent * len(a | b)
+    common = len(a & b)
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
 
 def by_all_pairs(texts: list[str | None], rules: SetRules = SetRules()) -> list[tuple]:
