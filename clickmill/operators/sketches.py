@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # 2^14 registers take at most 16 KB and give a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# A KLL sketch of this size holds about 100 KB and misses a rank by under 0.1% of the values.
+QUANTILE_SKETCH_SIZE = 4096
+
 # Sketches are merged in this many groups first, so that no task merges those of all others.
 MERGE_GROUPS = 256
 

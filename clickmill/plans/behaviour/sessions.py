@@ -11,6 +11,7 @@ from clickmill.functions.times import seconds_between
 from clickmill.functions.values import first_by, is_event
 from clickmill.operators.frames import one_row_each
 from clickmill.operators.ordering import max_before, scan_groups, sum_before
+from clickmill.operators.sketches import QUANTILE_SKETCH_SIZE, merge_group
 from clickmill.workspace import materialize
 
 TIMELINE_ORDER = ("sequence_number", "id", "created_at", "user_id", "event_type", "uri")
@@ -71,7 +72,7 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
 def size_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the events and seconds per session, for anonymous and identified sessions.
 
-    Each value is one that was measured, and its rank is off by at most 0.01% of the sessions.
+    Each value is one that was measured, and its rank is off by about 0.1% of the sessions at most.
     """
     sizes = (
         events.where(present("session_id", "created_at"))
@@ -89,17 +90,19 @@ def size_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
             seconds_between(F.min("start"), F.max("end")).alias("seconds"),
         )
     )
-    fractions = [percentile / 100 for percentile in percentiles]
     per_percentile = one_row_each(
-        {"percentile": percentile, "sessions": F.col("sessions"), "value": F.col("values")[i]}
-        for i, percentile in enumerate(percentiles)
+        {
+            "percentile": percentile,
+            "sessions": F.kll_sketch_get_n_double("sketch"),
+            "value": F.kll_sketch_get_quantile_double("sketch", F.lit(percentile / 100)),
+        }
+        for percentile in percentiles
     )
     return (
         sizes.unpivot("identified", ["events", "seconds"], "measure", "value")
+        .groupBy("identified", "measure", merge_group())
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("identified", "measure")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.percentile_approx("value", fractions, accuracy=10_000).alias("values"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .select("identified", "measure", per_percentile)
     )
