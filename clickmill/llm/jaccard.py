@@ -36,8 +36,9 @@ def similar_groups(
     component. Rows that share an id each get a result, and count as one document when linked.
     Other columns are ignored, and no rows give no rows.
 
-    A task's Python worker needs about 25 times ``shard_bytes`` of memory. Larger shards mean
-    fewer and fuller messages, so a large corpus should get as much as its executors allow.
+    Texts are read whole, however long, and twice, so ``docs`` should be a stored table. A task's
+    Python worker needs up to 25 times ``shard_bytes`` of memory. Larger shards mean fewer and
+    fuller messages, so a large corpus should get as much as its executors allow.
     """
     with scratch_scope(docs.sparkSession) as keep:
         members, nodes = _members_and_nodes(docs, rules, shard_bytes)

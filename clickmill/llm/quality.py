@@ -47,9 +47,10 @@ def judge_quality(
     passes the base rules and lies within the distance that all but ``false_alarms`` of a normal
     sample would. Up to 1 - ``support`` of a group may be junk without bending its estimate.
 
-    A null text is empty and fails the base rules. A null in ``by`` is a value like any other.
-    Small groups are judged mostly by the whole table. Repeated rows each count and each get a
-    verdict, other columns are ignored, and no rows give no rows.
+    Texts are read whole, however long. A null text is empty and fails the base rules. A null id or
+    ``by`` column is a value like any other. Small groups are judged mostly by the whole table.
+    Repeated rows each count and each get a verdict, other columns are ignored, and no rows give no
+    rows.
     """
     group = F.xxhash64(F.to_json(F.struct(*by))).alias("group")
     counts = materialize(docs.select("doc_id", group, text_statistics(or_empty("text"))))

@@ -1,8 +1,8 @@
 """Steps of a corpus pipeline: the operators' decisions, applied to a table of documents.
 
-A document has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. Each step treats null,
-empty and long texts as its operator does, carries further columns along, and turns no rows into
-no rows.
+A document has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. Each step reads texts
+whole, however long, and turns no rows into no rows. All but packing carry further columns along,
+whatever their names.
 """
 
 from pyspark.sql import DataFrame
@@ -29,8 +29,8 @@ END_OF_DOCUMENT = 2
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep.
 
-    Rows that share an id all go if one is rejected. Rows without an id go too, since no verdict
-    can name them.
+    Null and empty texts go. Repeated rows stay or go together, and rows that share an id all go if
+    one is rejected. Rows without an id go too, since no verdict can name them.
     """
     with scratch_scope(docs.sparkSession) as keep:
         rejected = keep(judge_quality(docs).where("NOT kept").select("doc_id"))
@@ -40,7 +40,8 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Of each group of near duplicates, the document with the least id.
 
-    Of rows that share an id, the least stays. Rows without an id go.
+    Null and blank texts are like no other, and stay. Of rows that share an id, the least stays.
+    Rows without an id go.
     """
     spark = docs.sparkSession
     # The join's shuffle files are freed before the documents are shuffled again to be filtered.
@@ -48,13 +49,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
         groups = similar_groups(docs)
         later = keep(groups.where("doc_id != component_id").select("doc_id"))
         ids_repeat = not groups.groupBy("doc_id").count().where("count > 1").isEmpty()
-    firsts = _without(docs, later)
-    return dedupe_by_key(firsts, ["doc_id"]) if ids_repeat else firsts
+    return _without(docs, later, once_each=ids_repeat)
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    alike = ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    return lookup_join(docs.where("doc_id IS NOT NULL"), alike, ["doc_id"], "left_anti")
+def _without(docs: DataFrame, ids: DataFrame, once_each: bool = False) -> DataFrame:
+    named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), *set_aside(docs))
+    kept = lookup_join(named, ids.select(F.col("doc_id").cast("long")), ["doc_id"], "left_anti")
+    return (dedupe_by_key(kept, ["doc_id"]) if once_each else kept).select(*restored(docs, []))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -64,7 +65,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """All documents, with credentials replaced in ``text`` and ``n_chars`` counted anew."""
+    """All documents, with credentials replaced in ``text`` and ``n_chars`` counted anew.
+
+    Every row stays, repeated or without an id. A null text stays null, and its ``n_chars`` is null.
+    """
     scanned = find_secrets(docs.select(*set_aside(docs), "text", "source"))
     changed = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
     redacted = scanned.withColumns(changed).select(*restored(docs, list(changed)))
@@ -72,14 +76,21 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mix_by_temperature(docs: DataFrame, annotate: bool = False) -> DataFrame:
-    """Mix to weights that go with the root of each source's ``n_chars``. Copies keep their id."""
+    """Mix to weights that go with the root of each source's ``n_chars``.
+
+    Copies keep their id. A null source is a source, and a null or zero ``n_chars`` counts as 1.
+    """
     return mix_sources(docs, temperature=2.0, size=F.col("n_chars"), annotate=annotate)
 
 
 def pack_documents(
     docs: DataFrame, keep_ids: bool = True, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """The pieces of all documents, each with the CRC-32 of its ids and its place in a sequence."""
+    """The pieces of all documents, each with the CRC-32 of its ids and its place in a sequence.
+
+    Each row is packed by itself, so the copies of a document repeat its ``doc_id`` and ``piece``.
+    A null or empty text is one piece that holds just the end of the document.
+    """
     tokenizer_file = tokenizer_file or default_tokenizer_file()
     pieces = cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids"))

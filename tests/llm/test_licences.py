@@ -7,6 +7,7 @@ import pytest
 
 from clickmill.llm.licence_templates import FAMILY_NAMES, TEMPLATES, Template
 from clickmill.llm.licences import scan_licences
+from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, documents, lower, prose, with_clashing
 
 
@@ -63,5 +64,6 @@ def test_a_phrase_must_be_part_of_its_template(spark):
         scan_licences(documents(spark, []), [Template("x", "some words", ("other",))])
 
 
-def test_no_rows(spark):
+def test_a_row_of_nulls_and_no_rows(spark):
+    assert scanned(frame(spark, [(None, None)], "doc_id long, text string")) == [(None, 0, [])]
     assert scanned(documents(spark, [])) == []

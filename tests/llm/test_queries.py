@@ -82,14 +82,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_tables, docs):
     assert values(packed.where("piece = 0"), "doc_id") == values(mixed, "doc_id")
 
 
-def test_the_pipeline_takes_odd_rows(spark, docs):
+def test_each_stage_takes_odd_rows(spark, docs):
     sound = [tuple(row) for row in docs.orderBy("doc_id").take(40)]
     odd = [(-1 - n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
-    table = frame(spark, [*sound * 2, *odd, (None, *sound[0][1:])], DOCUMENT)
-    good, unique, *_ = stage_results(spark, with_clashing(table, "kept", "findings", "copy", "ids"))
-    ids = values(unique, "doc_id")
-    assert ids == sorted(set(ids)) and len(ids) > 20
-    assert good.where("doc_id IS NULL OR doc_id < 0").isEmpty()
+    rows = [*sound * 2, *odd, (None, *sound[0][1:]), (None,) * 5]
+    names = "kept", "findings", "copy", "ids", "_salt", "_place", "_own0", "a.b"
+    table = with_clashing(frame(spark, rows, DOCUMENT), *names)
+    results = [materialize(stage(spark, table, "")) for _, stage in corpus_pipeline.STAGES]
+    assert all(result.dtypes == table.dtypes for result in results[:-1])
+
+    good, unique, redacted, mixed = (values(result, "doc_id") for result in results[:-1])
+    assert good[::2] == good[1::2] and len(good) > 40 and good[0] >= 0
+    assert unique == sorted(set(unique)) and unique[: len(odd)] == list(range(-len(odd), 0))
+    assert redacted == values(table, "doc_id") == values(results[-1].where("piece = 0"), "doc_id")
+    assert mixed and results[3].subtract(table).isEmpty()
 
 
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):

@@ -48,6 +48,8 @@ def test_odd_texts_get_scores_and_long_ones_are_read_to_their_end(spark, model):
     *odd, abusive = (score for _, score in values(model.score(docs), "doc_id", "score"))
     assert odd[: len(ODD_TEXTS)] * 2 == odd and all(0 <= score < 0.5 for score in odd)
     assert 0.5 <= abusive <= 1
+    nulls = frame(spark, [(None, None)], "doc_id long, text string")
+    assert model.score(nulls).collect() == [(None, odd[0])]
     assert model.score(documents(spark, [])).isEmpty()
 
 
