@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the cluster's shared
 folder and read back as the next stage's ``docs``, so no stage is computed twice and a lost
 executor costs only its running tasks.
+
+Every stage takes nulls, empty and long texts, repeated rows, further columns and empty tables. The
+step that it calls says what becomes of each.
 """
 
 import argparse
