@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ from clickmill.workspace import materialize, scratch_scope
 
 # One training document in so many is kept from the trees, to calibrate them.
 CALIBRATE_ONE_IN = 4
+# The calibration is a staircase. This part of a score is the trees' own, to order each step.
+UNCALIBRATED_PART = 0.01
 TRAINING_ROWS_PER_TASK = 50_000
 
 
@@ -50,7 +52,9 @@ class ToxicityModel:
         if self.calibrated_trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
         features = _features(_texts(docs), self.lexicon, self.base_rate)
-        return self.calibrated_trees.transform(features).select("doc_id", "score")
+        calibrated, own = F.col("score"), vector_to_array(F.col("probability"))[1]
+        score = calibrated + UNCALIBRATED_PART * (own - calibrated)
+        return self.calibrated_trees.transform(features).select("doc_id", score.alias("score"))
 
 
 def train_toxicity(
@@ -58,8 +62,8 @@ def train_toxicity(
     labels: DataFrame,
     max_rows: int = 40_000,
     max_terms: int = 50_000,
-    trees: int = 20,
-    depth: int = 3,
+    trees: int = 12,
+    depth: int = 2,
 ) -> ToxicityModel:
     """Fit a model to ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) and the texts in ``docs``.
 
@@ -143,7 +147,7 @@ def _fit(examples: DataFrame, trees: int, depth: int) -> PipelineModel:
     if examples.select(calibrating, "label").distinct().count() < 4:
         for_trees = for_calibration = examples
     boosted = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=0
+        maxIter=trees, maxDepth=depth, stepSize=0.15, minInstancesPerNode=5, seed=0
     ).fit(for_trees)
     isotonic = IsotonicRegression(
         featuresCol="rawPrediction", featureIndex=1, predictionCol="score"
