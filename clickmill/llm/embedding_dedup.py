@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.llm.columns import let
 from clickmill.llm.lattice import LatticeIndex, design_index
 from clickmill.llm.links import smallest_reachable, with_component
 from clickmill.llm.vector_tasks import TILE_LINKS, link_tiles, with_cells
@@ -92,13 +93,12 @@ def _lay_out(nodes: DataFrame, threshold: float, block_rows: int) -> tuple[DataF
     The blocks of a crowded cell hold either its largest clique, the core, or others, the rim. A
     tile pairs a rim block with any block, so the core is never compared with itself.
     """
-    entries = nodes.drop("digest").withColumn("cell", F.explode("cells"))
-    crowded = materialize(entries.groupBy("cell").count().where(F.col("count") > block_rows))
+    places = nodes.select("node", F.explode("cells").alias("cell"))
+    crowded = materialize(places.groupBy("cell").count().where(F.col("count") > block_rows))
     load = KeyLoad(crowded, ["cell"], "count")
-    cliques = _cliques(entries, crowded, load, threshold)
-    entries = lookup_join(nodes.drop("digest"), cliques.drop("copies"), ["node"]).withColumn(
-        "cell", F.explode("cells")
-    )
+    cliques = _cliques(nodes, load.join(places, crowded, "inner"), threshold)
+    with_cliques = lookup_join(nodes.drop("digest"), cliques.drop("copies"), ["node"])
+    entries = with_cliques.withColumn("cell", F.explode("cells"))
 
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
     core_rows = F.zeroifnull(largest["count"])
@@ -128,32 +128,30 @@ def _lay_out(nodes: DataFrame, threshold: float, block_rows: int) -> tuple[DataF
     return cliques, tiles
 
 
-def _cliques(entries: DataFrame, crowded: DataFrame, load: KeyLoad, threshold: float) -> DataFrame:
-    """Each node near the mean of a crowded cell, with the most crowded such cell as ``clique``."""
+def _cliques(nodes: DataFrame, crowded_places: DataFrame, threshold: float) -> DataFrame:
+    """Group nodes by their most crowded cell, as ``clique``, and keep those near their mean."""
+    most_crowded = F.max(F.struct("count", "cell"))["cell"].alias("clique")
+    proposed = materialize(crowded_places.groupBy("node").agg(most_crowded))
     vector = F.col("embedding").cast("array<double>")
-    units = (
-        load.join(entries.drop("cells"), crowded, "inner")
-        .withColumn("norm", F.explode(F.array(F.sqrt(_dot(vector, vector)))))
-        .where(F.col("norm").between(1e-100, 1e100))
-        .withColumn("unit", F.transform(vector, lambda x: F.try_divide(x, "norm")))
-    )
+
+    def scaled(norm: Column) -> Column:
+        return F.when(norm.between(1e-100, 1e100), F.transform(vector, lambda x: x / norm))
+
+    unit = let(F.sqrt(_dot(vector, vector)), scaled).alias("unit")
+    units = materialize(nodes.join(proposed, "node").select("node", "copies", "clique", unit))
     centres = materialize(
-        units.select("cell", F.posexplode("unit"))
-        .groupBy("cell", "pos")
+        units.select("clique", F.posexplode("unit"))
+        .groupBy("clique", "pos")
         .agg(F.avg("col").alias("mean"))
-        .groupBy("cell")
+        .groupBy("clique")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
     )
     # The margin keeps rounding errors from admitting a pair just below the threshold.
     half_angle_cosine = sqrt((1 + threshold) / 2) + 1e-9
     centre = F.col("centre")
     near = _dot(F.col("unit"), centre) > half_angle_cosine * F.sqrt(_dot(centre, centre))
-    return materialize(
-        load.join(units, centres, "inner")
-        .where(near)
-        .groupBy("node", "copies")
-        .agg(F.max(F.struct("count", "cell"))["cell"].alias("clique"))
-    )
+    members = lookup_join(units, centres, ["clique"], "inner").where(near)
+    return materialize(members.select("node", "copies", "clique"))
 
 
 def _clique_links(cliques: DataFrame) -> DataFrame:
