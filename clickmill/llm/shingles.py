@@ -11,7 +11,6 @@ which can change their place in the order but loses none of them.
 """
 
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -24,9 +23,10 @@ from clickmill.llm.words import (
     ASCII_LOWER,
     distinct,
     look_up,
-    offsets_of,
+    packed_integers,
     run_starts,
     split_words,
+    text_bytes,
     text_slices,
 )
 
@@ -36,9 +36,6 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 # What a document weighs in a shard besides its text.
 _ROW_BYTES = 64
 
-_TALLIES = pa.schema(
-    {"receiver": pa.int32(), "sender": pa.int32(), "cells": pa.binary(), "counts": pa.binary()}
-)
 _TALLIES_DDL = "receiver int, sender int, cells binary, counts binary"
 _SETS_DDL = (
     "doc_id long, n_shingles long, digest binary, shared array<long>, class_sizes array<int>,"
@@ -121,32 +118,21 @@ def _tally(rows: pa.Table, rules: SetRules, shards: int) -> pa.Table:
     cells = np.sort(_cells(np.concatenate(shingle_sets(rows, rules.shingle_words)), shards))
     runs = run_starts(cells)
     cells, counts = cells[runs[:-1]], np.diff(runs)
-    cuts = run_starts(cells >> 32)
-    message = partial(_message, sender=rows["shard"][0].as_py())
-    parts = zip(cuts, cuts[1:])
-    messages = [message(int(cells[a] >> 32), cells[a:b], counts[a:b]) for a, b in parts]
-    return pa.Table.from_pylist(messages, _TALLIES)
+    return _messages(rows["shard"][0].as_py(), cells >> 32, cells, counts)
 
 
 def _reply(tallies: pa.Table) -> pa.Table:
     """A counter's answer to each shard: the totals of its cells that are above one."""
-    cells, counts, cuts = _unpack(tallies)
+    shards, cells, counts = _unpack(tallies)
     _, places = np.unique(cells, return_inverse=True)
     totals = np.bincount(places, counts)[places]
-    message = partial(_message, sender=tallies["receiver"][0].as_py())
-    replies = []
-    for shard, start, end in zip(tallies["sender"].to_pylist(), cuts, cuts[1:]):
-        shared = start + np.flatnonzero(totals[start:end] > 1)
-        if len(shared):
-            replies.append(message(shard, cells[shared], totals[shared]))
-    return pa.Table.from_pylist(replies, _TALLIES)
+    shared = totals > 1
+    return _messages(tallies["receiver"][0].as_py(), shards[shared], cells[shared], totals[shared])
 
 
 def _order(rows: pa.Table, replies: pa.Table, rules: SetRules, shards: int) -> pa.Table:
-    replies = replies.sort_by("sender")
-    cells, totals, cuts = _unpack(replies)
-    counters = np.repeat(replies["sender"].to_numpy().astype(np.uint64), np.diff(cuts))
-    known, totals = counters << 32 | cells, np.append(totals, 1)
+    counters, cells, totals = _unpack(replies.sort_by("sender"))
+    known, totals = counters.astype(np.uint64) << 32 | cells, np.append(totals, 1)
 
     def describe(shingles: np.ndarray) -> dict:
         counts = totals[look_up(known, _cells(shingles, shards))]
@@ -176,20 +162,27 @@ def _order(rows: pa.Table, replies: pa.Table, rules: SetRules, shards: int) -> p
     return pa.Table.from_pylist(described, schema).add_column(0, "doc_id", rows["doc_id"])
 
 
-def _message(receiver: int, cells: np.ndarray, counts: np.ndarray, sender: int) -> dict:
-    return {
-        "receiver": receiver,
-        "sender": sender,
-        "cells": cells.astype(np.uint32).tobytes(),
-        "counts": np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes(),
-    }
+def _messages(
+    sender: int, receivers: np.ndarray, cells: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One message for each run of equal ``receivers``.
+
+    In a large corpus nearly every cell has a receiver of its own, so no message is built singly.
+    """
+    cuts = run_starts(receivers)
+    return pa.table(
+        {
+            "receiver": receivers[cuts[:-1]].astype(np.int32),
+            "sender": np.full(len(cuts) - 1, sender, np.int32),
+            "cells": packed_integers(cells, cuts),
+            "counts": packed_integers(np.minimum(counts, 2**32 - 1), cuts),
+        }
+    )
 
 
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cells and counts of all messages, and the offsets between the messages."""
-    cells, counts = messages["cells"].to_pylist(), messages["counts"].to_pylist()
-    return (
-        np.frombuffer(b"".join(cells), np.uint32),
-        np.frombuffer(b"".join(counts), np.uint32),
-        offsets_of([len(packed) // 4 for packed in cells]),
-    )
+    """The sender, the cell and the count of every entry of the messages."""
+    cells, offsets = text_bytes(messages["cells"].combine_chunks())
+    counts, _ = text_bytes(messages["counts"].combine_chunks())
+    senders = np.repeat(messages["sender"].to_numpy(), np.diff(offsets) // 4)
+    return senders, cells.view("<u4"), counts.view("<u4")

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickmill.llm.words import offsets_of, ranges, strings_from, text_bytes, text_slices
+from clickmill.llm.words import (
+    offsets_of,
+    packed_integers,
+    ranges,
+    strings_from,
+    text_bytes,
+    text_slices,
+)
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -153,14 +160,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     piece = ranges(np.zeros_like(counts), counts)
     end = sizes[owner] - capacity * (counts[owner] - 1 - piece)
     length = np.minimum(end, capacity)
-    buffers = (4 * offsets_of(length)).astype(np.int32), ids.astype("<u4", copy=False)
-    packed = pa.Array.from_buffers(pa.binary(), len(owner), [None, *map(pa.py_buffer, buffers)])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids": packed,
+            "ids": packed_integers(ids, offsets_of(length)),
         }
     )

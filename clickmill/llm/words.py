@@ -68,6 +68,12 @@ def strings_from(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     )
 
 
+def packed_integers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The values between each offset and the next, as little-endian unsigned 32-bit integers."""
+    buffers = (4 * offsets).astype(np.int32), values.astype("<u4", copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
     """Map each byte by the ``translation`` table, then split at ASCII white space."""
     data, offsets = text_bytes(texts)
