@@ -29,6 +29,8 @@ from clickmill.llm.words import (
     text_bytes,
     text_slices,
 )
+from clickmill.operators.skew import lookup_join
+from clickmill.workspace import materialize
 
 # An odd multiplier for combining hashes: 2^64 over the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -39,7 +41,7 @@ _ROW_BYTES = 64
 _TALLIES_DDL = "receiver int, sender int, cells binary, counts binary"
 _SETS_DDL = (
     "doc_id long, n_shingles long, digest binary, shared array<long>, class_sizes array<int>,"
-    " centrality double"
+    " centrality double, content long"
 )
 
 
@@ -70,12 +72,26 @@ def ordered_sets(docs: DataFrame, rules: SetRules, shard_bytes: int) -> DataFram
     That is a ``digest`` of its set, the hashes of its ``shared`` shingles from rare to common, the
     ``class_sizes`` among those, and its ``centrality``: the mean log count of its shingles.
     """
-    weight = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
-    all_bytes = docs.agg(F.sum(weight)).first()[0] or 0
-    shards = max(ceil(all_bytes / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     # Both passes over a row must find it in the same shard, so only its content may decide.
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
-    texts = docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), "text")
+    content = F.xxhash64("doc_id", "text").alias("content")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", content)
+    weight = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    alike = rows.groupBy("content").agg(F.sum(weight).alias("total"), F.max(weight).alias("one"))
+    sizes = alike.selectExpr("sum(total)", "sum(one)", "max(total - one)").first()
+    for_all, for_distinct, for_repeats = (ceil((size or 0) / shard_bytes) for size in sizes)
+    if for_repeats <= 1:
+        return _in_shards(rows, rules, for_all).drop("content")
+
+    # The repeats of one row would overflow its shard. It goes there once, and they share its set.
+    sets = materialize(_in_shards(materialize(rows.distinct()), rules, for_distinct))
+    key = F.array("doc_id", "content").alias("key")
+    repeated = lookup_join(materialize(rows.select(key)), sets.select(key, "*"), ["key"], "inner")
+    return repeated.drop("key", "content")
+
+
+def _in_shards(rows: DataFrame, rules: SetRules, least_shards: int) -> DataFrame:
+    shards = max(least_shards, rows.sparkSession.sparkContext.defaultParallelism)
+    texts = rows.withColumn("shard", F.pmod("content", F.lit(shards)).cast("int"))
 
     def tally(shard_rows: pa.Table) -> pa.Table:
         return _tally(shard_rows, rules, shards)
@@ -159,7 +175,8 @@ def _order(rows: pa.Table, replies: pa.Table, rules: SetRules, shards: int) -> p
         }
     )
     described = [describe(shingles) for shingles in shingle_sets(rows, rules.shingle_words)]
-    return pa.Table.from_pylist(described, schema).add_column(0, "doc_id", rows["doc_id"])
+    sets = pa.Table.from_pylist(described, schema)
+    return sets.add_column(0, "doc_id", rows["doc_id"]).append_column("content", rows["content"])
 
 
 def _messages(

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from clickmill.llm import shingles as sharding
 from clickmill.llm.jaccard import similar_groups, similar_pairs
 from clickmill.llm.prefixes import signatures
 from clickmill.llm.shingles import SetRules
@@ -117,5 +118,22 @@ def test_rows_without_an_id_or_with_the_same(spark):
     assert found == [(None, 0, None), (None, 1, None), (5, 1, 5), (5, 1, 5), (7, 1, 5)]
 
 
+def test_the_repeats_of_a_row_each_get_a_result_but_fill_no_shard(
+    spark, monkeypatch, as_on_a_cluster
+):
+    sharded, in_shards = [], sharding._in_shards
+
+    def counting(rows, *layout):
+        sharded.append(rows.count())
+        return in_shards(rows, *layout)
+
+    monkeypatch.setattr(sharding, "_in_shards", counting)
+    rows = [(5, "a b"), (None, "a b"), (None, None), (9, "z")] * 200 + [(3, "A b"), (9, "")]
+    found = similar_groups(frame(spark, rows, "doc_id long, text string"), shard_bytes=2000)
+    repeated = dict.fromkeys([(5, 1, 3), (None, 1, None), (None, 0, None), (9, 1, 9)], 200)
+    assert Counter(values(found, *RESULT)) == repeated | {(3, 1, 3): 1, (9, 0, 9): 1}
+    assert sharded == [6]
+
+
 def test_no_rows(spark):
     assert values(similar_groups(documents(spark, [])), *RESULT) == []
