@@ -1,13 +1,15 @@
 """Group near-duplicate embeddings by lattice hashing, with every link verified by its cosine.
 
 Equal vectors become one node. Each node goes to its cell and the probed cells of every table (see
-``lattice``), and the vectors of a cell are compared by a matrix product.
+``lattice``), and the vectors of a cell are compared by a matrix product. A larger corpus needs more
+tables, so the cells are compared in waves, and the disks hold the shuffle of one wave at a time.
 
 A crowded cell is cut into blocks, whose pairs are spread over many tasks. Near copies are spared
 even that: vectors within half the threshold's angle of a crowded cell's mean are all within the
 threshold of each other. They form a clique, whose links are counted without comparing them.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil, sqrt
 
@@ -19,11 +21,15 @@ from clickmill.llm.columns import let
 from clickmill.llm.lattice import LatticeIndex, design_index
 from clickmill.llm.links import smallest_reachable, with_component
 from clickmill.llm.vector_tasks import TILE_LINKS, link_tiles, with_cells
-from clickmill.operators.skew import KeyLoad, lookup_join
+from clickmill.operators.frames import union_all
+from clickmill.operators.skew import KeyLoad, fits_broadcast, lookup_join
+from clickmill.session import PROMPT_SHUFFLE_CLEANUP, set_for_now
 from clickmill.workspace import materialize, scratch_scope
 
 # A task holds about this many vector components.
 VALUES_PER_TASK = 2_000_000
+# A wave shuffles each vector about this many times.
+CELLS_PER_WAVE = 3
 
 
 def near_duplicate_vectors(
@@ -50,23 +56,28 @@ def near_duplicate_vectors(
     digest = F.when(usable, F.array(*(F.xxhash64(F.lit(half), "embedding") for half in (0, 1))))
     vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding", digest.alias("digest"))
 
-    with scratch_scope(embeddings.sparkSession) as keep:
+    spark = embeddings.sparkSession
+    with set_for_now(spark, PROMPT_SHUFFLE_CLEANUP), scratch_scope(spark) as keep:
         digests = materialize(vectors.select("vec_id", "digest", F.size("embedding").alias("size")))
         linkable = digests.where("digest IS NOT NULL")
         count, size = linkable.agg(F.count("*"), F.avg("size")).first()
         index = design_index(count, threshold, recall, seed)
         nodes = _distinct_nodes(vectors.where("digest IS NOT NULL"), index)
-        cliques, tiles = _lay_out(nodes, threshold, block_rows)
+        cliques, tiles_of = _lay_out(nodes, threshold, block_rows)
 
         def link(rows: pa.Table) -> pa.Table:
             return link_tiles(rows, index, threshold)
 
         cells = index.tables * (1 + index.probes)
-        tasks = ceil(count * cells * ((size or 0) + 2 * cells) / VALUES_PER_TASK)
-        tasks = max(tasks, embeddings.sparkSession.sparkContext.defaultParallelism)
-        in_tasks = tiles.withColumn("task", F.pmod("tile", F.lit(tasks))).groupBy("task")
-        links = materialize(in_tasks.applyInArrow(link, TILE_LINKS).union(_clique_links(cliques)))
+        waves = ceil(cells / CELLS_PER_WAVE)
+        tasks = ceil(count * CELLS_PER_WAVE * ((size or 0) + 2 * cells) / VALUES_PER_TASK)
+        task = F.pmod("tile", F.lit(max(tasks, spark.sparkContext.defaultParallelism)))
 
+        def compare(wave: int) -> DataFrame:
+            tiles = tiles_of(F.pmod(F.hash("cell"), F.lit(waves)) == wave).withColumn("task", task)
+            return materialize(tiles.groupBy("task").applyInArrow(link, TILE_LINKS))
+
+        links = union_all([*map(compare, range(waves)), _clique_links(cliques)])
         degrees = materialize(links.groupBy("node").agg(F.sum("links").alias("links")))
         results = nodes.select("digest", "node", "copies").join(degrees, "node", "left")
         results = materialize(with_component(results, smallest_reachable(links)))
@@ -87,8 +98,10 @@ def _distinct_nodes(vectors: DataFrame, index: LatticeIndex) -> DataFrame:
     return materialize(nodes.mapInArrow(partial(with_cells, index=index), schema))
 
 
-def _lay_out(nodes: DataFrame, threshold: float, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The members of cliques, and each node once for every tile in which it is compared.
+def _lay_out(
+    nodes: DataFrame, threshold: float, block_rows: int
+) -> tuple[DataFrame, Callable[[Column], DataFrame]]:
+    """The members of cliques, and for any choice of cells each node once per tile that it is in.
 
     The blocks of a crowded cell hold either its largest clique, the core, or others, the rim. A
     tile pairs a rim block with any block, so the core is never compared with itself.
@@ -98,6 +111,9 @@ def _lay_out(nodes: DataFrame, threshold: float, block_rows: int) -> tuple[DataF
     load = KeyLoad(crowded, ["cell"], "count")
     cliques = _cliques(nodes, load.join(places, crowded, "inner"), threshold)
     with_cliques = lookup_join(nodes.drop("digest"), cliques.drop("copies"), ["node"])
+    if not fits_broadcast(cliques):
+        # Each wave would otherwise shuffle all vectors for this join again.
+        with_cliques = materialize(with_cliques)
     entries = with_cliques.withColumn("cell", F.explode("cells"))
 
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
@@ -116,16 +132,20 @@ def _lay_out(nodes: DataFrame, threshold: float, block_rows: int) -> tuple[DataF
     rim, core = F.coalesce("rim_blocks", F.lit(1)), F.zeroifnull("core_blocks")
     in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("node")
     last_paired = F.when(in_core, rim).otherwise(rim + core) - 1
+    block = F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
     both = F.sort_array(F.array("block", "paired_block"))
-    tiles = (
-        load.join(entries, layout)
-        .where(rim > 0)
-        .withColumn("block", F.when(in_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim)))
-        .withColumn("paired_block", F.explode(F.sequence(F.lit(0).cast("long"), last_paired)))
-        .withColumn("tile", F.xxhash64("cell", both))
-        .drop("core", "core_blocks", "rim_blocks")
-    )
-    return cliques, tiles
+
+    def tiles_of(chosen: Column) -> DataFrame:
+        return (
+            load.join(entries.where(chosen), layout.where(chosen))
+            .where(rim > 0)
+            .withColumn("block", block)
+            .withColumn("paired_block", F.explode(F.sequence(F.lit(0).cast("long"), last_paired)))
+            .withColumn("tile", F.xxhash64("cell", both))
+            .drop("core", "core_blocks", "rim_blocks")
+        )
+
+    return cliques, tiles_of
 
 
 def _cliques(nodes: DataFrame, crowded_places: DataFrame, threshold: float) -> DataFrame:
