@@ -10,6 +10,8 @@ from clickmill.functions.values import is_event
 from clickmill.streaming.runner import RUN_ONCE, RunOptions, start, thin_copies
 
 MAX_DELAY_SECONDS = 60
+# The most tasks that share one account's purchases of a minute. Stored state depends on it.
+LANES = 1024
 
 _NAME = "purchase_matches"
 _MATCH = "event_id long, order_id long, user_id long, ordered_at timestamp"
@@ -18,27 +20,30 @@ _MATCH = "event_id long, order_id long, user_id long, ordered_at timestamp"
 def match_purchases(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Each pair of a purchase and an order that its user placed at most a minute later, once.
 
-    The minute is part of the join key. That spreads a busy account over all tasks, and compares
-    a purchase only with the orders of its own minute and the next.
+    An order is compared only with the purchases of its own minute and the one before. These are
+    dealt into lanes by their ids, so even a flood within one minute is spread over many tasks. The
+    order goes to each lane that is in use, which for most accounts is a single one.
     """
     purchases = events.where(is_event("purchase") & present("id", "user_id", "created_at")).select(
         F.col("id").alias("event_id"),
         F.col("user_id").alias("buyer"),
         F.col("created_at").alias("purchased_at"),
+        period_number("created_at", MAX_DELAY_SECONDS).alias("minute"),
+        F.pmod(F.xxhash64("id"), F.lit(LANES)).alias("lane"),
     )
-    minute = period_number("purchased_at", MAX_DELAY_SECONDS)
-    waiting = thin_copies(purchases, purchases.columns).withColumn(
-        "minute", F.explode(F.array(minute, minute + 1))
-    )
+    minute = period_number("created_at", MAX_DELAY_SECONDS)
     placed = orders.where(present("user_id", "created_at")).select(
         "order_id",
         "user_id",
         F.col("created_at").alias("ordered_at"),
         F.col("user_id").cast("string").alias("buyer"),
-        period_number("created_at", MAX_DELAY_SECONDS).alias("minute"),
+        F.explode(F.array(minute - 1, minute)).alias("minute"),
     )
+    lane = ["buyer", "minute", "lane"]
+    lanes_in_use = thin_copies(purchases.select(*lane), lane).dropDuplicates()
     return (
-        waiting.join(placed, ["buyer", "minute"])
+        placed.join(lanes_in_use, ["buyer", "minute"])
+        .join(thin_copies(purchases, ["event_id", "buyer", "purchased_at"]), lane)
         .where(seconds_between("purchased_at", "ordered_at").between(0, MAX_DELAY_SECONDS))
         .select("event_id", "order_id", "user_id", "ordered_at")
         .dropDuplicates(["event_id", "order_id"])

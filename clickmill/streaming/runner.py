@@ -1,12 +1,13 @@
 """What the streaming jobs share: a file source, their start, and a guard against hot copies."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -79,14 +80,15 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key in each batch of rows that a task reads, without a shuffle.
 
     Streaming deduplication and joins, unlike aggregates, do nothing before their shuffle, so a
-    flood of copies of one event would all reach one task. Now only one in thousands does.
+    flood of copies of one event would all reach one task. Now only one in thousands does. Nothing
+    but the keys passes through Python.
     """
-    names = list(keys)
 
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table({**{n: batch[n] for n in names}, "_row": np.arange(len(batch))})
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        numbered = pa.table([*columns, places], names=[*keys, "_row"])
+        firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(places, firsts["_row_min"].to_numpy()))
 
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+    return rows.where(is_first.asNondeterministic()(*keys))

@@ -1,5 +1,6 @@
 """Streams fed in several arrivals, restarted for each, and stopped at the worst moment."""
 
+import re
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -16,7 +17,7 @@ from clickmill.streaming.purchase_match import read_purchase_matches, start_purc
 from clickmill.streaming.runner import RunOptions, read_arrivals, thin_copies
 from clickmill.streaming.session_identity import session_identity_table, start_session_identity
 from clickmill.streaming.valid_events import read_valid_events, start_valid_events
-from tests.builders import at, data_files, deliver, event, frame, values
+from tests.builders import at, data_files, deliver, event, frame, plan_of, values
 
 
 class Inbox:
@@ -76,6 +77,13 @@ def test_a_flood_of_copies_is_thinned_without_losing_a_key(spark):
     assert values(thin_copies(rows, ["key"]), "key") == [None] * 3 + list(range(0, 6000, 2))
 
 
+def test_thinning_shows_python_only_the_keys(spark):
+    rows = spark.range(1).selectExpr("inline(array((0, 0), (1, 1), (0, 2), (1, 3))) AS (key, id)")
+    thinned = thin_copies(rows, ["key"])
+    assert values(thinned, "key", "id") == [(0, 0), (1, 1)]
+    assert re.search(r"is_first\(key#\w+\)", plan_of(thinned))
+
+
 def test_a_running_job_keeps_its_state_off_the_heap_and_the_session_as_it_was(spark, events, root):
     settings = spark.conf.getAll
     job = start_hourly_quality(events.stream, root, RunOptions("1 second", state_partitions=3))
@@ -154,6 +162,20 @@ def test_purchases_and_orders_match_whichever_comes_first(spark, tmp_path, event
     assert matches == [(1, 10), (1, 12), (3, 11)]
 
 
+def test_a_flood_of_purchases_in_one_minute_is_shared_by_the_tasks(spark, tmp_path, events, root):
+    orders, time = Inbox(spark, tmp_path / "orders", ORDER), at("2024-01-30 10:00:30")
+    flood = [event(n, "7", "s", event_type="purchase", created_at=time) for n in range(3000)]
+    events.receive(*flood)
+    orders.receive({"order_id": 1, "user_id": 7, "created_at": time})
+    start_purchase_match(events.stream, orders.stream, root).awaitTermination()
+    assert values(read_purchase_matches(spark, root), "event_id") == list(range(3000))
+
+    reader = spark.read.format("statestore").options(operatorId=1, joinSide="right")
+    waiting = reader.load(f"{root}/progress/purchase_matches").where("value.event_id >= 0")
+    per_task = values(waiting.groupBy("partition_id").count(), "count")
+    assert per_task == pytest.approx([1500, 1500], rel=0.2)
+
+
 def test_a_late_file_rewrites_its_whole_day_and_only_that_day(spark, tmp_path, root):
     deliver(tmp_path, "2024-02-29/events_a.csv", [event(1, None, "b")])
     deliver(tmp_path, "2024-03-01/events_a.csv", [event(2, "7", "s")])
