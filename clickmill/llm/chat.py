@@ -76,7 +76,8 @@ def expand_conversations(
     Returns ``conv_id``, ``example`` (from 0), ``n_turns``, the formatted ``text``, its loss mask
     as ``loss_start`` (from 0) and ``loss_length`` in code points, and ``trainable``. A
     conversation that does not end in a reply gets a last example that holds all of it and is not
-    trainable, so that no turn is lost.
+    trainable, so that no turn is lost. ``all_turns`` counts the turns of the whole conversation,
+    and ``spread`` says whether it was long enough for its examples to be dealt over many tasks.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Other columns are
@@ -105,7 +106,7 @@ def expand_conversations(
         F.transform(ends, lambda end, at: end.withField("example", at)).alias("ends"),
         F.size("turns").alias("all_turns"),
     )
-    examples = _spread_long_ones(prepared).select("conv_id", "marked", F.inline("ends"))
+    examples = _spread_long_ones(prepared).select("*", F.inline("ends"))
 
     n_turns, trainable = F.col("n_turns"), F.col("trainable")
     markup = F.length(template.header(F.lit(trained_role))) + len(template.closing)
@@ -116,8 +117,10 @@ def expand_conversations(
         fields = formatted.alias("text"), start.alias("loss_start"), reply.alias("loss_length")
         return F.array(F.struct(*fields))
 
-    context = F.array_join(F.slice("marked", 1, n_turns), "")
-    return examples.select("conv_id", "example", n_turns, F.inline(let(context, masked)), trainable)
+    text_and_mask = F.inline(let(F.array_join(F.slice("marked", 1, n_turns), ""), masked))
+    return examples.select(
+        "conv_id", "example", n_turns, text_and_mask, trainable, "all_turns", "spread"
+    )
 
 
 def _spread_long_ones(conversations: DataFrame) -> DataFrame:
@@ -130,27 +133,47 @@ def _spread_long_ones(conversations: DataFrame) -> DataFrame:
         .withColumn("ends", F.slice("ends", "first", EXAMPLES_PER_BLOCK))
         .withColumn("marked", F.slice("marked", 1, F.element_at("ends", -1)["n_turns"]))
         .repartition(shuffle_partitions(conversations), "conv_id", "first")
+        .select(*conversations.columns, F.lit(True).alias("spread"))
     )
-    return conversations.where(~is_long).union(blocks.drop("first"))
+    return conversations.where(~is_long).withColumn("spread", F.lit(False)).union(blocks)
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit formatted examples: per conversation, digests of what their texts and masks hold.
 
-    ``turns_sha256`` covers role, line end, text and line end of each turn of the longest example.
-    ``loss_sha256`` and ``loss_chars`` cover the masked texts of all examples, in order.
+    ``turns_sha256`` covers role, line end, text and line end of each turn of the last example, and
+    is null if that is missing. ``loss_sha256`` and ``loss_chars`` cover the masked texts of all
+    examples, in order.
     """
-    masked = F.struct("example", template.loss_text().alias("text"))
-    gathered = examples.groupBy("conv_id").agg(
-        F.max_by("text", "example").alias("longest"),
-        F.array_join(F.sort_array(F.collect_list(masked))["text"], "").alias("loss"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+
+    def line(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    def summary(turns: Column) -> Column:
+        digest = F.sha2(F.array_join(F.transform(turns, line), ""), 256)
+        return F.struct(F.size(turns).cast("long").alias("n_turns"), digest.alias("turns_sha256"))
+
+    is_last = F.col("n_turns") == F.col("all_turns")
+    read = examples.select(
+        "conv_id",
+        "spread",
+        F.when(is_last, let(template.parse(F.col("text")), summary)).alias("whole"),
+        F.struct("example", template.loss_text().alias("text")).alias("masked"),
+        F.length("text").alias("chars"),
+    )
+    # Fresh examples that were not spread still lie by conversation, and alone need no shuffle.
+    return _digests(read.where("NOT spread")).union(_digests(read.where("spread")))
+
+
+def _digests(read: DataFrame) -> DataFrame:
+    gathered = read.groupBy("conv_id").agg(
+        F.max("whole").alias("whole"),
+        F.array_join(F.sort_array(F.collect_list("masked"))["text"], "").alias("loss"),
+        F.sum("chars").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return gathered.withColumn("turns", template.parse(F.col("longest"))).select(
+    return gathered.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "whole.*",
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",

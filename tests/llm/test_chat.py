@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm.chat import ChatTemplate, expand_conversations, read_back
-from tests.builders import frame, values
+from clickmill.workspace import materialize
+from tests.builders import frame, plan_of, values
 from tests.llm.corpus import ODD_TEXTS, runs_no_python, with_clashing
 
 TURN = "conv_id long, turn long, role string, text string"
@@ -60,6 +61,19 @@ def test_ties_repeats_and_nulls_have_one_order(spark):
     assert read_back(expand_conversations(frame(spark, [], TURN))).isEmpty()
 
 
+def test_only_long_conversations_are_shuffled_again_to_be_read_back(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [(length, n, "assistant", f"reply {n}") for length in (3, 100) for n in range(length)]
+    examples = expand_conversations(frame(spark, rows, TURN))
+    assert set(values(examples, "all_turns", "spread")) == {(3, False), (100, True)}
+
+    digests = read_back(examples)
+    # One shuffle gathers the turns. The long conversations are then dealt out and gathered again.
+    assert plan_of(digests).count("- Exchange ") == 3
+    stored = read_back(materialize(examples.repartition(5)))
+    assert values(stored, *stored.columns) == values(digests, *digests.columns)
+
+
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(closing="<<")
