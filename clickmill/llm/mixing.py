@@ -88,7 +88,8 @@ def mix_sources(
     and ``shuffle_key``, which replace any of those names. Partitions and rows ascend by that key.
 
     A null source is a source. An empty or null text has size 1. A row without a ``doc_id`` draws
-    by its text, and repeated rows draw alike. No rows give no rows.
+    by its text. Repeated rows draw alike and lie side by side, unless they are so many that they
+    are scattered by their input partitions. No rows give no rows.
     """
     size = F.length("text") if size is None else size
     rates = repetition_rates(docs, size, weights, temperature, epochs)
@@ -96,7 +97,7 @@ def mix_sources(
     source_key = F.array("source").alias("source")
     identity = F.coalesce(F.col("doc_id").cast("string"), "text")
     draw = F.xxhash64(F.lit(seed), identity).alias("draw")
-    rows = docs.select(*set_aside(docs), source_key, draw)
+    rows = _with_lanes(docs.select(*set_aside(docs), source_key, draw))
     keyed = rates.withColumn("source", source_key)
     rated = KeyLoad(keyed, ["source"], "documents").join(rows, keyed, "inner")
 
@@ -109,10 +110,10 @@ def mix_sources(
     tasks = shuffle_partitions(docs)
     if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
         # A tiny source with a large weight would otherwise be multiplied by a single task.
-        blocks = blocks.repartition(tasks, "draw", "block")
+        blocks = blocks.repartition(tasks, "draw", "block", "lane")
     copies = F.sequence("block", F.least(F.col("block") + COPIES_PER_BLOCK - 1, last))
     repeated = blocks.withColumn("copy", F.explode(copies)).withColumn(
-        "shuffle_key", F.shiftrightunsigned(F.xxhash64("draw", "copy"), 1)
+        "shuffle_key", F.shiftrightunsigned(F.xxhash64("draw", "copy", "lane"), 1)
     )
 
     # The keys are uniform, so equal ranges of them are balanced without a pass to sample them.
@@ -120,3 +121,16 @@ def mix_sources(
     key_range = F.shiftright(F.shiftright("shuffle_key", 31) * tasks, 32).cast("int")
     shuffled = repeated.repartitionById(tasks, key_range).sortWithinPartitions("shuffle_key")
     return shuffled.select(*restored(docs, added))
+
+
+def _with_lanes(rows: DataFrame) -> DataFrame:
+    """Add a ``lane`` that parts a flood of rows with one ``draw``, and is null for all others.
+
+    It is the row's input partition, which stays the same when a lost task is run again.
+    """
+    floods = materialize(rows.groupBy("draw").count().where(F.col("count") > COPIES_PER_BLOCK))
+    if floods.isEmpty():
+        return rows.withColumn("lane", F.lit(None).cast("int"))
+    placed = rows.withColumn("lane", F.spark_partition_id())
+    counted = KeyLoad(floods, ["draw"], "count").join(placed, floods)
+    return counted.withColumn("lane", F.when(F.isnotnull("count"), F.col("lane"))).drop("count")

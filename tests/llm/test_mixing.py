@@ -64,9 +64,22 @@ def test_only_the_seed_changes_the_result(docs):
     assert order(docs, 1) == order(docs.repartition(3), 1) != order(docs, 2)
 
 
+def test_a_flood_of_one_row_is_spread_and_moves_no_other(spark, docs, as_on_a_cluster):
+    flood = spark.range(5000, numPartitions=40).selectExpr("-1L", "'x'", "'flood'")
+    weights, size = {"large": 9, "flood": 5}, F.lit(1)
+    mixed = mix_sources(docs.union(flood), weights, epochs=2, size=size)
+    tasks = Counter(values(mixed.withColumn("task", F.spark_partition_id()), "source", "task"))
+    loads = [rows for (source, _), rows in tasks.items() if source == "flood"]
+    assert sum(loads) % 5000 == 0 and len(loads) == 8 and max(loads) < 5000
+
+    repartitioned = docs.repartition(3).union(flood.coalesce(7))
+    again = mix_sources(repartitioned, weights, epochs=2, size=size)
+    assert again.where("doc_id >= 0").collect() == mixed.where("doc_id >= 0").collect()
+
+
 def test_odd_rows_are_mixed_like_others(spark):
     rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
-    odd = with_clashing(frame(spark, rows * 2, DOCUMENT), "draw", "copies", "a.b", "rate")
+    odd = with_clashing(frame(spark, rows * 2, DOCUMENT), "draw", "copies", "lane", "a.b", "rate")
     mixed = mix_sources(odd, epochs=30)
     assert mixed.columns == [*odd.columns[:-1], "target_weight", "rate", "copy", "shuffle_key"]
     copies = Counter(values(mixed, "doc_id", "text", "draw", "rate"))
