@@ -1,11 +1,12 @@
 """Deterministic deduplication."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.operators.key_filter import KeyFilter
 from clickmill.operators.skew import PIECES_PER_PARTITION, KeyLoad, shuffle_partitions
 
 
@@ -28,6 +29,18 @@ def dedupe_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, others) if others else rows.distinct()
 
 
+def resolve_repeats(
+    rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``resolve(rows)``, for a step that works key by key and leaves a key's only row as it is.
+
+    Such rows are spared its shuffle, and keep their order. ``rows`` are read once for their keys
+    and twice in full, so they should be a scan.
+    """
+    repeated, single = KeyFilter.of_repeated(rows, keys).split(rows)
+    return resolve(repeated).unionByName(single)
+
+
 def dedupe_in_groups(
     rows: DataFrame, keys: Sequence[str], group: str, sizes: Mapping[object, int], load: KeyLoad
 ) -> DataFrame:

@@ -44,29 +44,34 @@ def timeline_of(events: DataFrame, session_id: str) -> DataFrame:
     return timelines(materialize(found)).orderBy("position")
 
 
-def summarise_sessions(events: DataFrame) -> DataFrame:
+def summarise_sessions(events: DataFrame, unique_ids: bool = False) -> DataFrame:
     """One row per session: who came, from where, when, and how many distinct events they made.
 
     The user, source and landing page are each the first that is not null, by sequence number.
+    With ``unique_ids`` the caller vouches that no id is on two rows, and one shuffle does it all.
     """
     in_session = events.where(present("session_id"))
     numbered_first = (missing("sequence_number"), "sequence_number")
-    openings = in_session.groupBy("session_id").agg(
+    sessions = in_session.groupBy("session_id")
+    opening = (
         first_by("user_id", *numbered_first).alias("user_id"),
         first_by("traffic_source", *numbered_first).alias("traffic_source"),
         first_by("uri", *numbered_first).alias("landing_uri"),
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("ended_at"),
     )
-    # The counts can take a shuffled row per event, so the long texts are kept out of them.
     counted = {"events": F.lit(True)} | {n: is_event(kind) for n, kind in COUNTED_TYPES.items()}
+    if unique_ids:
+        tallies = (F.count_if(present("id") & test).alias(name) for name, test in counted.items())
+        return sessions.agg(*opening, *tallies)
+    # The counts can take a shuffled row per event, so the long texts are kept out of them.
     counts = (
         in_session.groupBy("session_id", id_block("id"))
         .agg(*(id_mask("id", condition).alias(name) for name, condition in counted.items()))
         .groupBy("session_id")
         .agg(*(ids_in(name).alias(name) for name in counted))
     )
-    return openings.join(counts, "session_id")
+    return sessions.agg(*opening).join(counts, "session_id")
 
 
 def size_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import allowed, missing
 from clickmill.operators.dedupe import dedupe_by_key, dedupe_in_groups
+from clickmill.operators.key_filter import KeyFilter
 from clickmill.operators.skew import KeyLoad
 from clickmill.parallel import in_parallel
 from clickmill.plans.cleaning.spelling import repair_spelling
@@ -91,15 +92,23 @@ def clean_batches(
     )
     untouched_days = [b.batch_date for b in batches if not (b.anonymous or rules.clean_always)]
 
+    def imputed(rows: DataFrame) -> DataFrame:
+        return imputation.apply(rows, rules.assign_leftovers).select(*events.columns)
+
     untouched = F.col("batch_date").isin(untouched_days)
-    marked = imputation.apply(guarded.where(~untouched), rules.assign_leftovers)
-    imputed = marked.select(*events.columns)
+    to_clean = guarded.where(~untouched)
     if by_day:
         sizes = {batch.batch_date: batch.row_count for batch in batches}
         load = KeyLoad(events.where(~untouched), ["id"])
-        deduplicated = dedupe_in_groups(imputed, EVENT_KEY, "batch_date", sizes, load)
+        deduplicated = dedupe_in_groups(imputed(to_clean), EVENT_KEY, "batch_date", sizes, load)
+    elif rules.mixed != "keep":
+        # These policies join the events, and would do so again for each part of a split.
+        deduplicated = dedupe_by_key(imputed(to_clean), [*EVENT_KEY, "batch_date"])
     else:
-        deduplicated = dedupe_by_key(imputed, [*EVENT_KEY, "batch_date"])
+        # An id that was delivered once in its batch has no copy, whichever user it is given.
+        repeats = KeyFilter.of_repeated(events.where(~untouched), ["id", "batch_date"])
+        repeated, single = map(imputed, repeats.split(to_clean))
+        deduplicated = dedupe_by_key(repeated, [*EVENT_KEY, "batch_date"]).unionByName(single)
     cleaned = deduplicated.where(allowed(rules.allowed_values)).unionByName(events.where(untouched))
     return Cleaning(cleaned, deduplicated, [batch.batch_date for batch in batches], untouched_days)
 

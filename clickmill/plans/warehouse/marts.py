@@ -23,7 +23,8 @@ UNATTRIBUTED = "Unattributed"
 def fct_sessions(stg_events: DataFrame) -> DataFrame:
     """One row per session. ``user_id`` is its first real user, and null if it had none."""
     real_user = F.when(~F.col("imputed"), F.col("user_id"))
-    return summarise_sessions(stg_events.withColumn("user_id", real_user)).withColumns(
+    events = stg_events.withColumn("user_id", real_user)
+    return summarise_sessions(events, unique_ids=True).withColumns(
         {
             "session_date": utc_date("started_at"),
             "duration_seconds": seconds_between("started_at", "ended_at"),
@@ -51,9 +52,11 @@ def fct_sales(stg_order_items: DataFrame, stg_products: DataFrame) -> DataFrame:
 
 def fct_orders(stg_orders: DataFrame, fct_sales: DataFrame, stg_events: DataFrame) -> DataFrame:
     """One row per order, with its sales and the visit that it is credited to."""
+    # A synthetic user has no account, and so no order.
+    by_real_users = stg_events.where(~F.col("imputed"))
     return (
         stg_orders.join(_sales_by(fct_sales, "order_id"), "order_id", "left")
-        .join(last_touch(stg_orders, stg_events), "order_id", "left")
+        .join(last_touch(stg_orders, by_real_users), "order_id", "left")
         .fillna(0, SALES_MEASURES)
     )
 

@@ -7,7 +7,7 @@ from clickmill.functions.conditions import holds, missing, names_where, present
 from clickmill.functions.synthetic_ids import is_synthetic
 from clickmill.functions.times import utc_date
 from clickmill.functions.values import finite, is_cancelled
-from clickmill.operators.dedupe import first_per_key
+from clickmill.operators.dedupe import first_per_key, resolve_repeats
 from clickmill.plans.quality.dimensions import fill_missing_text
 from clickmill.plans.quality.orders import reversed_stages, skipped_stages
 from clickmill.plans.quality.users import PLAUSIBLE_AGES
@@ -22,7 +22,9 @@ def stg_events(cleaned_events: DataFrame) -> DataFrame:
     """
     marked = cleaned_events.withColumn("imputed", holds(is_synthetic("user_id")))
     preference = [missing("user_id"), "imputed", "batch_date", *EVENT_COLUMNS]
-    return first_per_key(marked.where(present("id")), ["id"], preference)
+    return resolve_repeats(
+        marked.where(present("id")), ["id"], lambda rows: first_per_key(rows, ["id"], preference)
+    )
 
 
 def stg_event_balance(cleaned_events: DataFrame, stg_events: DataFrame) -> DataFrame:
