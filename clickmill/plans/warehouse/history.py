@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.conditions import present
+from clickmill.operators.dedupe import resolve_repeats
 from clickmill.schemas import EVENT_COLUMNS, EVENT_KEY
 from clickmill.sources.keyed_table import KeyedTable
 
@@ -24,7 +25,7 @@ def merge_deliveries(history: KeyedTable, events: DataFrame) -> None:
         F.col("batch_date").alias("first_batch_date"),
         F.col("batch_date").alias("last_batch_date"),
     )
-    history.merge(entries, _one_entry_per_event)
+    history.merge(entries, lambda rows: resolve_repeats(rows, ["id"], _one_entry_per_event))
 
 
 def _one_entry_per_event(entries: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from clickmill.operators.dedupe import first_per_key
 from clickmill.operators.frames import join_nulls_equal, no_rows, union_all
+from clickmill.operators.key_filter import KeyFilter
 from clickmill.operators.ordering import max_before, scan_large_groups
 from clickmill.operators.skew import fits_broadcast
 from clickmill.sources.filesystem import exists, glob
@@ -56,8 +57,9 @@ class KeyedTable:
         changes = self._changes(layers)
         changed_keys = changes.select(*self.keys)
         touched, untouched = self._divide(base, None if fits_broadcast(changed_keys) else changes)
-        unchanged = join_nulls_equal(touched, changed_keys, self.keys, "left_anti")
-        return union_all([untouched, unchanged, self._latest(changes, layers)])
+        candidates, others = self._sift(touched, changed_keys)
+        unchanged = join_nulls_equal(candidates, changed_keys, self.keys, "left_anti")
+        return union_all([untouched, others, unchanged, self._latest(changes, layers)])
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
@@ -66,7 +68,8 @@ class KeyedTable:
         stored = self._divide(base, wanted)[0].withColumn("_layer", F.lit(-1))
         if layers:
             stored = stored.unionByName(self._changes(layers))
-        found = join_nulls_equal(stored.where(in_range_of(wanted)), wanted, self.keys, "left_semi")
+        candidates = self._sift(stored.where(in_range_of(wanted)), wanted)[0]
+        found = join_nulls_equal(candidates, wanted, self.keys, "left_semi")
         return self._latest(found, folders)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -140,6 +143,12 @@ class KeyedTable:
             reader.parquet(*(f"{snapshot}/{n}" for n in part)) for part in (touched, others)
         )
 
+    def _sift(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that have to be joined to the keys, and those spared that shuffle."""
+        if fits_broadcast(keys):
+            return stored, stored.limit(0)
+        return KeyFilter(keys, self.keys).split(stored)
+
     def _changes(self, layers: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spark.read.parquet(layers[0]).schema)
         numbered = (reader.parquet(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(layers))

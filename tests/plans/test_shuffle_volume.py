@@ -9,7 +9,7 @@ import pytest
 
 from clickmill.plans.behaviour.sessions import summarise_sessions
 from clickmill.plans.cleaning.clean import clean_batches
-from clickmill.plans.warehouse import marts, staging
+from clickmill.plans.warehouse import history, marts, staging
 from clickmill.workspace import materialize
 from tests.builders import DAY, event, frame, plan_of, values
 
@@ -65,3 +65,27 @@ def test_session_facts_take_one_shuffle(spark):
     assert plan_of(facts).count("Exchange") == 1
     summary = summarise_sessions(events)
     assert values(facts, *summary.columns) == values(summary, *summary.columns)
+
+
+def test_the_first_load_of_the_history_shuffles_each_event_once(
+    spark, tmp_path, wide_events, shuffled_bytes
+):
+    table = history.history_table(spark, str(tmp_path))
+    history.merge_deliveries(table, frame(spark, wide_events + wide_events[:5]))
+    assert shuffled_bytes() < 1.5 * ALL_URIS
+    assert values(table.read(), "id") == list(range(EVENTS))
+
+
+def test_a_merge_and_a_read_leave_unchanged_history_unshuffled(
+    spark, tmp_path, wide_events, request
+):
+    table = history.history_table(spark, str(tmp_path))
+    history.merge_deliveries(table, frame(spark, wide_events))
+    shuffled_bytes = request.getfixturevalue("shuffled_bytes")
+    resent = [row | {"batch_date": NEXT_DAY} for row in wide_events[::50]]
+    history.merge_deliveries(table, frame(spark, resent))
+    merged = materialize(table.read())
+    assert shuffled_bytes() < ALL_URIS / 4
+    assert values(merged, "id", "first_batch_date", "last_batch_date") == [
+        (n, DAY, DAY if n % 50 else NEXT_DAY) for n in range(EVENTS)
+    ]
